@@ -13,12 +13,39 @@ from importlib import resources
 
 # Named results each reference query reads, besides the source tables.
 DEPENDS = {
-    "reviews_clean": (),
-    "book_authors": (),
     "curated_reviews": ("reviews_clean", "book_authors"),
     "clean_curated": ("curated_reviews",),
     "features_v1": ("clean_curated",),
     "standardized_curated": ("curated_reviews",),
+    "orphan_reviews": ("reviews_clean",),
+    "books_without_authors": ("book_authors",),
+    "unknown_author_links": ("book_authors",),
+    "duplicate_review_texts": ("reviews_clean",),
+    "rating_histogram_per_book": ("reviews_clean",),
+    "dated_reviews": ("reviews_clean",),
+    "monthly_review_trend": ("dated_reviews",),
+    "monthly": ("dated_reviews",),
+    "rating_moving_average": ("monthly",),
+    "user_activity_stats": ("reviews_clean",),
+    "user_rating_bias": ("reviews_clean",),
+    "column_report": ("curated_reviews",),
+    "preview_curated": ("curated_reviews",),
+    "book_review_counts": ("curated_reviews",),
+    "author_avg_rating": ("curated_reviews",),
+    "book_review_rollup": ("standardized_curated",),
+    "language_summary": ("standardized_curated",),
+    "author_profile": ("book_authors", "curated_reviews"),
+    "merged_aggregates": (
+        "curated_reviews",
+        "book_review_counts",
+        "author_avg_rating",
+        "review_word_count_stats",
+    ),
+    "review_word_count_stats": ("features_v1",),
+    "book_feature_table": ("features_v1",),
+    "top_books_by_reviews": ("features_v1",),
+    "top_voted_reviews_per_book": ("features_v1",),
+    "review_length_percentiles": ("features_v1",),
 }
 
 
