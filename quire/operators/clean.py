@@ -53,12 +53,16 @@ def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def ascending_nulls_last(cols: Sequence[str | Column]) -> list[Column]:
-    """Sort keys: ascending, NULLs last, strings by code point."""
-    return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in cols]
+    """Sort keys: names sort ascending with NULLs last (strings by code
+    point); Columns are taken as the sort orders they already are."""
+    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Keep one row per key: the first in ``order_by`` (ascending, NULLs last).
+    """Keep one row per key: the first in ``order_by``.
+
+    Names in ``order_by`` sort ascending with NULLs last; pass Column sort
+    orders (``F.col(c).desc()``) for other directions.
 
     Planned as a ``row_number() = 1`` filter, which Spark executes with a
     partial top-1 per key before the shuffle, so even a key repeated on a

@@ -140,7 +140,7 @@ BOOK_ORDER = (
 
 def dedupe_books(books: DataFrame) -> DataFrame:
     """One listing per book_id, the first in a fixed order, with listing counts."""
-    order = [*BOOK_ORDER, _list_sort_key("authors")]
+    order = [*BOOK_ORDER, _list_sort_key("authors").asc_nulls_last()]
     first = keep_first(books, ["book_id"], order)
     listings = books.groupBy("book_id").agg(F.count(F.lit(1)).alias("listings"))
     cols = ["book_id", "title", "author_name", "authors", *BOOK_ORDER[2:]]

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators.bridge import author_bridge
 from quire.plans import inputs
 from quire.plans.gold import clean_curated, build_features
-from quire.plans.lake import read_source
-from quire.sources.tables import publish_table, work_dir, write_table
+from quire.plans.lake import lake_work_dir, read_source
+from quire.sources.tables import publish_table, write_table
 
 
 def build_book_authors_job(spark: SparkSession, lake_dir: str, out: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def build_book_authors_job(spark: SparkSession, lake_dir: str, out: str | None =
     """
     books = read_source(spark, lake_dir, "books")
     bridge = author_bridge(books, read_source(spark, lake_dir, "authors"))
-    return write_table(bridge, out or work_dir(spark, "silver", "book_authors"))
+    return write_table(bridge, out or lake_work_dir(spark, lake_dir, "silver", "book_authors"))
 
 
 def curate_reviews_job(
@@ -33,7 +33,7 @@ def curate_reviews_job(
     name: str = "curated_reviews",
 ) -> DataFrame:
     """Write Gold ``curated_reviews`` and publish it under ``name``."""
-    target = out or work_dir(spark, "gold", "curated_reviews")
+    target = out or lake_work_dir(spark, lake_dir, "gold", "curated_reviews")
     write_table(inputs.curated_reviews(spark, lake_dir), target)
     return publish_table(spark, target, name)
 
@@ -55,5 +55,5 @@ def clean_curated_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def build_features_job(spark: SparkSession, lake_dir: str, out: str | None = None) -> DataFrame:
     """Write Gold ``features_v1``, replacing the previous one, and read it back."""
-    target = out or work_dir(spark, "gold", "features_v1")
+    target = out or lake_work_dir(spark, lake_dir, "gold", "features_v1")
     return write_table(build_features(inputs.curated_reviews(spark, lake_dir)), target)

@@ -8,6 +8,7 @@ outputs under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,13 @@ def read_source(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(lake_dir, name))
 
 
+def lake_work_dir(spark: SparkSession, lake_dir: str, *parts: str) -> str:
+    """Default output folder of a job over ``lake_dir``, under the shared
+    checkpoint folder; distinct lake folders get distinct outputs."""
+    key = hashlib.sha1(lake_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_dir(spark, f"lake-{key}", *parts)
+
+
 @dataclass(frozen=True)
 class LakeLayout:
     """Locations of the inputs and of every table a full run writes."""
@@ -48,7 +56,7 @@ class LakeLayout:
 
 def default_layout(spark: SparkSession, lake_dir: str, job: str = "lake") -> LakeLayout:
     """Inputs from ``lake_dir``; outputs under the shared checkpoint folder."""
-    out = work_dir(spark, job)
+    out = lake_work_dir(spark, lake_dir, job)
     return LakeLayout(
         reviews=table_path(lake_dir, "reviews"),
         books=table_path(lake_dir, "books"),

@@ -12,8 +12,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quire.functions import strip_spaces
 from quire.operators.clean import keep_first, min_length, require, valid_range
-from quire.plans.lake import read_source
-from quire.sources.tables import rewrite_table, work_dir, write_table
+from quire.plans.lake import lake_work_dir, read_source
+from quire.sources.tables import rewrite_table, write_table
 
 REVIEWS_CLEAN_SCHEMA = StructType(
     [
@@ -68,7 +68,7 @@ def clean_reviews_job(spark: SparkSession, lake_dir: str, out: str | None = None
     The output goes to ``out`` (never the input's location) and is returned
     read back after its schema and row count are checked.
     """
-    target = out or work_dir(spark, "silver", "reviews_clean")
+    target = out or lake_work_dir(spark, lake_dir, "silver", "reviews_clean")
     cleaned = clean_reviews(read_source(spark, lake_dir, "reviews"))
     return write_table(cleaned, target)
 
