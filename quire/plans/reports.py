@@ -65,6 +65,13 @@ def unknown_author_links(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def bridge_from_name(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Book-author links by exact match of the printed name to author names."""
+    from quire.operators.bridge import bridge_from_name as by_name
+
+    return by_name(read_source(spark, lake_dir, "books"), read_source(spark, lake_dir, "authors"))
+
+
 # Reports on Silver reviews_clean.
 
 

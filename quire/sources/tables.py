@@ -77,6 +77,11 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created earlier in the same run."""
+    _delete_own(spark, path)
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created in the current call."""
     fs, hpath, _ = _hadoop(spark, path)
@@ -120,6 +125,7 @@ def write_table(
     path: str,
     format: str = DEFAULT_FORMAT,
     verify: bool = True,
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
@@ -133,20 +139,25 @@ def write_table(
     run = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{run}"
     seen = Observation(f"write_{run}")
+    expected = StructType(
+        [f for f in df.schema.fields if f.name not in partition_by]
+        + [f for f in df.schema.fields if f.name in partition_by]
+    )
     try:
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(format).mode(
-            "errorifexists"
-        ).save(staging)
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(format)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.mode("errorifexists").save(staging)
         written = int(seen.get["rows"])
         if verify:
-            verify_table(spark, staging, df.schema, written, format)
+            verify_table(spark, staging, expected, written, format)
     except BaseException:
         _delete_own(spark, staging)
         raise
     _swap_in(spark, staging, path, run)
     spark.catalog.refreshByPath(path)
     if verify:
-        return verify_table(spark, path, df.schema, written, format)
+        return verify_table(spark, path, expected, written, format)
     return read_table(spark, path, format)
 
 
