@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import aggregates as agg
+from quire.operators import bridge
 from quire.operators import quality
 from quire.plans import inputs
 from quire.plans.lake import read_source
@@ -67,9 +68,7 @@ def unknown_author_links(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def bridge_from_name(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Book-author links by exact match of the printed name to author names."""
-    from quire.operators.bridge import bridge_from_name as by_name
-
-    return by_name(read_source(spark, lake_dir, "books"), read_source(spark, lake_dir, "authors"))
+    return bridge.bridge_from_name(read_source(spark, lake_dir, "books"), read_source(spark, lake_dir, "authors"))
 
 
 # Reports on Silver reviews_clean.
