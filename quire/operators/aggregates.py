@@ -138,6 +138,30 @@ def rating_moving_average(clean: DataFrame) -> DataFrame:
     )
 
 
+def _month_index(c: str) -> Column:
+    return F.year(c) * 12 + F.month(c)
+
+
+def reviewer_cohorts(clean: DataFrame) -> DataFrame:
+    """Retention: users of each first-review month active k months later.
+
+    Rows are first reduced to distinct (user, month) pairs, so a prolific
+    reviewer weighs no more than one row per month in the later steps.
+    """
+    months = (
+        _dated(clean)
+        .select("user_id", utc_month_start("_ts").alias("month"))
+        .dropDuplicates()
+    )
+    cohorts = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = (_month_index("month") - _month_index("cohort_month")).cast("int")
+    return (
+        months.join(cohorts, "user_id")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+
+
 def user_activity(clean: DataFrame) -> DataFrame:
     """Per reviewer: reviews, mean rating, distinct books, first and last review time."""
     ts = parse_review_time("date_added")

@@ -27,6 +27,7 @@ DEPENDS = {
     "monthly": ("dated_reviews",),
     "rating_moving_average": ("monthly",),
     "user_activity_stats": ("reviews_clean",),
+    "reviewer_cohorts": ("dated_reviews",),
     "user_rating_bias": ("reviews_clean",),
     "column_report": ("curated_reviews",),
     "preview_curated": ("curated_reviews",),

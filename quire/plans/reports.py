@@ -106,6 +106,11 @@ def user_activity_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     return agg.user_activity(inputs.reviews_clean(spark, lake_dir))
 
 
+def reviewer_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Reviewer retention by month of first review."""
+    return agg.reviewer_cohorts(inputs.reviews_clean(spark, lake_dir))
+
+
 def user_rating_bias(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per reviewer, mean deviation from the reviewed books' mean ratings."""
     return agg.user_rating_bias(inputs.reviews_clean(spark, lake_dir))

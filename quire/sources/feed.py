@@ -118,10 +118,13 @@ def _typed_fields(pv: Column) -> list[Column]:
     ]
 
 
-def accepted_rows(classified: DataFrame) -> DataFrame:
-    """Typed rows of the accepted lines of a `classify_lines` result."""
+def accepted_rows(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of the accepted lines of a `classify_lines` result.
+
+    ``keep`` names extra columns of ``classified`` to carry along in front.
+    """
     return classified.where(F.col("reason").isNull()).select(
-        "seq_no", "received_at", *_typed_fields(F.col("_v"))
+        *keep, "seq_no", "received_at", *_typed_fields(F.col("_v"))
     )
 
 

@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    fs, hpath, _ = _hadoop(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     fs, hpath, _ = _hadoop(spark, path)
     return str(fs.makeQualified(hpath).toString())

@@ -28,6 +28,7 @@ CASES = {
     "monthly_review_trend": reports.monthly_review_trend,
     "rating_moving_average": reports.rating_moving_average,
     "user_activity_stats": reports.user_activity_stats,
+    "reviewer_cohorts": reports.reviewer_cohorts,
     "user_rating_bias": reports.user_rating_bias,
     "column_report": reports.column_report,
     "preview_curated": reports.preview_curated,
