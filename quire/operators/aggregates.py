@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions import parse_review_time, utc_month_start
+from quire.functions import parse_review_time, space_words, utc_month_start
 
 
 def book_review_counts(curated: DataFrame) -> DataFrame:
@@ -230,6 +230,21 @@ def top_voted_reviews(features: DataFrame, n: int = 3) -> DataFrame:
     return top.select("book_id", "rank_no", "review_id", "user_id", "n_votes", "rating")
 
 
+def frequent_words(features: DataFrame, n: int = 20) -> DataFrame:
+    """Per rating, the ``n`` most frequent words (ties by word).
+
+    Words are the non-empty pieces of review_text split at single U+0020;
+    punctuation, tabs and line feeds stay inside words.  Counts are partial
+    aggregates, and the top ``n`` per rating is cut per map task before the
+    shuffle, so neither common words nor large vocabularies pile up in a task.
+    """
+    words = features.select("rating", F.explode(space_words("review_text")).alias("word"))
+    counts = words.groupBy("rating", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    order = [F.col("occurrences").desc(), F.col("word").asc()]
+    top = top_per_group(counts, ["rating"], order, n)
+    return top.select("rating", "rank_no", "word", "occurrences")
+
+
 def language_summary(standardized: DataFrame) -> DataFrame:
     """Per language: link rows, distinct reviews, mean rating, distinct books."""
     return standardized.groupBy("language").agg(

@@ -47,6 +47,7 @@ DEPENDS = {
     "top_books_by_reviews": ("features_v1",),
     "top_voted_reviews_per_book": ("features_v1",),
     "review_length_percentiles": ("features_v1",),
+    "frequent_review_words": ("features_v1",),
 }
 
 

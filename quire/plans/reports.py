@@ -197,6 +197,11 @@ def top_voted_reviews_per_book(spark: SparkSession, lake_dir: str) -> DataFrame:
     return agg.top_voted_reviews(inputs.features_v1(spark, lake_dir), 3)
 
 
+def frequent_review_words(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The twenty most frequent words of the Gold review texts per star rating."""
+    return agg.frequent_words(inputs.features_v1(spark, lake_dir), 20)
+
+
 def review_length_percentiles(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Exact nearest-rank percentiles of word counts per star rating."""
     return agg.length_percentiles(inputs.features_v1(spark, lake_dir))

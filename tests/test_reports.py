@@ -44,6 +44,7 @@ CASES = {
     "top_books_by_reviews": reports.top_books_by_reviews,
     "top_voted_reviews_per_book": reports.top_voted_reviews_per_book,
     "review_length_percentiles": reports.review_length_percentiles,
+    "frequent_review_words": reports.frequent_review_words,
 }
 
 
