@@ -79,8 +79,10 @@ def near_duplicate_pairs(
     """Pairs ``(id_a < id_b)`` of texts whose shingle Jaccard index is at
     least ``threshold``, with the exact index as ``similarity``."""
     shingled = shingle_sets(df, id_col, text_col)
-    keyed = shingled.withColumn("set_key", F.sha2(F.to_json("shingles"), 256))
-    sets = keyed.select("set_key", "shingles").dropDuplicates(["set_key"])
+    # The sets feed five joins; checkpointing them to the shared checkpoint
+    # folder computes the shingles once and cuts the lineage there.
+    keyed = shingled.withColumn("set_key", F.sha2(F.to_json("shingles"), 256)).checkpoint()
+    sets = keyed.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
     members = keyed.select("set_key", F.col(id_col).alias("_id"))
 
     buckets = _minhash_bands(sets, bands, rows)
