@@ -12,6 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from quire.session import apply_recommended
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -31,6 +33,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    apply_recommended(session)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
