@@ -9,6 +9,7 @@ source tables to cross-check a result.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 # Named results each reference query reads, besides the source tables.
@@ -48,8 +49,24 @@ DEPENDS = {
     "top_voted_reviews_per_book": ("features_v1",),
     "review_length_percentiles": ("features_v1",),
     "frequent_review_words": ("features_v1",),
+    "ingest_review_feed": ("feed_classified",),
+    "feed_quarantine": ("feed_classified",),
+    "feed_latency_report": ("feed_classified",),
+    "feed_schema_drift": ("feed_classified",),
+    "stream_ingest_review_feed": ("feed_classified", "ingest_review_feed"),
+    "daily_trending_books": ("stream_ingest_review_feed",),
+    "windowed_feed_counts": ("stream_ingest_review_feed",),
+    "stream_enrich_feed_reviews": ("stream_ingest_review_feed", "book_authors"),
+    "incoming_versions": ("ingest_review_feed",),
+    "upsert_review_feed": ("reviews_clean", "incoming_versions"),
+    "review_version_history": ("reviews_clean", "incoming_versions"),
+    "streaming_book_stats": ("upsert_review_feed",),
+    "silver_reviews": ("ingest_review_feed",),
 }
 
+# Gold chain from reviews_clean to features_v1, in order.
+_GOLD_CHAIN = ("book_authors", "curated_reviews", "clean_curated")
+
 
 def _text(name: str) -> str:
     body = resources.files("quire.plans").joinpath("sql", f"{name}.sql").read_text()
@@ -63,15 +80,42 @@ def _order(name: str, seen: list[str]) -> None:
         seen.append(name)
 
 
+def _compose(ctes: list[tuple[str, str]], final: str) -> str:
+    if not ctes:
+        return final
+    return "WITH " + ",\n".join(f"{n} AS (\n{t}\n)" for n, t in ctes) + "\n" + final
+
+
+def _renamed(text: str, old: str, new: str) -> str:
+    return re.sub(rf"\b{old}\b", new, text)
+
+
 def reference_sql(name: str) -> str:
     """One statement computing ``name`` from the source tables."""
     chain: list[str] = []
     _order(name, chain)
-    ctes = [f"{dep} AS (\n{_text(dep)}\n)" for dep in chain[:-1]]
-    final = _text(name)
-    if not ctes:
-        return final
-    return "WITH " + ",\n".join(ctes) + "\n" + final
+    return _compose([(dep, _text(dep)) for dep in chain[:-1]], _text(name))
+
+
+def refreshed_features_sql() -> str:
+    """features_v1 computed with the feed-merged reviews in place of reviews_clean."""
+    merge_deps: list[str] = []
+    _order("incoming_versions", merge_deps)
+    ctes = [("snapshot_clean", _text("reviews_clean"))]
+    ctes += [(d, _text(d)) for d in merge_deps]
+    ctes.append(("reviews_clean", _renamed(_text("upsert_review_feed"), "reviews_clean", "snapshot_clean")))
+    ctes += [(d, _text(d)) for d in _GOLD_CHAIN]
+    return _compose(ctes, _text("features_v1"))
+
+
+def full_run_features_sql() -> str:
+    """features_v1 of the whole run: raw reviews plus the feed's accepted rows."""
+    feed_deps: list[str] = []
+    _order("silver_reviews", feed_deps)
+    ctes = [(d, _text(d)) for d in feed_deps]
+    ctes.append(("reviews_clean", _renamed(_text("reviews_clean"), "reviews", "silver_reviews")))
+    ctes += [(d, _text(d)) for d in _GOLD_CHAIN]
+    return _compose(ctes, _text("features_v1"))
 
 
 def available() -> list[str]:

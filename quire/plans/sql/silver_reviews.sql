@@ -1,0 +1,6 @@
+-- Raw Silver reviews with the accepted feed rows appended, ints as decimal text.
+SELECT review_id, user_id, book_id, rating, review_text, date_added, date_updated, n_votes FROM reviews
+UNION ALL
+SELECT review_id, user_id, book_id, CAST(rating AS VARCHAR), review_text, date_added, date_updated,
+       CAST(n_votes AS VARCHAR)
+FROM ingest_review_feed
