@@ -23,6 +23,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="quire-tests-")
+    # Python workers import the package (streaming state functions) from here.
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [repo, os.environ.get("PYTHONPATH")]))
     session = (
         SparkSession.builder.master("local[4]")
         .appName("quire-tests")
