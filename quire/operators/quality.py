@@ -194,3 +194,34 @@ def unknown_author_links(bridge: DataFrame, authors: DataFrame) -> DataFrame:
     """Bridge links to a NULL or unknown author_id, counted per (book, author)."""
     unknown = bridge.join(authors.select("author_id"), "author_id", "left_anti")
     return unknown.groupBy("book_id", "author_id").agg(F.count(F.lit(1)).alias("links"))
+
+
+# Marker the review site puts in front of hidden spoiler text.
+SPOILER_MARKER = "(view spoiler)["
+
+
+def spoiler_share(clean: DataFrame) -> DataFrame:
+    """Per book: clean reviews, those carrying spoiler markup, and their share."""
+    flagged = F.col("review_text").contains(SPOILER_MARKER)
+    per_book = clean.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(flagged).alias("spoiler_reviews")
+    )
+    return per_book.withColumn("spoiler_share", F.col("spoiler_reviews") / F.col("reviews"))
+
+
+def language_conflicts(books: DataFrame) -> DataFrame:
+    """book_ids listed under two or more language codes.
+
+    Codes are compared exactly after stripping U+0020; NULL and blank codes do
+    not count.  ``languages`` lists the distinct codes in code-point order.
+    """
+    coded = books.select("book_id", strip_spaces("language_code").alias("_code"))
+    listings = books.groupBy("book_id").agg(F.count(F.lit(1)).alias("listings"))
+    codes = (
+        coded.where(F.coalesce(F.col("_code"), F.lit("")) != F.lit(""))
+        .dropDuplicates()
+        .groupBy("book_id")
+        .agg(F.sort_array(F.collect_list("_code")).alias("languages"))
+        .where(F.size("languages") >= 2)
+    )
+    return codes.join(listings, "book_id").select("book_id", "listings", "languages")

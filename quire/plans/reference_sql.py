@@ -62,6 +62,8 @@ DEPENDS = {
     "review_version_history": ("reviews_clean", "incoming_versions"),
     "streaming_book_stats": ("upsert_review_feed",),
     "silver_reviews": ("ingest_review_feed",),
+    "spoiler_reviews_per_book": ("reviews_clean",),
+    "feed_file_health": ("feed_classified",),
 }
 
 # Gold chain from reviews_clean to features_v1, in order.

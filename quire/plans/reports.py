@@ -66,6 +66,11 @@ def unknown_author_links(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def book_language_conflicts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Books listed under several language codes, to settle before language reports."""
+    return quality.language_conflicts(read_source(spark, lake_dir, "books"))
+
+
 def bridge_from_name(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Book-author links by exact match of the printed name to author names."""
     return bridge.bridge_from_name(read_source(spark, lake_dir, "books"), read_source(spark, lake_dir, "authors"))
@@ -81,6 +86,11 @@ def orphan_reviews(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def spoiler_reviews_per_book(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per book, the clean reviews carrying spoiler markup and their share."""
+    return quality.spoiler_share(inputs.reviews_clean(spark, lake_dir))
+
+
 def duplicate_review_texts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Identical texts posted under several review_ids."""
     return quality.duplicate_texts(inputs.reviews_clean(spark, lake_dir))

@@ -45,6 +45,8 @@ CASES = {
     "top_voted_reviews_per_book": reports.top_voted_reviews_per_book,
     "review_length_percentiles": reports.review_length_percentiles,
     "frequent_review_words": reports.frequent_review_words,
+    "spoiler_reviews_per_book": reports.spoiler_reviews_per_book,
+    "book_language_conflicts": reports.book_language_conflicts,
 }
 
 
