@@ -67,16 +67,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    fs, hpath, _ = _hadoop(spark, path)
-    return str(fs.makeQualified(hpath).toString())
-
-
-def _reads_from(df: DataFrame, spark: SparkSession, path: str) -> bool:
-    target = _qualified(spark, path).rstrip("/") + "/"
-    return any(_qualified(spark, f).startswith(target) for f in df.inputFiles())
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s, jvm = _hadoop(spark, src)
     if not fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)):
@@ -136,12 +126,10 @@ def write_table(
     """Replace the table at ``path`` with ``df`` and return it read back.
 
     The rows are counted while they are written (no second pass over the
-    input), staged beside the target and swapped into place.  A target that is
-    among the DataFrame's own inputs is refused: use `rewrite_table`.
+    input), staged beside the target and swapped into place only after the
+    write is complete, so ``df`` may itself read the table it replaces.
     """
     spark = df.sparkSession
-    if path_exists(spark, path) and _reads_from(df, spark, path):
-        raise ValueError(f"{path} is an input of the DataFrame; use rewrite_table")
     run = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{run}"
     seen = Observation(f"write_{run}")

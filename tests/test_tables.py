@@ -18,11 +18,11 @@ def test_write_table_replaces_and_reads_back(spark, scratch_dir):
     assert second.count() == 7 and second.columns == ["id", "x"]
 
 
-def test_write_table_refuses_its_own_input(spark, scratch_dir):
+def test_write_table_from_its_own_input_is_staged(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     write_table(spark.range(3), path)
-    with pytest.raises(ValueError):
-        write_table(read_table(spark, path).where("id > 0"), path)
+    out = write_table(read_table(spark, path).where("id > 0"), path)
+    assert sorted(r.id for r in out.collect()) == [1, 2]
 
 
 def test_failed_rewrite_leaves_input_intact(spark, scratch_dir):
