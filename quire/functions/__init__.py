@@ -6,6 +6,7 @@ from quire.functions.parse import (
     date_start_instant,
     parse_int_text,
     parse_review_time,
+    parse_timestamp,
     utc_date,
     utc_month_start,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "normalize_text",
     "parse_int_text",
     "parse_review_time",
+    "parse_timestamp",
     "space_words",
     "strip_spaces",
     "text_length",

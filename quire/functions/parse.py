@@ -50,6 +50,13 @@ def parse_review_time(c: Column | str) -> Column:
     return F.when(text.rlike(_DAY_NAME_PATTERN), parsed)
 
 
+def parse_timestamp(c: Column | str, fmt: str) -> Column:
+    """Instant of a text in the datetime pattern ``fmt``; NULL when it does not
+    parse (never an error, whatever the session's ANSI setting)."""
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return F.try_to_timestamp(text, F.lit(fmt))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -47,6 +47,15 @@ def cast_int_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: parse_int_text(c) for c in cols})
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast each named column; ints follow the integer-text rule (NULL when
+    malformed), other types use Spark's ``try_cast``."""
+    casts = {
+        c: parse_int_text(c) if t == "int" else F.col(c).try_cast(t) for c, t in types.items()
+    }
+    return df.withColumns(casts)
+
+
 def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULL (not '') in each column with its default."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
