@@ -11,6 +11,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
