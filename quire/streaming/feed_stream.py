@@ -14,12 +14,9 @@ resumes exactly where the last committed batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -36,6 +33,7 @@ from quire.operators.versions import incoming_versions
 from quire.plans.gold import CURATED_COLUMNS, book_links
 from quire.plans.lake import lake_work_dir, read_source, table_path
 from quire.plans.silver import clean_reviews
+from quire.streaming import state_functions
 from quire.sources.feed import (
     FEED_LINES_SCHEMA,
     FEED_ROWS_SCHEMA,
@@ -45,7 +43,6 @@ from quire.sources.feed import (
 )
 from quire.sources.tables import is_file, path_exists, read_table, write_table
 
-FEED_ROW_COLUMNS = tuple(f.name for f in FEED_ROWS_SCHEMA.fields)
 LATENESS_LIMIT = "2 days"
 
 
@@ -72,23 +69,6 @@ def silver_rows_stream(spark: SparkSession, silver_dir: str) -> DataFrame:
 # Ingest: drop redelivered lines, keep the first delivery.
 
 
-def _first_delivery(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the lowest-seq_no row of a line never seen before; remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        cand = pdf.loc[[pdf["seq_no"].idxmin()]]
-        if best is None or cand["seq_no"].iloc[0] < best["seq_no"].iloc[0]:
-            best = cand
-    state.update((int(best["seq_no"].iloc[0]),))
-    yield best[list(FEED_ROW_COLUMNS)]
-
-
 def first_delivered_rows(lines: DataFrame) -> DataFrame:
     """Accepted rows of a line stream, each line text's first delivery only.
 
@@ -99,7 +79,7 @@ def first_delivered_rows(lines: DataFrame) -> DataFrame:
     classified = classify_lines(lines).withColumn("_line_key", F.sha2("line", 256))
     keyed = accepted_rows(classified, keep=("_line_key",))
     return keyed.groupBy("_line_key").applyInPandasWithState(
-        _first_delivery,
+        state_functions.first_delivery,
         outputStructType=FEED_ROWS_SCHEMA,
         stateStructType="first_seq long",
         outputMode="append",
@@ -222,43 +202,6 @@ _DELTA_SCHEMA = StructType(
 )
 
 
-def _version_rank(src: int, vts: int | None, seq: int | None) -> tuple:
-    """Order of versions: the snapshot first, then feed versions by version
-    instant (unparsable first) and seq_no."""
-    return (src, vts is not None, vts or 0, -1 if seq is None else seq)
-
-
-def _apply_versions(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Track a review's current version; emit count and rating-sum deltas."""
-    current = state.get if state.exists else None
-    best = None
-    if current is not None:
-        book, rating, src, vts, seq = current
-        best = (_version_rank(src, vts, seq), book, rating, src, vts, seq)
-    for pdf in batches:
-        cols = zip(pdf["book_id"], pdf["rating"], pdf["version_src"], pdf["version_ts"], pdf["seq_no"])
-        for book_id, rating, src, ts, seq_no in cols:
-            vts = None if pd.isna(ts) else int(ts)
-            seq = None if pd.isna(seq_no) else int(seq_no)
-            rank = _version_rank(int(src), vts, seq)
-            if best is None or rank > best[0]:
-                best = (rank, book_id, int(rating), int(src), vts, seq)
-    if best is None:
-        return
-    _, book, rating, src, vts, seq = best
-    if current is not None and (current[0], current[1]) == (book, rating):
-        state.update((book, rating, src, vts, seq))
-        return
-    out = []
-    if current is not None:
-        out.append((current[0], -1, -int(current[1])))
-    out.append((book, 1, rating))
-    state.update((book, rating, src, vts, seq))
-    yield pd.DataFrame(out, columns=["book_id", "d_reviews", "d_rating_sum"])
-
-
 def book_stat_deltas(snapshot: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Stream of per-book count and rating-sum changes.
 
@@ -286,7 +229,7 @@ def book_stat_deltas(snapshot: DataFrame, feed_lines: DataFrame) -> DataFrame:
         snap.unionByName(inc)
         .groupBy("review_id")
         .applyInPandasWithState(
-            _apply_versions,
+            state_functions.apply_versions,
             outputStructType=_DELTA_SCHEMA,
             stateStructType="book_id string, rating int, src int, vts long, seq long",
             outputMode="update",

@@ -124,3 +124,9 @@ def test_stream_enrichment_joins_like_curation(spark, data_root, folder):
     want = Counter(tuple(r) for r in con.execute(sql).fetchall())
     got = Counter(tuple(r) for r in fs.stream_enrich_feed_reviews(spark, d).collect())
     assert got == want
+
+
+def test_state_function_columns_match_the_feed_schema():
+    from quire.streaming.state_functions import FEED_ROW_COLUMNS
+
+    assert FEED_ROW_COLUMNS == tuple(f.name for f in FEED_ROWS_SCHEMA.fields)
