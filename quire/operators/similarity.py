@@ -6,12 +6,15 @@ found in three steps, all with built-in expressions:
 
 1. Texts with identical shingle sets are collapsed to one set, so the stock
    phrases shared by many reviews are compared once, not pairwise.
-2. Candidate pairs of distinct sets come from MinHash banding: ``bands``
-   bands of ``rows`` minimum hashes each.  Two sets with Jaccard index s
-   share a band with probability 1 - (1 - s^rows)^bands; with the defaults
-   (20 bands of 5) a pair at 0.9 is missed with probability below 2e-8.
+2. Candidate pairs of distinct sets come from prefix filtering: order every
+   set's shingles rarest first (by the number of sets holding them, then by
+   text); two sets with Jaccard index at least t must share a shingle among
+   the first |s| - ceil(t * |s|) + 1 of each.  This is exact: no pair at or
+   above the threshold is missed.  Rare shingles come first, so the sets
+   meeting on a prefix shingle are few, and sizes too far apart to reach t
+   are skipped.
 3. Every candidate's exact Jaccard index is computed from the shingle sets
-   themselves, and pairs at or above ``threshold`` are kept.
+   themselves, and pairs at or above the threshold are kept.
 
 Review pairs are then expanded from set pairs, and pairs of reviews sharing
 one identical set get similarity 1.  That expansion is the output itself:
@@ -20,14 +23,13 @@ its size is the number of similar pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import whitespace_words
 
-DEFAULT_BANDS = 20
-DEFAULT_ROWS = 5
-DEFAULT_THRESHOLD = 0.8
+DEFAULT_THRESHOLD = 0.9
+_EPS = 1e-9
 
 
 def shingle_sets(df: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
@@ -46,26 +48,17 @@ def shingle_sets(df: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataF
     )
 
 
-def _minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``set_key, band, bucket``: one row per set and band.
-
-    The k-th hash of a shingle is xxhash64 of its base hash with seed k; the
-    minimum per set and hash is a grouped aggregate over exploded shingles.
-    """
-    exploded = sets.select("set_key", F.explode("shingles").alias("_s"))
-    base = exploded.select("set_key", F.xxhash64("_s").alias("_h"))
-    mins = [F.min(F.xxhash64("_h", F.lit(k))).alias(f"_m{k}") for k in range(bands * rows)]
-    signature = base.groupBy("set_key").agg(*mins)
-    per_band = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("band"),
-                F.xxhash64(*[F.col(f"_m{b * rows + r}") for r in range(rows)]).alias("bucket"),
-            )
-            for b in range(bands)
-        ]
+def _prefix_tokens(sets: DataFrame, threshold: float) -> DataFrame:
+    """``set_key, size, token``: the prefix shingles of every set."""
+    tokens = sets.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
+    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
+    ranked = tokens.join(freq, "token").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("set_key").orderBy("_df", "token"))
     )
-    return signature.select("set_key", F.inline(per_band))
+    # The tolerance keeps float rounding (0.9 * 70 = 63.00000000000001) from
+    # shortening a prefix.
+    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(_EPS)) + 1
+    return ranked.where(F.col("_rank") <= prefix_len).select("set_key", "size", "token")
 
 
 def near_duplicate_pairs(
@@ -73,23 +66,22 @@ def near_duplicate_pairs(
     id_col: str = "review_id",
     text_col: str = "review_text",
     threshold: float = DEFAULT_THRESHOLD,
-    bands: int = DEFAULT_BANDS,
-    rows: int = DEFAULT_ROWS,
 ) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of texts whose shingle Jaccard index is at
     least ``threshold``, with the exact index as ``similarity``."""
     shingled = shingle_sets(df, id_col, text_col)
-    # The sets feed five joins; checkpointing them to the shared checkpoint
+    # The sets feed several joins; checkpointing them to the shared checkpoint
     # folder computes the shingles once and cuts the lineage there.
     keyed = shingled.withColumn("set_key", F.sha2(F.to_json("shingles"), 256)).checkpoint()
     sets = keyed.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
     members = keyed.select("set_key", F.col(id_col).alias("_id"))
 
-    buckets = _minhash_bands(sets, bands, rows)
+    prefixes = _prefix_tokens(sets, threshold)
+    reachable = F.least("x.size", "y.size") >= F.lit(threshold) * F.greatest("x.size", "y.size") - F.lit(_EPS)
     candidates = (
-        buckets.alias("x")
-        .join(buckets.alias("y"), ["band", "bucket"])
-        .where(F.col("x.set_key") < F.col("y.set_key"))
+        prefixes.alias("x")
+        .join(prefixes.alias("y"), "token")
+        .where((F.col("x.set_key") < F.col("y.set_key")) & reachable)
         .select(F.col("x.set_key").alias("key_a"), F.col("y.set_key").alias("key_b"))
         .dropDuplicates()
     )

@@ -139,3 +139,13 @@ def test_recommendations_are_unread_and_ranked(spark, data_root, folder):
         assert len(items) <= 10
         assert all(items[i][1] >= items[i + 1][1] for i in range(len(items) - 1))
         assert len({b for _, _, b in items}) == len(items)
+
+
+def test_near_duplicates_at_exact_boundary(spark):
+    # Made-up texts: b holds 63 of a's 70 shingles, a Jaccard index of exactly 0.9.
+    words = [f"w{i}" for i in range(72)]
+    a = " ".join(words)
+    b = " ".join(words[:65])
+    df = spark.createDataFrame([("a", a), ("b", b)], "review_id string, review_text string")
+    got = [tuple(r) for r in near_duplicate_pairs(df).collect()]
+    assert got == [("a", "b", 0.9)]
