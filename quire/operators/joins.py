@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task: rows and total bytes.
+# Largest dimension broadcast to every task: rows and raw bytes (its hashed
+# copy takes more memory, so the bound matches the adaptive threshold).
 MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH = 8
 

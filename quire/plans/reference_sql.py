@@ -64,6 +64,7 @@ DEPENDS = {
     "silver_reviews": ("ingest_review_feed",),
     "spoiler_reviews_per_book": ("reviews_clean",),
     "feed_file_health": ("feed_classified",),
+    "coauthor_components": ("book_authors",),
 }
 
 # Gold chain from reviews_clean to features_v1, in order.
