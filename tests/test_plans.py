@@ -59,3 +59,16 @@ def test_features_aggregate_partially(spark, data_root):
     plan = plan_of(inputs.features_v1(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("HashAggregate") >= 2
     assert "Window [avg" not in plan
+
+
+def test_dimension_broadcast_only_under_its_bound(spark):
+    from quire.operators.joins import fits_broadcast, join_dimension
+
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    assert fits_broadcast(dim, max_rows=50) and not fits_broadcast(dim, max_rows=49)
+    assert not fits_broadcast(dim, max_rows=100, max_bytes=100)
+    small = plan_of(join_dimension(fact, dim, "k"))
+    large = plan_of(join_dimension(fact, dim, "k", max_rows=10))
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
