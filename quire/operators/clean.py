@@ -31,6 +31,21 @@ def drop_blank_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
+def drop_invalid(
+    df: DataFrame, keys: Iterable[str], rating: str = "rating", lo: int = 1, hi: int = 5
+) -> DataFrame:
+    """Drop rows with a NULL or blank key, or a rating outside lo..hi.
+
+    The rating column becomes an int by the integer-text rule.
+    """
+    return valid_range(drop_blank_keys(df, keys), rating, lo, hi)
+
+
+def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Strip U+0020 from both ends of each named column."""
+    return df.withColumns({c: strip_spaces(c) for c in cols})
+
+
 def valid_range(df: DataFrame, col: str, lo: int = 1, hi: int = 5) -> DataFrame:
     """Parse ``col`` as integer text (NULL when malformed) and keep lo..hi."""
     parsed = parse_int_text(col)

@@ -25,17 +25,16 @@ from quire.functions import (
     normalize_text,
     parse_int_text,
     parse_review_time,
-    strip_spaces,
     title_case,
     word_count,
 )
 from quire.operators.bridge import author_bridge
 from quire.operators.clean import (
-    drop_blank_keys,
+    drop_invalid,
     keep_first,
     min_length,
     require,
-    valid_range,
+    trim_columns,
 )
 from quire.operators.joins import join_dimension
 
@@ -144,14 +143,8 @@ def clean_curated(curated: DataFrame) -> DataFrame:
     """
     df = require(curated.select(*CURATED_COLUMNS), ["rating", "review_text", "book_id", "author_id"])
     df = keep_first(df, ["review_id"], _GOLD_DEDUP_ORDER)
-    df = df.withColumns(
-        {
-            "review_text": normalize_text("review_text"),
-            "title": strip_spaces("title"),
-            "name": strip_spaces("name"),
-        }
-    )
-    df = min_length(df, "review_text", 10)
+    df = df.withColumn("review_text", normalize_text("review_text"))
+    df = min_length(trim_columns(df, ["title", "name"]), "review_text", 10)
     return df.withColumn("n_votes", parse_int_text("n_votes"))
 
 
@@ -192,8 +185,8 @@ def standardize(curated: DataFrame) -> DataFrame:
     becomes an int with NULL as 0; title and name are stripped and
     capitalised per word; date_added becomes an instant (NULL if malformed).
     """
-    df = drop_blank_keys(curated.select(*CURATED_COLUMNS), ["review_id", "book_id", "user_id", "author_id"])
-    df = valid_range(df, "rating", 1, 5)
+    keys = ["review_id", "book_id", "user_id", "author_id"]
+    df = drop_invalid(curated.select(*CURATED_COLUMNS), keys, "rating", 1, 5)
     return df.withColumns(
         {
             "language": F.coalesce(F.col("language"), F.lit("Unknown")),
