@@ -258,10 +258,11 @@ def start_book_stats(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the per-book statistics query; deltas go to batch partitions."""
     snapshot = spark.readStream.schema(read_table(spark, snapshot_dir).schema).parquet(snapshot_dir)
-    deltas = book_stat_deltas(snapshot, feed_stream(spark, feed_path))
+    deltas = book_stat_deltas(snapshot, feed_stream(spark, feed_path, max_files_per_trigger))
     writer = (
         deltas.writeStream.foreachBatch(_write_batch_partition(out_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/book_stats")

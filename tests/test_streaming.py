@@ -69,20 +69,9 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, data_root, fold
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_streaming_book_stats(spark, data_root, folder):
     d = os.path.join(data_root, folder)
-    merged = _clean(d)
-    latest = {}
-    for vts, s, row in _incoming(d):
-        key = (vts is not None, vts or 0, s)
-        if row[0] not in latest or key > latest[row[0]][0]:
-            latest[row[0]] = (key, row)
-    for rid, (_, row) in latest.items():
-        merged[rid] = row
-    per = defaultdict(list)
-    for row in merged.values():
-        per[row[1]].append(row[3])
-    want = {b: (b, sum(v) / len(v), len(v)) for b, v in per.items()}
+    want = _merged_stats(d)
     got = {r[0]: (r[0], round(r[1], 9), r[2]) for r in fs.streaming_book_stats(spark, d).collect()}
-    assert got == {b: (b, round(a, 9), n) for b, (b, a, n) in want.items()}
+    assert got == want
     again = {r[0]: (r[0], round(r[1], 9), r[2]) for r in fs.streaming_book_stats(spark, d).collect()}
     assert again == got
 
@@ -130,3 +119,51 @@ def test_state_function_columns_match_the_feed_schema():
     from quire.streaming.state_functions import FEED_ROW_COLUMNS
 
     assert FEED_ROW_COLUMNS == tuple(f.name for f in FEED_ROWS_SCHEMA.fields)
+
+
+def _merged_stats(d):
+    merged = _clean(d)
+    latest = {}
+    for vts, s, row in _incoming(d):
+        key = (vts is not None, vts or 0, s)
+        if row[0] not in latest or key > latest[row[0]][0]:
+            latest[row[0]] = (key, row)
+    for rid, (_, row) in latest.items():
+        merged[rid] = row
+    per = defaultdict(list)
+    for row in merged.values():
+        per[row[1]].append(row[3])
+    return {b: (b, round(sum(v) / len(v), 9), len(v)) for b, v in per.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_book_stats_and_window_counts_resume_across_restarts(spark, data_root, folder, scratch_dir):
+    from quire.plans.lake import read_source
+    from quire.plans.silver import clean_reviews
+    from quire.sources.tables import write_table
+
+    d = os.path.join(data_root, folder)
+    staged, incoming = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "feed")
+    os.makedirs(staged)
+    os.makedirs(incoming)
+    snapshot = os.path.join(scratch_dir, "snapshot")
+    write_table(clean_reviews(read_source(spark, d, "reviews")), snapshot)
+    out = {k: os.path.join(scratch_dir, k) for k in ("silver", "bad", "ck", "stats", "counts")}
+    for f in _split_feed(spark, d, staged, 4):
+        os.link(f, os.path.join(incoming, os.path.basename(f)))
+        # Each run stops once the files present so far are processed.
+        queries = fs.start_ingest(spark, incoming, out["silver"], out["bad"], out["ck"])
+        queries.append(fs.start_book_stats(spark, snapshot, incoming, out["stats"], out["ck"], max_files_per_trigger=1))
+        for q in queries:
+            q.awaitTermination()
+        fs.start_window_counts(spark, out["silver"], out["counts"], out["ck"]).awaitTermination()
+    got = {r[0]: (r[0], round(r[1], 9), r[2]) for r in fs.book_stats_from_deltas(spark, out["stats"]).collect()}
+    assert got == _merged_stats(d)
+    want = defaultdict(lambda: [0, 0])
+    for s, t, *rest in _first_rows(d).values():
+        ts = review_time(rest[6])
+        if ts is not None:
+            start = datetime(ts.year, ts.month, ts.day)
+            want[start][0 if t < start + timedelta(days=3) else 1] += 1
+    counts = {r[0]: [r[2], r[3]] for r in fs.window_counts_from_updates(spark, out["counts"]).collect()}
+    assert counts == dict(want)
