@@ -138,7 +138,12 @@ def write_table(
         + [f for f in df.schema.fields if f.name in partition_by]
     )
     try:
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(format)
+        out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if partition_by:
+            # Group rows by partition value so each writes few files; adaptive
+            # execution splits a partition value that holds too many rows.
+            out = out.hint("rebalance", *partition_by)
+        writer = out.write.format(format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.mode("errorifexists").save(staging)
