@@ -143,6 +143,11 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
     return quarantined_lines(classify_lines(feed))
 
 
+def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table of raw feed lines, read with the declared line schema."""
+    return spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw Bronze JSON files as feed lines.
 
