@@ -56,7 +56,12 @@ class LakeLayout:
 
 def default_layout(spark: SparkSession, lake_dir: str, job: str = "lake") -> LakeLayout:
     """Inputs from ``lake_dir``; outputs under the shared checkpoint folder."""
-    out = lake_work_dir(spark, lake_dir, job)
+    return layout_for(lake_dir, lake_work_dir(spark, lake_dir, job))
+
+
+def layout_for(lake_dir: str, out: str, gold_format: str = "parquet") -> LakeLayout:
+    """Inputs from ``lake_dir``; Silver and Gold tables under ``out``."""
+    out = out.rstrip("/")
     return LakeLayout(
         reviews=table_path(lake_dir, "reviews"),
         books=table_path(lake_dir, "books"),
@@ -69,4 +74,5 @@ def default_layout(spark: SparkSession, lake_dir: str, job: str = "lake") -> Lak
         book_authors=f"{out}/silver/book_authors",
         curated_reviews=f"{out}/gold/curated_reviews",
         features_v1=f"{out}/gold/features_v1",
+        gold_format=gold_format,
     )
