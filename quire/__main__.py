@@ -1,6 +1,6 @@
 """Command line: refresh the lake, or run one job and write its result.
 
-    spark-submit --py-files quire.zip -m quire run --lake /data/lake --out /data/lakehouse
+    spark-submit --py-files quire.zip quire/__main__.py run --lake /data/lake --out /data/lakehouse
     python -m quire job book_review_rollup --lake /data/lake --out /data/reports/rollup
 
 ``run`` writes every Silver and Gold table under ``--out``; ``job`` writes the
