@@ -9,7 +9,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -156,14 +156,26 @@ def book_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def with_book_stats(df: DataFrame) -> DataFrame:
+def with_book_stats(df: DataFrame, method: str = "join") -> DataFrame:
     """Attach `book_stats` to every row; ``book_id`` moves to the front.
 
-    The statistics are partial aggregates (combined map-side) joined back on
-    book_id; adaptive execution broadcasts them when their measured size is
-    small and otherwise splits the partitions of hot books.
+    ``join`` (the default): partial aggregates (combined map-side) joined back
+    on book_id; adaptive execution broadcasts them when their measured size is
+    small and otherwise splits the partitions of hot books.  ``window``: one
+    scan, aggregates over a window per book; it puts each book's rows in one
+    task, so use it only when no book holds a large share of the rows.
     """
-    return df.join(book_stats(df), "book_id", "left")
+    if method == "join":
+        return df.join(book_stats(df), "book_id", "left")
+    if method == "window":
+        per_book = Window.partitionBy("book_id")
+        return df.select(
+            "book_id",
+            *[c for c in df.columns if c != "book_id"],
+            F.avg("rating").over(per_book).alias("avg_rating_per_book"),
+            F.count(F.lit(1)).over(per_book).alias("num_reviews_per_book"),
+        )
+    raise ValueError(f"unknown method {method!r}; use 'join' or 'window'")
 
 
 def add_features(clean: DataFrame) -> DataFrame:

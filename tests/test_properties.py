@@ -37,3 +37,14 @@ def test_feature_review_ids_are_unique_and_counts_add_up(spark, data_root):
     per_book = f.select("book_id", "num_reviews_per_book").distinct()
     assert per_book.groupBy("book_id").count().where("count > 1").count() == 0
     assert per_book.agg(F.sum("num_reviews_per_book")).first()[0] == total
+
+
+def test_window_and_join_forms_of_book_stats_agree(spark, data_root):
+    from quire.functions import word_count
+    from quire.plans.gold import FEATURES_COLUMNS, clean_curated, with_book_stats
+
+    clean = clean_curated(inputs.curated_reviews(spark, os.path.join(data_root, "sf0.01")))
+    rows = clean.withColumn("review_length", word_count("review_text"))
+    joined = with_book_stats(rows, "join").select(*FEATURES_COLUMNS)
+    windowed = with_book_stats(rows, "window").select(*FEATURES_COLUMNS)
+    assert spark_rows(joined) == spark_rows(windowed)
