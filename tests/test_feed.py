@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from quire.plans import feed
@@ -175,3 +176,26 @@ def test_version_history(spark, data_root, folder, scratch_dir):
             want[row + (vts, nxt, i == len(kept) - 1)] += 1
     got = Counter(tuple(r) for r in feed.review_version_history_job(spark, d, os.path.join(scratch_dir, "h")).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_version_history_merges_new_feed_versions(spark, data_root, folder, scratch_dir):
+    from quire.operators.versions import incoming_versions
+    from quire.plans.feed import merge_version_history
+    from quire.plans.lake import read_source
+    from quire.plans.silver import clean_reviews
+    from quire.sources.feed import parse_feed
+
+    d = os.path.join(data_root, folder)
+    path = os.path.join(scratch_dir, "history")
+    full = os.path.join(scratch_dir, "full")
+    clean = clean_reviews(read_source(spark, d, "reviews"))
+    incoming = incoming_versions(parse_feed(read_source(spark, d, "review_feed")))
+    middle = incoming.agg(F.percentile_approx("seq_no", 0.5)).first()[0]
+    # Merge the first half of the feed, then all of it, then all of it again.
+    merge_version_history(spark, path, clean, incoming.where(F.col("seq_no") <= middle))
+    merged = Counter(tuple(r) for r in merge_version_history(spark, path, clean, incoming).collect())
+    rebuilt = Counter(tuple(r) for r in merge_version_history(spark, full, clean, incoming).collect())
+    assert merged == rebuilt
+    again = Counter(tuple(r) for r in merge_version_history(spark, path, clean, incoming).collect())
+    assert again == rebuilt
