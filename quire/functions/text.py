@@ -53,5 +53,14 @@ def whitespace_words(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     """Strip U+0020, then upper-case each character that starts the text or
     follows a space and lower-case every other one ("o'neil mc-coy" ->
-    "O'neil Mc-coy")."""
-    return F.initcap(F.trim(_col(c)))
+    "O'neil Mc-coy").
+
+    Each word is cased on its own (Unicode default full mappings), so a
+    word-initial 'İ' stays 'İ'; Spark's ``initcap`` lower-cases the whole
+    text first and would turn it into 'I' plus a combining dot.
+    """
+    words = F.split(F.trim(_col(c)), " ", -1)
+    cased = F.transform(
+        words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
+    )
+    return F.array_join(cased, " ")

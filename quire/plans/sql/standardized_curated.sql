@@ -1,8 +1,10 @@
 -- Reporting clean-up of curated rows: valid keys and ratings, defaults, names, instants.
+-- Names are cased per word with the Unicode full mappings: upper-case 'ß' is 'SS',
+-- a word-final capital sigma lower-cases to the final form, 'İ' to i + U+0307.
 SELECT review_id, book_id,
-       array_to_string(list_transform(string_split(lower(trim(title, ' ')), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS title,
+       array_to_string(list_transform(string_split(trim(title, ' '), ' '), lambda w: replace(upper(w[1]), 'ẞ', 'SS') || lower(replace(regexp_replace(w[2:], '(\p{L})Σ([^\p{L}]|$)', '\1ς\2', 'g'), 'İ', 'i̇'))), ' ') AS title,
        author_id,
-       array_to_string(list_transform(string_split(lower(trim(name, ' ')), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS name,
+       array_to_string(list_transform(string_split(trim(name, ' '), ' '), lambda w: replace(upper(w[1]), 'ẞ', 'SS') || lower(replace(regexp_replace(w[2:], '(\p{L})Σ([^\p{L}]|$)', '\1ς\2', 'g'), 'İ', 'i̇'))), ' ') AS name,
        user_id,
        TRY_CAST(regexp_extract(CAST(rating AS VARCHAR), '^ *([+-]?[0-9]+)(?:\.[0-9]*)? *\z', 1) AS INTEGER) AS rating,
        review_text,

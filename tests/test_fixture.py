@@ -138,3 +138,14 @@ def test_standardize(spark):
     ts = standardize(curated).where("review_id = 'r1'").select(F.unix_seconds("date_added")).first()[0]
     assert ts == 1704092407
     assert got["r3"].language == "" and got["r3"].n_votes == 2 and got["r3"].date_added is None
+
+
+def test_title_case_cases_each_word_on_its_own(spark):
+    from quire.functions import title_case
+
+    # Made-up names exercising dotted capital I, Greek sigma and sharp s.
+    rows = [(" İSTANBUL-ISH ΟΔΟΣ x ",), ("o'neil mc-coy",), ("two  spaces",), ("ßtraße émile",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(title_case("t")).collect()]
+    want = [" ".join(w[:1].upper() + w[1:].lower() for w in t.strip(" ").split(" ")) if t is not None else None
+            for (t,) in rows]
+    assert got == want
