@@ -83,6 +83,7 @@ JOBS = {
     "spoiler_reviews_per_book": reports.spoiler_reviews_per_book,
     "book_language_conflicts": reports.book_language_conflicts,
     "feed_file_health": feed.feed_file_health,
+    "author_rating_trend": reports.author_rating_trend,
 }
 
 

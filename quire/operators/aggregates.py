@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions import parse_review_time, space_words, utc_month_start
+from quire.functions import parse_review_time, space_words, utc_date, utc_month_start
 
 
 def book_review_counts(curated: DataFrame) -> DataFrame:
@@ -267,6 +267,26 @@ def book_features(features: DataFrame) -> DataFrame:
     )
 
 
+def author_rating_trend(curated: DataFrame) -> DataFrame:
+    """Per author and UTC year of date_added: curated rows, distinct reviews and
+    mean rating over the rows, to follow an author's reception over time.
+
+    Rows without an author or with an unparsable date are left out.
+    """
+    dated = curated.where(F.col("author_id").isNotNull()).withColumn(
+        "_ts", parse_review_time("date_added")
+    )
+    return (
+        dated.where(F.col("_ts").isNotNull())
+        .groupBy("author_id", F.year(utc_date("_ts")).alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("link_rows"),
+            F.countDistinct("review_id").alias("reviews"),
+            F.avg("rating").alias("avg_rating"),
+        )
+    )
+
+
 def author_profile(authors: DataFrame, bridge: DataFrame, curated: DataFrame) -> DataFrame:
     """Per author: books credited, distinct reviews received and their mean rating.
 

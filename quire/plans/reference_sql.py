@@ -65,6 +65,7 @@ DEPENDS = {
     "spoiler_reviews_per_book": ("reviews_clean",),
     "feed_file_health": ("feed_classified",),
     "coauthor_components": ("book_authors",),
+    "author_rating_trend": ("curated_reviews",),
 }
 
 # Gold chain from reviews_clean to features_v1, in order.

@@ -169,6 +169,11 @@ def language_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     return agg.language_summary(inputs.standardized_curated(spark, lake_dir))
 
 
+def author_rating_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per author and year, curated review volume and mean rating."""
+    return agg.author_rating_trend(inputs.curated_reviews(spark, lake_dir))
+
+
 def author_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per author books credited, distinct reviews and their mean rating."""
     return agg.author_profile(

@@ -47,6 +47,7 @@ CASES = {
     "frequent_review_words": reports.frequent_review_words,
     "spoiler_reviews_per_book": reports.spoiler_reviews_per_book,
     "book_language_conflicts": reports.book_language_conflicts,
+    "author_rating_trend": reports.author_rating_trend,
 }
 
 
