@@ -84,6 +84,7 @@ JOBS = {
     "book_language_conflicts": reports.book_language_conflicts,
     "feed_file_health": feed.feed_file_health,
     "author_rating_trend": reports.author_rating_trend,
+    "reviewer_volume_outliers": reports.reviewer_volume_outliers,
 }
 
 

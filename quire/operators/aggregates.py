@@ -178,6 +178,42 @@ def user_activity(clean: DataFrame) -> DataFrame:
     )
 
 
+def volume_outliers(clean: DataFrame, fence: float = 3.0) -> DataFrame:
+    """Reviewers whose review count lies above Q3 + fence * (Q3 - Q1).
+
+    Quartiles are exact nearest-rank values over the per-reviewer counts,
+    computed from a histogram of those counts (one row per distinct count),
+    so no step gathers all reviewers in one task.  Returns ``user_id,
+    reviews, q1, q3, threshold``.
+    """
+    per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
+    hist = per_user.groupBy("reviews").agg(F.count(F.lit(1)).alias("_users"))
+    # A window over the histogram: one row per distinct count.
+    cumulative = hist.select(
+        "reviews",
+        F.sum("_users").over(Window.orderBy("reviews").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_users").over(Window.partitionBy()).alias("_total"),
+    )
+    quartiles = cumulative.agg(
+        F.min(F.when(F.col("_cum") * 4 >= F.col("_total"), F.col("reviews"))).alias("q1"),
+        F.min(F.when(F.col("_cum") * 4 >= F.col("_total") * 3, F.col("reviews"))).alias("q3"),
+    ).first()
+    if quartiles["q1"] is None:
+        return per_user.limit(0).select(
+            "user_id", "reviews", *[F.lit(None).cast(t).alias(n) for n, t in
+                                    (("q1", "long"), ("q3", "long"), ("threshold", "double"))]
+        )
+    q1, q3 = quartiles["q1"], quartiles["q3"]
+    threshold = q3 + fence * (q3 - q1)
+    return per_user.where(F.col("reviews") > F.lit(threshold)).select(
+        "user_id",
+        "reviews",
+        F.lit(q1).cast("long").alias("q1"),
+        F.lit(q3).cast("long").alias("q3"),
+        F.lit(float(threshold)).alias("threshold"),
+    )
+
+
 def user_rating_bias(clean: DataFrame) -> DataFrame:
     """Per reviewer: reviews, mean rating and mean deviation from the book means."""
     means = clean.groupBy("book_id").agg(F.avg("rating").alias("_book_mean"))

@@ -66,6 +66,7 @@ DEPENDS = {
     "feed_file_health": ("feed_classified",),
     "coauthor_components": ("book_authors",),
     "author_rating_trend": ("curated_reviews",),
+    "reviewer_volume_outliers": ("reviews_clean",),
 }
 
 # Gold chain from reviews_clean to features_v1, in order.

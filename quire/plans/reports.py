@@ -121,6 +121,11 @@ def reviewer_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return agg.reviewer_cohorts(inputs.reviews_clean(spark, lake_dir))
 
 
+def reviewer_volume_outliers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Reviewers with far more clean reviews than the rest (bulk importers, bots)."""
+    return agg.volume_outliers(inputs.reviews_clean(spark, lake_dir))
+
+
 def user_rating_bias(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per reviewer, mean deviation from the reviewed books' mean ratings."""
     return agg.user_rating_bias(inputs.reviews_clean(spark, lake_dir))

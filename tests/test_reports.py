@@ -48,6 +48,7 @@ CASES = {
     "spoiler_reviews_per_book": reports.spoiler_reviews_per_book,
     "book_language_conflicts": reports.book_language_conflicts,
     "author_rating_trend": reports.author_rating_trend,
+    "reviewer_volume_outliers": reports.reviewer_volume_outliers,
 }
 
 
