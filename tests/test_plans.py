@@ -28,6 +28,8 @@ BATCH_JOBS = [
     reports.review_length_percentiles, reports.approx_review_length_quantiles,
     reports.frequent_review_words, feed.feed_quarantine, feed.feed_schema_drift_report,
     feed.feed_latency_report, feed.daily_trending_books, feed.upserted_reviews,
+    feed.feed_file_health, reports.spoiler_reviews_per_book, reports.book_language_conflicts,
+    reports.author_rating_trend, reports.reviewer_volume_outliers, reports.bridge_from_name,
 ]
 
 
