@@ -7,6 +7,9 @@
   a bounded check has proven it small.
 - Adaptive execution coalesces small shuffle partitions and splits skewed
   ones (a book or reviewer can hold a large share of all rows).
+- Streaming state lives in RocksDB on the executors' local disks (checkpointed
+  to the shared checkpoint folder) rather than in executor memory: the feed
+  ingest remembers every distinct line it has seen.
 - Timestamps are rendered in UTC; date logic never depends on it, but
   results read the same everywhere.
 
@@ -28,6 +31,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
