@@ -9,7 +9,8 @@
   ones (a book or reviewer can hold a large share of all rows).
 - Streaming state lives in RocksDB on the executors' local disks (checkpointed
   to the shared checkpoint folder) rather than in executor memory: the feed
-  ingest remembers every distinct line it has seen.
+  ingest remembers every distinct line it has seen.  Each batch uploads only
+  its changes (changelog checkpointing), not a full snapshot.
 - Timestamps are rendered in UTC; date logic never depends on it, but
   results read the same everywhere.
 
@@ -34,6 +35,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
