@@ -53,13 +53,16 @@ def predict_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("review_id", (F.col("prediction") + 1).cast("int").alias("predicted_rating"))
 
 
-def dense_ids(values: DataFrame, col: str, partitions: int = 64) -> DataFrame:
+def dense_ids(values: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
     """``col, <col>_idx``: distinct values numbered 0..n-1 without a single task.
 
-    Values are hash-partitioned, numbered within each partition in value
+    Values are hash-partitioned (into the session's shuffle partition count
+    unless ``partitions`` is given), numbered within each partition in value
     order, and offset by the sizes of the partitions before them (a table of
     one row per partition).
     """
+    if partitions is None:
+        partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = values.select(col).where(F.col(col).isNotNull()).dropDuplicates()
     parted = distinct.repartition(partitions, col).withColumn("_p", F.spark_partition_id())
     local = parted.withColumn(

@@ -149,3 +149,12 @@ def test_near_duplicates_at_exact_boundary(spark):
     df = spark.createDataFrame([("a", a), ("b", b)], "review_id string, review_text string")
     got = [tuple(r) for r in near_duplicate_pairs(df).collect()]
     assert got == [("a", "b", 0.9)]
+
+
+def test_dense_ids_number_distinct_values_densely(spark):
+    from quire.operators.learn import dense_ids
+
+    df = spark.createDataFrame([(v,) for v in ["b", "a", "c", "a", None, "d"]], "k string")
+    got = dict(tuple(r) for r in dense_ids(df, "k", partitions=3).collect())
+    assert set(got) == {"a", "b", "c", "d"}
+    assert sorted(got.values()) == [0, 1, 2, 3]
