@@ -54,3 +54,13 @@ def test_publish_is_rerunnable(spark, scratch_dir):
     got = publish_table(spark, path, "published_t")
     assert got.count() == 4
     assert spark.catalog.tableExists("published_t")
+
+
+def test_replaced_version_is_kept_beside_the_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    write_table(spark.range(2), path)
+    write_table(spark.range(5), path)
+    kept = [p for p in os.listdir(scratch_dir) if p.startswith("t.replaced-")]
+    assert len(kept) == 1
+    assert spark.read.parquet(os.path.join(scratch_dir, kept[0])).count() == 2
+    assert spark.read.parquet(path).count() == 5
