@@ -64,3 +64,15 @@ def test_replaced_version_is_kept_beside_the_table(spark, scratch_dir):
     assert len(kept) == 1
     assert spark.read.parquet(os.path.join(scratch_dir, kept[0])).count() == 2
     assert spark.read.parquet(path).count() == 5
+
+
+def test_verify_table_rejects_wrong_schema_or_rows(spark, scratch_dir):
+    from quire.sources.tables import TableCheckError, verify_table
+
+    path = os.path.join(scratch_dir, "t")
+    written = write_table(spark.range(3), path)
+    assert verify_table(spark, path, written.schema, 3).count() == 3
+    with pytest.raises(TableCheckError):
+        verify_table(spark, path, written.schema, 4)
+    with pytest.raises(TableCheckError):
+        verify_table(spark, path, spark.range(1).withColumn("x", F.lit(1)).schema, 3)
