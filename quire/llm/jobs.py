@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import pieces
+from quire.llm import ngram_join, pieces, quality_rules, token_counts
 
 
 def _documents(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -37,3 +37,38 @@ def piece_round_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
         _digest(F.concat_ws(" ", F.col("coded.ids").cast("array<string>"))).alias("ids_sha256"),
         _digest(F.col("coded.decoded")).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Counts within every document, and whether the quality rules keep it.
+
+    A document fails by itself with fewer than 50 words or with more than half
+    of its words in repeated 3-word windows; otherwise it is kept unless lines
+    that many documents of its source share make up most of it.
+    """
+    docs = _documents(spark, lake_dir)
+    counted = docs.select("doc_id", quality_rules.text_counts("text").alias("counts")).select("doc_id", "counts.*")
+    verdicts = quality_rules.line_verdicts(docs)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return counted.join(verdicts, counted["doc_id"].eqNullSafe(verdicts["doc"]), "left").select(
+        *counted.columns,
+        failed.alias("base_failed"),
+        (~failed & ~F.coalesce("depleted", F.lit(False))).alias("kept"),
+        F.coalesce("removed_share", F.lit(0.0)).alias("removed_share"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The group of every document under links of 4-word Jaccard similarity 0.85 or more."""
+    found = ngram_join.similar_components(_documents(spark, lake_dir), width=4, percent=85)
+    return found.withColumnRenamed("doc", "doc_id")
+
+
+def token_counts_per_document(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
+    counted = _documents(spark, lake_dir).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.count_tokens("text", _tokenizer("word_bpe_49k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
