@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import ngram_join, pieces, quality_rules, token_counts
+from quire.llm import ngram_join, phrase_fingerprints, pieces, quality_rules, token_counts, toxicity
 
 
 def _documents(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -72,3 +72,55 @@ def token_counts_per_document(spark: SparkSession, lake_dir: str) -> DataFrame:
         token_counts.count_tokens("text", _tokenizer("word_bpe_49k.json")).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def held_out(remainders: int, kept_out: int) -> Column:
+    """Whether a document's id falls in the part that models may not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % remainders == kept_out
+
+
+def toxicity_model(spark: SparkSession, lake_dir: str) -> toxicity.ExampleIndex:
+    """Toxicity examples from the labelled documents outside the held-out third."""
+    labels = spark.read.parquet(f"{lake_dir}/labels.parquet").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    texts = _documents(spark, lake_dir).select("doc_id", "text")
+    return toxicity.fit(texts.join(labels, "doc_id").where(~held_out(3, 1)))
+
+
+def toxicity_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the labelled examples behind it."""
+    scored = _documents(spark, lake_dir).select(
+        "doc_id", toxicity.toxicity("text", toxicity_model(spark, lake_dir)).alias("found")
+    )
+    return scored.select(
+        "doc_id",
+        held_out(3, 1).alias("held_out"),
+        "found.score",
+        F.when(F.col("found.score") >= 0.7, 1).otherwise(0).alias("predicted"),
+        "found.evidence",
+    )
+
+
+def fingerprints_under_edits(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited text, and how alike they are.
+
+    The edit replaces the second half of a text by the beginning of the next
+    document, by descending id.
+    """
+    docs = _documents(spark, lake_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = docs.withColumn("fingerprint", phrase_fingerprints.fingerprint("text"))
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
+    rows = phrase_fingerprints.with_next(own, "doc_id", ["text", "fingerprint"]).select(
+        "doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint"
+    )
+    both = rows.withColumn("edited_fingerprint", phrase_fingerprints.fingerprint("edited"))
+    return both.select(
+        "doc_id",
+        "n_chars",
+        _digest(F.col("edited")).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        phrase_fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        phrase_fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )

@@ -166,7 +166,7 @@ def _may_be_similar(percent: int) -> Column:
     """Length, positional and suffix filter for prefix rows ``x`` and ``y`` of one n-gram."""
     n_x, n_y = F.col("x.n"), F.col("y.n")
     positional = F.least(n_x - F.col("x.position"), n_y - F.col("y.position"))
-    slots = F.aggregate(F.zip_with("x.slots", "y.slots", F.least), F.lit(0), lambda total, each: total + each)
+    slots = F.aggregate(F.zip_with("x.slots", "y.slots", lambda a, b: F.least(a, b)), F.lit(0), lambda total, each: total + each)
     reach = lambda overlap: (100 + percent) * overlap >= percent * (n_x + n_y)
     return (100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & reach(positional) & reach(slots)
 
@@ -203,7 +203,8 @@ def similar_components(
         .checkpoint()
     )
     needed = F.ceil(F.col("n") * percent / 100)
-    slots = F.array(*[F.size(F.filter("grams", lambda g, k=k: F.pmod(g, F.lit(SLOTS)) == k)) for k in range(SLOTS)])
+    slot = F.transform("grams", lambda gram: F.pmod(gram, F.lit(SLOTS)))
+    slots = F.array(*[F.size(slot) - F.size(F.array_remove(slot, n)) for n in range(SLOTS)])
     alone = F.col("n") - F.size("grams")  # n-grams that no other set has come first in the order
     prefix = (
         nodes.select(

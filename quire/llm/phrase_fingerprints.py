@@ -70,11 +70,15 @@ def _fingerprint(text: str) -> str:
     return names[:SAMPLE].tobytes().hex()
 
 
-@F.arrow_udf("string")
-def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def fingerprint(text: Column | str) -> Column:
     """Fingerprint of each whole text; NULL and empty texts have an empty one."""
-    for texts in batches:
-        yield pa.array([_fingerprint(value.as_py() or "") for value in texts], pa.string())
+
+    @F.arrow_udf("string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([_fingerprint(value.as_py() or "") for value in texts], pa.string())
+
+    return run(text)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -27,25 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = "▁"  # how the models write a blank
-MAX_REMEMBERED = 200_000  # words, and pairs of pieces, kept by a worker
-MAX_REMEMBERED_LENGTH = 64
-
-
-class _Remembered(dict):
-    """A table filled on demand, emptied when full so that memory stays bounded."""
+from quire.llm.remembered import Remembered
 
-    def __init__(self, compute):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= MAX_REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
+SPACE = "▁"  # how the models write a blank
 
 
 class PieceModel:
@@ -72,9 +56,10 @@ class PieceModel:
             elif library.is_unknown(i):
                 self._surface[i] = library.decode([i])
             elif not library.is_control(i):
+                piece = piece.replace(SPACE, " ")
                 self._ids[piece] = i
                 self._scores[piece] = library.get_score(i)
-                self._surface[i] = piece.replace(SPACE, " ")
+                self._surface[i] = piece
         self._byte_ids = {value: i for i, value in self._bytes.items()}
         self._wide_bytes = np.zeros(size, bool)
         self._wide_bytes[[i for i, value in self._bytes.items() if value >= 128]] = True
@@ -85,13 +70,13 @@ class PieceModel:
                 self._trie.add_word(piece, piece)
         self._trie.make_automaton()
         # A cut before a blank is safe when no piece holds a blank after another character.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
-        self._word = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self._prefixes = _Remembered(
+        crossing = any(re.search("[^ ] ", piece) for piece in self._ids)
+        self._word = re.compile("(?s).+" if crossing else " *[^ ]+| +")
+        self._prefixes = Remembered(
             lambda piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self._trie), None)
         )
-        self._fits = _Remembered(lambda pair: self._merge(pair[0] + pair[1]) == list(pair))
-        self._codes = _Remembered(self._word_codes)
+        self._fits = Remembered(lambda pair: self._merge(pair[0] + pair[1]) == list(pair))
+        self._codes = Remembered(self._word_codes)
 
     def _merge(self, text: str) -> list[str]:
         """The model's own procedure, for strings of one or two pieces."""
@@ -157,7 +142,7 @@ class PieceModel:
         """Piece ids of a text, without begin or end ids."""
         if not text:
             return np.empty(0, np.int32)
-        normal = SPACE + text.replace(" ", SPACE) if self._plain else self._normalize(text)
+        normal = (" " + text if self._plain else self._normalize(text)).replace(SPACE, " ")
         codes = self._codes
         return np.frombuffer(b"".join([codes[word] for word in self._word.findall(normal)]), np.int32)
 

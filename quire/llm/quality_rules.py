@@ -23,7 +23,6 @@ from quire.llm.words import utf8
 
 SYMBOLS = b"#*$%&|<>"
 _BLANKS = b" \t\n\v\f\r"
-_COUNTS = "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long>"
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -59,8 +58,7 @@ def _text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.arrow_udf(_COUNTS)
-def text_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def text_counts(text: Column | str) -> Column:
     """Counts within each text; a NULL text has no words.
 
     ``word_chars`` are the code points in words, ``n_symbols`` the characters
@@ -68,9 +66,14 @@ def text_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     line, ``n_repeat_words`` the words in 3-word windows found twice or more.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    for texts in batches:
-        columns = list(zip(*map(_text_counts, utf8(texts)))) or [()] * len(names)
-        yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in names)}>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            columns = list(zip(*map(_text_counts, utf8(texts)))) or [()] * len(names)
+            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    return run(text)
 
 
 def line_hash(line: Column) -> Column:
