@@ -37,22 +37,24 @@ def _mix(names: np.ndarray) -> np.ndarray:
 def _toss(names: np.ndarray) -> np.ndarray:
     """Labels from the lowest bit in which each name differs from its left neighbour.
 
-    Neighbours that differ keep different labels, and labels need about as many
-    bits as the names' bits can be counted with.
+    Neighbours that differ keep different labels.  Labels of 64-bit names are
+    below 128, and fit in a byte.
     """
-    differs = names ^ np.r_[~names[:1], names[:-1]]
-    lowest = differs & (~differs + _ONE)
-    return np.bitwise_count(lowest - _ONE).astype(np.uint64) * np.uint64(2) + ((names & lowest) != 0)
+    before = np.empty_like(names)
+    before[0], before[1:] = ~names[0], names[:-1]
+    differs = names ^ before
+    lowest = differs & (~differs + names.dtype.type(1))
+    return np.bitwise_count(lowest - names.dtype.type(1)) * np.uint8(2) + ((names & lowest) != 0)
 
 
 def parse(names: np.ndarray) -> np.ndarray:
     """Names of the phrases that a sequence of names falls into."""
     starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
-    lengths = np.diff(np.r_[starts, len(names)]).astype(np.uint64)
-    names = _mix(names[starts] + lengths * _ODD)  # a run of one name is one symbol
+    if len(starts) < len(names):  # a run of one name is one symbol
+        lengths = np.diff(np.r_[starts, len(names)]).astype(np.uint64)
+        names = np.where(lengths > _ONE, _mix(names[starts] + lengths * _ODD), names[starts])
     labels = _toss(_toss(_toss(names)))  # below 8
-    lower = labels[1:-1] < np.minimum(labels[:-2], labels[2:]) if len(labels) > 2 else np.empty(0, bool)
-    starts = np.r_[0, np.flatnonzero(lower) + 1]
+    starts = np.r_[0, np.flatnonzero(labels[1:-1] < np.minimum(labels[:-2], labels[2:])) + 1]
     place = np.arange(len(names)) - np.repeat(starts, np.diff(np.r_[starts, len(names)]))
     return _mix(np.add.reduceat(names * _POWERS[place], starts))
 
