@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import ngram_join, phrase_fingerprints, pieces, quality_rules, token_counts, toxicity
+from quire.llm import (
+    disclosure,
+    mixing,
+    ngram_join,
+    phrase_fingerprints,
+    pieces,
+    quality_rules,
+    token_counts,
+    toxicity,
+    word_languages,
+)
 
 
 def _documents(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -124,3 +134,47 @@ def fingerprints_under_edits(spark: SparkSession, lake_dir: str) -> DataFrame:
         phrase_fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         phrase_fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def document_languages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Predicted language of every document, learned outside the held-out quarter."""
+    docs = _documents(spark, lake_dir)
+    model = word_languages.fit(docs.where(~held_out(4, 2)))
+    found = docs.select("doc_id", word_languages.language("text", model).alias("found"))
+    return found.select(
+        "doc_id",
+        held_out(4, 2).alias("held_out"),
+        F.col("found.language").alias("lang_pred"),
+        F.col("found.score").alias("score"),
+    )
+
+
+def _places(spans: Column) -> Column:
+    """Spans written as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that disclose it."""
+    found = disclosure.personal_data(_documents(spark, lake_dir))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    ranks = {kind: n for n, kind in enumerate([*disclosure.KINDS, "term", "telling_term"])}
+    rank = F.create_map(*[F.lit(x) for pair in ranks.items() for x in pair])
+    ordered = F.array_sort(
+        F.transform(
+            F.concat("spans", "terms"),
+            lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")),
+        )
+    )
+    return found.select(
+        F.col("doc").alias("doc_id"),
+        *[count(kind) for kind in disclosure.KINDS],
+        _digest(_places(F.col("spans"))).alias("base_sha256"),
+        _places(ordered).alias("spans"),
+    )
+
+
+def source_mixture(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every pass of every document in a mixture that shows small sources up to four times as often."""
+    docs = _documents(spark, lake_dir).select("doc_id", "source", "text")
+    return mixing.mix(docs, max_repeats=4.0).select("doc_id", "source", "pass", "position")
