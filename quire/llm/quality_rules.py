@@ -6,8 +6,7 @@ line) is counted over all documents, lines above a limit are removed, and a
 document that loses most of its words with them is rejected.
 
 Copies of one document must not condemn it, so a line counts once for each
-family of copies: documents that agree in the smallest hash among their other
-lines.
+family of copies: documents that agree in the longest of their other lines.
 """
 
 from __future__ import annotations
@@ -92,15 +91,16 @@ def _lines(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> DataFr
     )
     found = docs.select(
         F.col(id_col).alias("doc"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), hashed.alias("lines")
-    ).select("*", F.slice(F.array_sort(F.array_distinct("lines.line")), 1, 2).alias("least"))
-    return found.select("doc", "host", "least", F.explode("lines").alias("own")).select(
+    ).select(
+        "*", F.slice(F.sort_array(F.transform("lines", lambda own: F.struct(own["words"], own["line"])), asc=False), 1, 2).alias("longest")
+    )
+    first, second = F.get("longest", F.lit(0))["line"], F.get("longest", F.lit(1))["line"]
+    return found.select("doc", "host", "longest", F.explode("lines").alias("own")).select(
         "doc",
         "host",
         "own.line",
         "own.words",
-        F.when(F.col("own.line") == F.get("least", F.lit(0)), F.get("least", F.lit(1)))
-        .otherwise(F.get("least", F.lit(0)))
-        .alias("family"),
+        F.when(F.col("own.line") == first, second).otherwise(first).alias("family"),
     )
 
 
