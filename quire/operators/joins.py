@@ -1,9 +1,8 @@
 """Joins of a large fact table to a dimension.
 
-A dimension is broadcast only after a bounded check has proven it small: the
-check reads at most ``max_rows + 1`` rows of it and adds up their bytes, so it
-costs little even when the dimension turns out to be large.  Beyond the bound
-the join is left to a shuffle join, where adaptive execution splits the
+A dimension is broadcast only after a check has proven it small.  It is
+written to the checkpoint folder first, so that the check and the join share
+the work of computing it.  Beyond the bound the join is left to a shuffle join, where adaptive execution splits the
 partitions of hot keys (one book can hold a large share of all reviews).
 """
 
@@ -45,12 +44,9 @@ def fits_broadcast(
 ) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Reads no more than ``max_rows + 1`` rows of the dimension.
+    Rows and bytes are added up in each task, so one row per task is shuffled.
     """
-    probe = dim.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(dim)).alias("bytes")
-    )
-    rows, size = probe.first()
+    rows, size = dim.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(dim)).alias("bytes")).first()
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
@@ -69,6 +65,7 @@ def join_dimension(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"join_dimension cannot broadcast the dimension for a {how} join")
+    dim = dim.checkpoint()
     if fits_broadcast(dim, max_rows, max_bytes):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)

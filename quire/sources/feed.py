@@ -77,16 +77,15 @@ QUARANTINE_COLUMNS = ("seq_no", "file_name", "line_no", "reason", "line")
 
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed line) and ``reason`` (NULL when accepted)."""
-    v = F.try_parse_json(F.col("line"))
-    parsed = feed.withColumn("_v", v)
+    # The variant reader stops after the first value.  Only a line that is one
+    # value and nothing else parses both as the one element of an array and as
+    # the value of a key.
+    listed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}")))
+    alone = listed.isNotNull() & keyed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    parsed = feed.withColumn("_v", F.when(alone, F.variant_get(listed, "$[0]", "variant")))
     pv = F.col("_v")
-    # A JSON object that ends the line: the variant reader stops after the
-    # first value, so trailing text is rejected here.
-    is_object = (
-        pv.isNotNull()
-        & F.schema_of_variant(pv).startswith("OBJECT")
-        & F.col("line").rlike(r"\}[ \t\r\n]*\z")
-    )
+    is_object = pv.isNotNull() & F.schema_of_variant(pv).startswith("OBJECT")
     checks = []
     for key in FEED_STRING_KEYS:
         t = F.schema_of_variant(F.variant_get(pv, f"$.{key}", "variant"))

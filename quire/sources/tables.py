@@ -4,7 +4,9 @@ Writes never overwrite a table in place.  The new version is written to a
 staging folder beside the target; only after that write succeeds is the
 current version renamed aside and the staging folder renamed into place.  A
 job that stops at any point therefore leaves either the old complete table or
-the new complete one.  The displaced version is kept beside the table as
+the new complete one: if it stops between the two renames, the next read, write
+or existence check finds both copies beside the empty place and finishes the
+swap.  The displaced version is kept beside the table as
 ``<table>.replaced-<run id>``: this library never deletes data it did not
 create in the same run, so retention of old versions is the operator's call.
 
@@ -31,6 +33,7 @@ class TableCheckError(RuntimeError):
 
 def read_table(spark: SparkSession, path: str, format: str = DEFAULT_FORMAT) -> DataFrame:
     """Scan a table directory, taking the schema from the files."""
+    finish_swap(spark, path)
     return spark.read.format(format).load(path)
 
 
@@ -56,11 +59,17 @@ def _hadoop(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _hadoop(spark, path)
     return bool(fs.exists(hpath))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table or file is there, after finishing a stopped swap."""
+    finish_swap(spark, path)
+    return _exists(spark, path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file rather than a folder."""
     fs, hpath, _ = _hadoop(spark, path)
@@ -138,11 +147,11 @@ def write_table(
         + [f for f in df.schema.fields if f.name in partition_by]
     )
     try:
-        out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        if partition_by:
-            # Group rows by partition value so each writes few files; adaptive
-            # execution splits a partition value that holds too many rows.
-            out = out.hint("rebalance", *partition_by)
+        # Group rows by partition value so each writes few files; adaptive
+        # execution splits a partition value that holds too many rows.  Rows are
+        # counted behind that shuffle, where a rerun of lost tasks counts none twice.
+        out = df.hint("rebalance", *partition_by) if partition_by else df
+        out = out.observe(seen, F.count(F.lit(1)).alias("rows"))
         writer = out.write.format(format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -161,9 +170,85 @@ def write_table(
 
 
 def _swap_in(spark: SparkSession, staging: str, path: str, run: str) -> None:
-    if path_exists(spark, path):
-        _rename(spark, path, f"{path.rstrip('/')}.replaced-{run}")
-    _rename(spark, staging, path)
+    finish_swap(spark, path)
+    old = f"{path.rstrip('/')}.replaced-{run}"
+    moved = _exists(spark, path)
+    if moved:
+        _rename(spark, path, old)
+    try:
+        _rename(spark, staging, path)
+    except BaseException:
+        if moved and not _exists(spark, path):
+            _rename(spark, old, path)
+        raise
+
+
+def _names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a path pattern."""
+    fs, hpath, _ = _hadoop(spark, pattern)
+    return sorted(status.getPath().getName() for status in fs.globStatus(hpath) or [])
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a swap that stopped half way.
+
+    A table is moved aside only after its successor was verified.  So when
+    ``<table>.replaced-<run>`` and ``<table>.staging-<run>`` stand side by side,
+    the staged data is complete: it takes the table's place if that is empty,
+    and otherwise replaces the partitions it holds (see `replace_partitions`).
+    """
+    table = path.rstrip("/")
+    for old in _names(spark, f"{table}.replaced-*"):
+        run = old.rpartition(".replaced-")[2]
+        staging = f"{table}.staging-{run}"
+        if not _exists(spark, staging):
+            continue
+        if _exists(spark, table):
+            _move_partitions(spark, table, run)
+        else:
+            _rename(spark, staging, table)
+
+
+def _move_partitions(spark: SparkSession, path: str, run: str) -> None:
+    staging, old = f"{path.rstrip('/')}.staging-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    aside = _names(spark, f"{old}/*=*")
+    for part in _names(spark, f"{staging}/*=*"):
+        if part not in aside and _exists(spark, f"{path}/{part}"):
+            _rename(spark, f"{path}/{part}", f"{old}/{part}")
+        _rename(spark, f"{staging}/{part}", f"{path}/{part}")
+    _delete_own(spark, staging)
+    spark.catalog.refreshByPath(path)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list[int]) -> DataFrame:
+    """Replace whole partitions of a partitioned Parquet table.
+
+    ``df`` holds all rows that the partitions ``column`` = ``values`` shall
+    have; those it has no rows for end up empty, and others stay untouched.
+    The new partitions are staged, checked and then moved in one by one.  A stop
+    on the way is made good by the next read or write of the table.
+    """
+    spark = df.sparkSession
+    finish_swap(spark, path)
+    run = uuid.uuid4().hex[:12]
+    staging = f"{path.rstrip('/')}.staging-{run}"
+    seen = Observation(f"partitions_{run}")
+    try:
+        counted = df.hint("rebalance", column).observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.write.partitionBy(column).parquet(staging)
+        found = spark.read.schema(df.schema).parquet(staging).count()
+        if found != int(seen.get["rows"]):
+            raise TableCheckError(f"{staging}: {found} rows read back, {seen.get['rows']} written")
+        for value in values:
+            fs, part, _ = _hadoop(spark, f"{staging}/{column}={value}")
+            fs.mkdirs(part)
+    except BaseException:
+        _delete_own(spark, staging)
+        raise
+    fs, old, _ = _hadoop(spark, f"{path.rstrip('/')}.replaced-{run}")
+    fs.mkdirs(old)  # from here on the staged partitions count
+    _move_partitions(spark, path, run)
+    return read_table(spark, path)
 
 
 def rewrite_table(

@@ -13,6 +13,7 @@ import pytest
 
 from quire.plans import feed
 from quire.plans.reference_sql import reference_sql
+from quire.sources.feed import classify_lines
 
 from .conftest import duck_views
 from .feed_model import classify, review_time, utc
@@ -199,3 +200,15 @@ def test_version_history_merges_new_feed_versions(spark, data_root, folder, scra
     assert merged == rebuilt
     again = Counter(tuple(r) for r in merge_version_history(spark, path, clean, incoming).collect())
     assert again == rebuilt
+
+
+def test_a_line_is_exactly_one_object(spark):
+    good = ['{"review_id":"r"}', ' {"review_id":"r"} ', '{"review_id":"r","rating":4}\t', "{}"]
+    bad = [
+        '{"review_id":"r1"}{"review_id":"r2"}', '{"review_id":"r"} {"review_id":"s"}', '{"review_id":"r"} junk }', '{"a":1}}',
+        '{"a":1},{"b":2}', '{"a":1},"b":2', '{"a":1}],[{"b":2}', '{"a":1},null', '[{"a":1}]', "null", '"x"', "", " ", "{",
+    ]
+    lines = spark.createDataFrame([(line,) for line in good + bad], "line string")
+    reasons = {row["line"]: row["reason"] for row in classify_lines(lines).select("line", "reason").collect()}
+    assert [line for line in good if reasons[line]] == []
+    assert [line for line in bad if reasons[line] != "not_object"] == []

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quire.sources import tables
 from quire.sources.tables import publish_table, read_table, rewrite_table, write_table
 
 
@@ -76,3 +77,66 @@ def test_verify_table_rejects_wrong_schema_or_rows(spark, scratch_dir):
         verify_table(spark, path, written.schema, 4)
     with pytest.raises(TableCheckError):
         verify_table(spark, path, spark.range(1).withColumn("x", F.lit(1)).schema, 3)
+
+
+@pytest.mark.parametrize("job", ["write", "rewrite"])
+def test_stop_between_the_renames_is_made_good(spark, scratch_dir, monkeypatch, job):
+    path = os.path.join(scratch_dir, "t")
+    write_table(spark.range(4), path)
+    rename = tables._rename
+
+    def stopped(session, src, dst):
+        if ".staging-" in src:
+            raise KeyboardInterrupt("stopped between the renames")
+        rename(session, src, dst)
+
+    # The process ends there: neither the swap nor its undoing goes on.
+    monkeypatch.setattr(tables, "_rename", stopped)
+    monkeypatch.setattr(tables, "_exists", lambda session, p: True if p == path else os.path.exists(p))
+    with pytest.raises(KeyboardInterrupt):
+        if job == "write":
+            write_table(spark.range(9), path)
+        else:
+            rewrite_table(spark, path, lambda df: df.union(spark.range(5)))
+    monkeypatch.undo()
+    assert not os.path.exists(path)
+    assert tables.path_exists(spark, path)
+    assert read_table(spark, path).count() == 9
+
+
+def test_failed_second_rename_puts_the_old_table_back(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "t")
+    write_table(spark.range(4), path)
+    rename = tables._rename
+
+    def failing(session, src, dst):
+        if ".staging-" in src:
+            raise OSError("no rename")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(tables, "_rename", failing)
+    with pytest.raises(OSError):
+        write_table(spark.range(9), path)
+    assert os.path.isdir(path) and spark.read.parquet(path).count() == 4
+
+
+def test_replaced_partitions_may_empty_and_survive_a_stop(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "t")
+    rows = spark.range(12).withColumn("part", (F.col("id") % 4).cast("int"))
+    write_table(rows, path, partition_by=("part",))
+    rename, moves = tables._rename, []
+
+    def stopped(session, src, dst):
+        if len(moves) == 3:
+            raise KeyboardInterrupt("stopped after the third rename")
+        moves.append(src)
+        rename(session, src, dst)
+
+    monkeypatch.setattr(tables, "_rename", stopped)
+    new = spark.createDataFrame([(100, 1), (101, 3)], "id long, part int")
+    with pytest.raises(KeyboardInterrupt):
+        tables.replace_partitions(new, path, "part", [1, 2, 3])
+    monkeypatch.undo()
+    found = {(row["id"], row["part"]) for row in read_table(spark, path).collect()}
+    assert found == {(0, 0), (4, 0), (8, 0), (100, 1), (101, 3)}
+    assert [name for name in os.listdir(scratch_dir) if ".staging-" in name] == []
