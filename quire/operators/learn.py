@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,29 +22,31 @@ def is_held_out(review_id: str = "review_id"):
     return F.col(review_id).rlike("[01]$")
 
 
-def rating_pipeline(min_doc_freq: int = 3, vocab_size: int = 1 << 18) -> Pipeline:
+def rating_pipeline(slots: int = 1 << 14, smoothing: float = 0.3) -> Pipeline:
     """Text to star rating: word presence, multinomial naive Bayes.
 
     Words are runs of letters, digits and apostrophes, lower-cased.  Each
     review contributes each word once (binary presence), which keeps long
-    reviews from dominating; words in fewer than ``min_doc_freq`` training
-    reviews are ignored.  The vocabulary is capped at ``vocab_size`` terms,
-    the only part of the model held on the driver.  The label is rating - 1.
+    reviews from dominating.  Words are hashed into ``slots``, so none is left
+    out and no vocabulary is gathered; some words share a slot.  Both defaults
+    come from cross-validation on training reviews.  The label is rating - 1.
     """
     words = RegexTokenizer(
         inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True
     )
-    presence = CountVectorizer(
-        inputCol="_words", outputCol="features", minDF=min_doc_freq, vocabSize=vocab_size, binary=True
-    )
-    nb = NaiveBayes(featuresCol="features", labelCol="_label", modelType="multinomial", smoothing=1.0)
+    presence = HashingTF(inputCol="_words", outputCol="features", numFeatures=slots, binary=True)
+    nb = NaiveBayes(featuresCol="features", labelCol="_label", modelType="multinomial", smoothing=smoothing)
     return Pipeline(stages=[words, presence, nb])
 
 
 def train_rating_model(train: DataFrame) -> PipelineModel:
-    """Fit the rating pipeline on rows with ``review_text`` and ``rating``."""
+    """Fit the rating pipeline on rows with ``review_text`` and ``rating``.
+
+    The training rows are written once, since fitting reads them several times.
+    """
     labelled = train.where(F.col("rating").isNotNull() & F.col("review_text").isNotNull())
-    return rating_pipeline().fit(labelled.withColumn("_label", (F.col("rating") - 1).cast("double")))
+    label = (F.col("rating") - 1).cast("double").alias("_label")
+    return rating_pipeline().fit(labelled.select("review_text", label).checkpoint())
 
 
 def predict_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:
