@@ -59,25 +59,23 @@ def word_count_stats(features: DataFrame) -> DataFrame:
 def with_aggregates(curated: DataFrame, features: DataFrame) -> DataFrame:
     """Curated rows with per-book, per-author and overall word statistics.
 
-    The grain of ``curated`` is kept.  The overall statistics are one row of
-    four numbers, fetched once and attached as literals instead of joining a
-    one-row table to every row.
+    The grain of ``curated`` is kept.  The overall statistics are exactly one
+    row of four numbers, so they are broadcast, within the same plan.
     """
     books = book_review_counts(curated)
     authors = author_avg_rating(curated).select(
         "author_id", F.col("avg_rating").alias("author_avg_rating")
     )
-    overall = word_count_stats(features).first()
-    out = curated.join(books, "book_id", "left").join(authors, "author_id", "left")
+    overall = word_count_stats(features).select(
+        "min_words", "max_words", F.col("avg_words").cast("double").alias("avg_words"), "total_words"
+    )
+    out = curated.join(books, "book_id", "left").join(authors, "author_id", "left").crossJoin(F.broadcast(overall))
     return out.select(
         *curated.columns,
         "avg_rating_per_book",
         "review_count_per_book",
         "author_avg_rating",
-        F.lit(overall["min_words"]).cast("int").alias("min_words"),
-        F.lit(overall["max_words"]).cast("int").alias("max_words"),
-        F.lit(overall["avg_words"]).cast("double").alias("avg_words"),
-        F.lit(overall["total_words"]).cast("long").alias("total_words"),
+        *overall.columns,
     )
 
 
@@ -393,8 +391,11 @@ def approx_length_quantiles(features: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def approx_distinct_reviewers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per book: HyperLogLog estimate of the distinct reviewers."""
-    return clean.groupBy("book_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("reviewers")
-    )
+def approx_distinct_reviewers(clean: DataFrame, lg_slots: int = 14) -> DataFrame:
+    """Per book: HyperLogLog estimate of the distinct reviewers.
+
+    The sketch starts as a short list and grows with the book's reviewers, to
+    ``2 ** lg_slots`` slots, so the many small books take little memory.
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_slots)
+    return clean.groupBy("book_id").agg(F.hll_sketch_estimate(sketch).alias("reviewers"))

@@ -148,9 +148,13 @@ def dedupe_books(books: DataFrame) -> DataFrame:
 
 
 def duplicate_texts(clean: DataFrame) -> DataFrame:
-    """Review texts held by two or more review_ids, with distinct users and books."""
-    return (
-        clean.groupBy("review_text")
+    """Review texts held by two or more review_ids, with distinct users and books.
+
+    Counting goes by a hash of the text; only repeated texts are fetched.
+    """
+    hashed = clean.withColumn("_text", F.sha2("review_text", 256))
+    repeated = (
+        hashed.groupBy("_text")
         .agg(
             F.countDistinct("review_id").alias("reviews"),
             F.countDistinct("user_id").alias("users"),
@@ -158,6 +162,10 @@ def duplicate_texts(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("reviews") >= 2)
     )
+    texts = hashed.join(repeated.select("_text"), "_text", "left_semi").groupBy("_text").agg(
+        F.first("review_text").alias("review_text")
+    )
+    return texts.join(repeated, "_text").select("review_text", "reviews", "users", "books")
 
 
 def author_name_mismatches(books: DataFrame, authors: DataFrame) -> DataFrame:

@@ -14,16 +14,11 @@ resumes exactly where the last committed batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from quire.functions import date_start_instant, parse_review_time, utc_date
 from quire.operators.bridge import author_bridge
@@ -125,7 +120,7 @@ def _stream_dirs(spark: SparkSession, lake_dir: str) -> dict[str, str]:
         "quarantine": f"{root}/silver/review_feed_quarantine",
         "checkpoints": f"{root}/checkpoints",
         "enriched": f"{root}/gold/enriched_reviews",
-        "book_stats": f"{root}/gold/book_stats_deltas",
+        "book_stats": f"{root}/gold/book_stats_versions",
         "window_counts": f"{root}/gold/window_counts",
         "snapshot": f"{root}/silver/reviews_clean_snapshot",
     }
@@ -164,78 +159,59 @@ def enrich(rows: DataFrame, books: DataFrame, authors: DataFrame) -> DataFrame:
 def start_enrich(
     spark: SparkSession,
     silver_dir: str,
-    books: DataFrame,
-    authors: DataFrame,
+    read_catalog: Callable[[], tuple[DataFrame, DataFrame]],
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
 ):
-    """Start the enrichment query from the Silver stream table."""
-    enriched = enrich(silver_rows_stream(spark, silver_dir), books, authors)
+    """Start the enrichment query from the Silver stream table.
+
+    ``read_catalog`` gives the books and authors; it is called for every
+    batch, so a catalog that was replaced meanwhile takes effect at once.
+    """
+    write = _write_batch_partition(out_dir)
+
+    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
+        write(enrich(batch, *read_catalog()), batch_id)
+
     writer = (
-        enriched.writeStream.format("parquet")
+        silver_rows_stream(spark, silver_dir)
+        .writeStream.foreachBatch(enrich_batch)
         .option("checkpointLocation", f"{checkpoint_dir}/enrich")
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out_dir)
+    return writer.start()
 
 
 def stream_enrich_feed_reviews(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Ingest, then enrich the arriving reviews with books and authors."""
     d = _stream_dirs(spark, lake_dir)
     stream_ingest_review_feed(spark, lake_dir)
-    books = read_source(spark, lake_dir, "books")
-    authors = read_source(spark, lake_dir, "authors")
-    _await([start_enrich(spark, d["silver"], books, authors, d["enriched"], d["checkpoints"])])
+
+    def read_catalog() -> tuple[DataFrame, DataFrame]:
+        return read_source(spark, lake_dir, "books"), read_source(spark, lake_dir, "authors")
+
+    _await([start_enrich(spark, d["silver"], read_catalog, d["enriched"], d["checkpoints"])])
     return spark.read.parquet(d["enriched"]).select("seq_no", *CURATED_COLUMNS)
 
 
 # Per-book statistics kept current as versions arrive.
 
-_DELTA_SCHEMA = StructType(
-    [
-        StructField("book_id", StringType()),
-        StructField("d_reviews", LongType()),
-        StructField("d_rating_sum", LongType()),
-    ]
-)
-
 
-def book_stat_deltas(snapshot: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """Stream of per-book count and rating-sum changes.
+def current_versions(snapshot: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Stream of each review's current book and rating, whenever a version arrives.
 
     ``snapshot`` (clean reviews, as a stream) supplies each review's first
     version; ``feed_lines`` supplies incoming versions, the latest winning.
     The state per review is its current version only.
     """
-    snap = snapshot.select(
-        "review_id",
-        "book_id",
-        "rating",
-        F.lit(0).alias("version_src"),
-        F.lit(None).cast("long").alias("version_ts"),
-        F.lit(None).cast("long").alias("seq_no"),
-    )
+    none = F.lit(None).cast("long")
+    snap = snapshot.select("review_id", "book_id", "rating", F.struct(F.lit(0), none, none).alias("version"))
     inc = incoming_versions(accepted_rows(classify_lines(feed_lines))).select(
-        "review_id",
-        "book_id",
-        "rating",
-        F.lit(1).alias("version_src"),
-        F.unix_micros("_vts").alias("version_ts"),
-        "seq_no",
-    )
-    return (
-        snap.unionByName(inc)
-        .groupBy("review_id")
-        .applyInPandasWithState(
-            state_functions.apply_versions,
-            outputStructType=_DELTA_SCHEMA,
-            stateStructType="book_id string, rating int, src int, vts long, seq long",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        "review_id", "book_id", "rating", F.struct(F.lit(1), F.unix_micros("_vts"), "seq_no").alias("version")
     )
+    latest = F.max_by(F.struct("book_id", "rating"), "version").alias("latest")
+    return snap.union(inc).groupBy("review_id").agg(latest).select("review_id", "latest.*")
 
 
 def _write_batch_partition(out_dir: str):
@@ -260,11 +236,11 @@ def start_book_stats(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the per-book statistics query; deltas go to batch partitions."""
+    """Start the per-book statistics query; changed reviews go to batch partitions."""
     snapshot = spark.readStream.schema(read_table(spark, snapshot_dir).schema).parquet(snapshot_dir)
-    deltas = book_stat_deltas(snapshot, feed_stream(spark, feed_path, max_files_per_trigger))
+    versions = current_versions(snapshot, feed_stream(spark, feed_path, max_files_per_trigger))
     writer = (
-        deltas.writeStream.foreachBatch(_write_batch_partition(out_dir))
+        versions.writeStream.foreachBatch(_write_batch_partition(out_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/book_stats")
         .outputMode("update")
     )
@@ -272,16 +248,11 @@ def start_book_stats(
     return writer.start()
 
 
-def book_stats_from_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-book average rating and review count from the deltas."""
-    deltas = spark.read.parquet(out_dir)
-    totals = deltas.groupBy("book_id").agg(
-        F.sum("d_reviews").alias("num_reviews"), F.sum("d_rating_sum").alias("_sum")
-    )
-    return totals.where(F.col("num_reviews") > 0).select(
-        "book_id",
-        (F.col("_sum") / F.col("num_reviews")).cast(DoubleType()).alias("avg_rating"),
-        F.col("num_reviews").cast("long").alias("num_reviews"),
+def book_stats_from_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-book average rating and review count, from each review's last batch."""
+    latest = keep_first(spark.read.parquet(out_dir), ["review_id"], [F.col("batch_id").desc()])
+    return latest.groupBy("book_id").agg(
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("num_reviews")
     )
 
 
@@ -297,7 +268,7 @@ def streaming_book_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
             )
         ]
     )
-    return book_stats_from_deltas(spark, d["book_stats"])
+    return book_stats_from_versions(spark, d["book_stats"])
 
 
 # Daily event-time windows with a lateness limit on arrival.

@@ -45,42 +45,4 @@ def first_delivery(
     yield best[list(FEED_ROW_COLUMNS)]
 
 
-
-def _version_rank(src: int, vts: int | None, seq: int | None) -> tuple:
-    """Order of versions: the snapshot first, then feed versions by version
-    instant (unparsable first) and seq_no."""
-    return (src, vts is not None, vts or 0, -1 if seq is None else seq)
-
-
-def apply_versions(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Track a review's current version; emit count and rating-sum deltas."""
-    current = state.get if state.exists else None
-    best = None
-    if current is not None:
-        book, rating, src, vts, seq = current
-        best = (_version_rank(src, vts, seq), book, rating, src, vts, seq)
-    for pdf in batches:
-        cols = zip(pdf["book_id"], pdf["rating"], pdf["version_src"], pdf["version_ts"], pdf["seq_no"])
-        for book_id, rating, src, ts, seq_no in cols:
-            vts = None if pd.isna(ts) else int(ts)
-            seq = None if pd.isna(seq_no) else int(seq_no)
-            rank = _version_rank(int(src), vts, seq)
-            if best is None or rank > best[0]:
-                best = (rank, book_id, int(rating), int(src), vts, seq)
-    if best is None:
-        return
-    _, book, rating, src, vts, seq = best
-    if current is not None and (current[0], current[1]) == (book, rating):
-        state.update((book, rating, src, vts, seq))
-        return
-    out = []
-    if current is not None:
-        out.append((current[0], -1, -int(current[1])))
-    out.append((book, 1, rating))
-    state.update((book, rating, src, vts, seq))
-    yield pd.DataFrame(out, columns=["book_id", "d_reviews", "d_rating_sum"])
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

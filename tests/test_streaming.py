@@ -157,7 +157,7 @@ def test_book_stats_and_window_counts_resume_across_restarts(spark, data_root, f
         for q in queries:
             q.awaitTermination()
         fs.start_window_counts(spark, out["silver"], out["counts"], out["ck"]).awaitTermination()
-    got = {r[0]: (r[0], round(r[1], 9), r[2]) for r in fs.book_stats_from_deltas(spark, out["stats"]).collect()}
+    got = {r[0]: (r[0], round(r[1], 9), r[2]) for r in fs.book_stats_from_versions(spark, out["stats"]).collect()}
     assert got == _merged_stats(d)
     want = defaultdict(lambda: [0, 0])
     for s, t, *rest in _first_rows(d).values():
