@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quire.plans import analytics, batch, feed, refresh, reports, silver
+from quire.plans import analytics, batch, feed, insights, refresh, reports, silver
 from quire.plans.lake import layout_for
 from quire.session import apply_recommended
 from quire.sources.tables import write_table
@@ -76,6 +76,10 @@ JOBS = {
     "stream_enrich_feed_reviews": feed_stream.stream_enrich_feed_reviews,
     "streaming_book_stats": feed_stream.streaming_book_stats,
     "windowed_feed_counts": feed_stream.windowed_feed_counts,
+    "review_fates": insights.review_fates,
+    "point_in_time_features": insights.point_in_time_features,
+    "feature_table_changes": insights.feature_table_changes,
+    "book_keywords": insights.book_keywords,
     "review_text_near_duplicates": analytics.review_text_near_duplicates,
     "coauthor_components": analytics.coauthor_components,
     "rating_from_text_model": analytics.rating_from_text_model,

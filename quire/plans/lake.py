@@ -45,7 +45,6 @@ class LakeLayout:
     review_feed: str
     feed_rows: str
     feed_quarantine: str
-    silver_reviews: str
     reviews_clean: str
     book_authors: str
     curated_reviews: str
@@ -69,7 +68,6 @@ def layout_for(lake_dir: str, out: str, gold_format: str = "parquet") -> LakeLay
         review_feed=table_path(lake_dir, "review_feed"),
         feed_rows=f"{out}/silver/review_feed_rows",
         feed_quarantine=f"{out}/silver/review_feed_quarantine",
-        silver_reviews=f"{out}/silver/reviews",
         reviews_clean=f"{out}/silver/reviews_clean",
         book_authors=f"{out}/silver/book_authors",
         curated_reviews=f"{out}/gold/curated_reviews",

@@ -61,7 +61,6 @@ DEPENDS = {
     "upsert_review_feed": ("reviews_clean", "incoming_versions"),
     "review_version_history": ("reviews_clean", "incoming_versions"),
     "streaming_book_stats": ("upsert_review_feed",),
-    "silver_reviews": ("ingest_review_feed",),
     "spoiler_reviews_per_book": ("reviews_clean",),
     "feed_file_health": ("feed_classified",),
     "coauthor_components": ("book_authors",),
@@ -113,16 +112,6 @@ def refreshed_features_sql() -> str:
     return _compose(ctes, _text("features_v1"))
 
 
-def full_run_features_sql() -> str:
-    """features_v1 of the whole run: raw reviews plus the feed's accepted rows."""
-    feed_deps: list[str] = []
-    _order("silver_reviews", feed_deps)
-    ctes = [(d, _text(d)) for d in feed_deps]
-    ctes.append(("reviews_clean", _renamed(_text("reviews_clean"), "reviews", "silver_reviews")))
-    ctes += [(d, _text(d)) for d in _GOLD_CHAIN]
-    return _compose(ctes, _text("features_v1"))
-
-
 def available() -> list[str]:
     """Names that have reference SQL."""
     root = resources.files("quire.plans").joinpath("sql")

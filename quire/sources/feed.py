@@ -25,6 +25,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from quire.sources.tables import path_exists, write_table
+
 # Declared keys of a feed record and their JSON types.
 FEED_STRING_KEYS = ("user_id", "book_id", "review_id", "review_text", "date_added", "date_updated")
 FEED_INT_KEYS = ("rating", "n_votes")
@@ -147,29 +149,41 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw Bronze JSON files as feed lines.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Feed lines of text rows read with their file's metadata.
 
-    ``file_name`` is the file's path, ``line_no`` the 0-based line within it
-    and ``seq_no`` a sequence over files and lines; ``received_at`` is the
-    file's modification time.  Lines stay raw text for `classify_lines`.
+    ``file_name`` is without folders, ``line_no`` the 0-based line within the
+    file, and ``seq_no`` the pair of both: it orders lines by arrival, and later
+    files never change it.  ``received_at`` is the file's modification time.
     """
-    raw = spark.read.format("text").load(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
     numbered = raw.withColumn("_id", F.monotonically_increasing_id())
-    # A Bronze file is one hour of arrivals, so numbering lines per file
+    # A Bronze file is one hour or day of arrivals, so numbering lines per file
     # keeps every window partition bounded.
-    w = Window.partitionBy("file_name").orderBy("_id")
-    return numbered.select(
-        F.col("_id").alias("seq_no"),
-        "file_name",
-        (F.row_number().over(w) - 1).cast("int").alias("line_no"),
-        "received_at",
-        "line",
+    w = Window.partitionBy("_path").orderBy("_start", "_id")
+    named = numbered.withColumns(
+        {"file_name": F.element_at(F.split("_path", "/"), -1), "line_no": (F.row_number().over(w) - 1).cast("int")}
     )
+    return named.select(F.struct("file_name", "line_no").alias("seq_no"), "file_name", "line_no", "received_at", "line")
+
+
+LINE_COLUMNS = (
+    "value AS line",
+    "_metadata.file_path AS _path",
+    "_metadata.file_block_start AS _start",
+    "_metadata.file_modification_time AS received_at",
+)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw Bronze JSON files as feed lines; only a line feed ends a line."""
+    return number_lines(spark.read.option("lineSep", "\n").text(path).selectExpr(*LINE_COLUMNS))
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Feed lines from a table of lines or from a folder of raw ``.json`` files."""
+    if path_exists(spark, f"{path.rstrip('/')}/*.json"):
+        return read_json_lines(spark, path)
+    return read_feed_table(spark, path)
 
 
 def ingest_json(
@@ -185,8 +199,6 @@ def ingest_json(
     that do not parse are kept in ``_corrupt_record`` rather than dropped.
     Returns the written table read back.
     """
-    from quire.sources.tables import write_table
-
     full = StructType(schema.fields + [StructField("_corrupt_record", StringType())])
     df = (
         spark.read.schema(full)

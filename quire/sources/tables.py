@@ -65,9 +65,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table or file is there, after finishing a stopped swap."""
+    """True when a table or file is there, after finishing a stopped swap.
+
+    With wildcards, true when anything matches.
+    """
     finish_swap(spark, path)
-    return _exists(spark, path)
+    return bool(_names(spark, path)) if "*" in path else _exists(spark, path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
