@@ -77,15 +77,17 @@ def _pack(grams: np.ndarray, sets: np.ndarray, parts: int) -> pa.RecordBatch:
     Ranges ``0..parts-1`` hold n-grams, ``parts..2*parts-1`` hold occurrences
     that return to their sets.  A set of 0 says that the n-gram is common.
     """
-    order = np.argsort(grams, kind="stable")
-    grams, sets = grams[order], sets[order]
-    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    order = np.argsort(grams)
+    ordered = grams[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     sizes = np.diff(np.r_[starts, len(grams)])
-    common = np.repeat(sizes >= COMMON, sizes)
-    marks = grams[starts[sizes >= COMMON]]
+    common = np.empty(len(grams), bool)
+    common[order] = np.repeat(sizes >= COMMON, sizes)
+    marks = ordered[starts[sizes >= COMMON]]
     part = np.r_[grams[~common] % parts, marks % parts, parts + sets[common].view(np.uint64) % parts].astype(np.int64)
     all_grams = np.r_[grams[~common], marks, grams[common]]
     all_sets = np.r_[sets[~common], np.zeros(len(marks), np.int64), sets[common]]
+    # The n-grams of a set stay together in each range, so that its key compresses away.
     order = np.argsort(part, kind="stable")
     part, all_grams, all_sets = part[order], all_grams[order], all_sets[order]
     starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
@@ -148,6 +150,20 @@ def shared_grams(docs: DataFrame, text_col: str, width: int, parts: int) -> Data
     return docs.select(text_col).mapInArrow(pack, _PACKED).groupBy("part").applyInArrow(count, _SHARED)
 
 
+def _slot_counts(grams: Column | str) -> Column:
+    """How many of the n-grams of each set fall into each of `SLOTS` slots."""
+
+    @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            places = owners * SLOTS + lists.flatten().to_numpy(zero_copy_only=False) % SLOTS
+            counts = np.bincount(places, minlength=len(lists) * SLOTS).astype(np.int32)
+            yield pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * SLOTS, counts)
+
+    return run(grams)
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the threshold, each compared once."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("grams").alias(f"grams_{name}"))
@@ -200,15 +216,14 @@ def similar_components(
         gathered.join(sets, "set_key")
         .where(100 * F.size("shared") >= percent * F.col("n"))
         .select("node", "n", F.col("shared.gram").alias("grams"))
+        .withColumn("slots", _slot_counts("grams"))
         .checkpoint()
     )
     needed = F.ceil(F.col("n") * percent / 100)
-    slot = F.transform("grams", lambda gram: F.pmod(gram, F.lit(SLOTS)))
-    slots = F.array(*[F.size(slot) - F.size(F.array_remove(slot, n)) for n in range(SLOTS)])
     alone = F.col("n") - F.size("grams")  # n-grams that no other set has come first in the order
     prefix = (
         nodes.select(
-            "node", "n", slots.alias("slots"), alone.alias("alone"),
+            "node", "n", "slots", alone.alias("alone"),
             F.posexplode(F.slice("grams", F.lit(1), F.greatest(F.col("n") - needed + 1 - alone, F.lit(0)).cast("int"))),
         )
         .select("node", "n", "slots", (F.col("alone") + F.col("pos")).alias("position"), F.col("col").alias("gram"))
