@@ -81,6 +81,7 @@ JOBS = {
     "feature_table_changes": insights.feature_table_changes,
     "book_keywords": insights.book_keywords,
     "review_text_near_duplicates": analytics.review_text_near_duplicates,
+    "review_text_copies": analytics.review_text_copies,
     "coauthor_components": analytics.coauthor_components,
     "rating_from_text_model": analytics.rating_from_text_model,
     "book_recommendations": analytics.book_recommendations,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Largest dimension broadcast to every task: rows and raw bytes (its hashed
 # copy takes more memory, so the bound matches the adaptive threshold).
 MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _FIXED_WIDTH = 8
 

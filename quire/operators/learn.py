@@ -7,9 +7,11 @@ partitioned data; nothing but model coefficients reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,31 +24,36 @@ def is_held_out(review_id: str = "review_id"):
     return F.col(review_id).rlike("[01]$")
 
 
-def rating_pipeline(slots: int = 1 << 14, smoothing: float = 0.3) -> Pipeline:
-    """Text to star rating: word presence, multinomial naive Bayes.
-
-    Words are runs of letters, digits and apostrophes, lower-cased.  Each
-    review contributes each word once (binary presence), which keeps long
-    reviews from dominating.  Words are hashed into ``slots``, so none is left
-    out and no vocabulary is gathered; some words share a slot.  Both defaults
-    come from cross-validation on training reviews.  The label is rating - 1.
-    """
-    words = RegexTokenizer(
-        inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True
-    )
-    presence = HashingTF(inputCol="_words", outputCol="features", numFeatures=slots, binary=True)
-    nb = NaiveBayes(featuresCol="features", labelCol="_label", modelType="multinomial", smoothing=smoothing)
-    return Pipeline(stages=[words, presence, nb])
+WORD_SLOTS = 1 << 16
+FALSE_DISCOVERIES = 0.3  # share of the kept slots that may go with no rating; from cross-validation
 
 
 def train_rating_model(train: DataFrame) -> PipelineModel:
-    """Fit the rating pipeline on rows with ``review_text`` and ``rating``.
+    """Fit star rating on text, from rows with ``review_text`` and ``rating``.
 
+    Words are runs of letters, digits and apostrophes, lower-cased.  Each
+    review contributes each word once, which keeps long reviews from
+    dominating.  Words are hashed, so none is left out for being rare and no
+    vocabulary is gathered.  A chi-square test over all training reviews finds
+    the slots that go with the rating; multinomial naive Bayes weighs them.
     The training rows are written once, since fitting reads them several times.
     """
     labelled = train.where(F.col("rating").isNotNull() & F.col("review_text").isNotNull())
+    words = RegexTokenizer(
+        inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True
+    )
+    presence = HashingTF(inputCol="_words", outputCol="_presence", numFeatures=WORD_SLOTS, binary=True)
     label = (F.col("rating") - 1).cast("double").alias("_label")
-    return rating_pipeline().fit(labelled.select("review_text", label).checkpoint())
+    rows = presence.transform(words.transform(labelled.select("review_text", label))).select("_presence", "_label").checkpoint()
+    test = UnivariateFeatureSelector(
+        featuresCol="_presence", labelCol="_label", outputCol="features", selectionMode="fdr"
+    )
+    test = test.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_DISCOVERIES)
+    telling = test.fit(rows)
+    if telling.selectedFeatures:
+        model = NaiveBayes(featuresCol="features", labelCol="_label").fit(telling.transform(rows))
+        return PipelineModel([words, presence, telling, model])
+    return PipelineModel([words, presence, NaiveBayes(featuresCol="_presence", labelCol="_label").fit(rows)])
 
 
 def predict_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -83,26 +90,27 @@ def dense_ids(values: DataFrame, col: str, partitions: int | None = None) -> Dat
 def recommend_books(
     ratings: DataFrame,
     k: int = 10,
+    tastes: int = 64,
     rank: int = 16,
     max_iter: int = 10,
     reg: float = 0.1,
     seed: int = 7,
-    light_reads: int = 100,
 ) -> DataFrame:
-    """Top ``k`` unread books per reviewer by alternating least squares.
-
-    Readers with similar ratings get similar factors, so a book scores high
-    for a user when similar readers rated it well.  Books the user already
-    reviewed are excluded exactly: a user who read n books gets their list
-    from their top k + n scores.  Users are served in two tiers, those who
-    read at most ``light_reads`` books and the few heavier readers, so most
-    users are scored against k + light_reads candidates only.
-    Returns ``user_id, rank_no, book_id, score``.
+    """Top ``k`` unread books per reviewer, from readers of similar taste.
+
+    Alternating least squares gives each reader and book a vector; readers with
+    similar ratings lie close together.  They are grouped into ``tastes`` by
+    k-means, and books are ranked once for each group.  A reader who read n
+    books needs no more than the first n + k ranks of the group, so the work
+    grows with the number of ratings and not with readers times books.
+    Returns ``user_id, rank_no, book_id, score``; the score is the rating that
+    the group's average reader would give.
     """
-    rated = ratings.select("user_id", "book_id", F.col("rating").cast("float").alias("rating"))
-    users = dense_ids(rated, "user_id")
-    books = dense_ids(rated, "book_id")
-    train = rated.join(users, "user_id").join(books, "book_id")
+    rated = ratings.select("user_id", "book_id", F.col("rating").cast("float").alias("rating")).checkpoint()
+    users = dense_ids(rated, "user_id").checkpoint()
+    books = dense_ids(rated, "book_id").checkpoint()
+    if users.isEmpty():
+        return rated.selectExpr("user_id", "0 AS rank_no", "book_id", "0D AS score")
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -110,24 +118,32 @@ def recommend_books(
         userCol="user_id_idx",
         itemCol="book_id_idx",
         ratingCol="rating",
-        coldStartStrategy="drop",
-        nonnegative=False,
         seed=seed,
     )
-    model = als.fit(train)
-    reads = train.groupBy("user_id_idx").agg(F.countDistinct("book_id_idx").alias("_n"))
-    light = reads.where(F.col("_n") <= light_reads).select("user_id_idx")
-    heavy = reads.where(F.col("_n") > light_reads)
-    most_read = heavy.agg(F.max("_n")).first()[0]
-    recs = model.recommendForUserSubset(light, k + light_reads)
-    if most_read is not None:
-        heavy_recs = model.recommendForUserSubset(heavy.select("user_id_idx"), k + int(most_read))
-        recs = recs.unionByName(heavy_recs)
-    recs = recs.select("user_id_idx", F.inline("recommendations"))
-    named = recs.join(users, "user_id_idx").join(books, "book_id_idx")
-    unread = named.join(
-        rated.select("user_id", "book_id").dropDuplicates(), ["user_id", "book_id"], "left_anti"
+    model = als.fit(rated.join(users, "user_id").join(books, "book_id"))
+    readers = model.userFactors.withColumn("vector", array_to_vector("features"))
+    groups = KMeans(featuresCol="vector", k=max(2, min(tastes, users.count())), seed=seed).fit(readers)
+    member = groups.transform(readers).select(F.col("id").alias("user_id_idx"), F.col("prediction").alias("taste"))
+
+    centres = F.array(*[F.array(*map(F.lit, centre.tolist())) for centre in groups.clusterCenters()])
+    scores = F.transform(
+        centres,
+        lambda centre: F.aggregate(
+            F.zip_with(centre, F.col("features"), lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part
+        ),
+    )
+    scored = model.itemFactors.select(F.col("id").alias("book_id_idx"), F.posexplode(scores).alias("taste", "score"))
+    best_first = Window.partitionBy("taste").orderBy(F.col("score").desc(), "book_id_idx")
+    ranked = scored.withColumn("place", F.row_number().over(best_first)).join(books, "book_id_idx")
+
+    read = rated.select("user_id", "book_id").distinct()
+    wanted = (
+        read.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(users, "user_id")
+        .join(member, "user_id_idx")
+        .select("user_id", "taste", F.explode(F.sequence(F.lit(1), (F.col("n") + k).cast("int"))).alias("place"))
     )
-    order = [F.col("rating").desc(), F.col("book_id").asc()]
-    top = top_per_group(unread, ["user_id"], order, k)
-    return top.select("user_id", "rank_no", "book_id", F.col("rating").cast("double").alias("score"))
+    unread = wanted.join(ranked, ["taste", "place"]).join(read, ["user_id", "book_id"], "left_anti")
+    top = top_per_group(unread, ["user_id"], [F.col("place").asc()], k)
+    return top.select("user_id", "rank_no", "book_id", "score")

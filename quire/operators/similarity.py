@@ -61,14 +61,8 @@ def _prefix_tokens(sets: DataFrame, threshold: float) -> DataFrame:
     return ranked.where(F.col("_rank") <= prefix_len).select("set_key", "size", "token")
 
 
-def near_duplicate_pairs(
-    df: DataFrame,
-    id_col: str = "review_id",
-    text_col: str = "review_text",
-    threshold: float = DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """Pairs ``(id_a < id_b)`` of texts whose shingle Jaccard index is at
-    least ``threshold``, with the exact index as ``similarity``."""
+def _similar_sets(df: DataFrame, id_col: str, text_col: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``set_key, _id`` of every text, and ``key_a, key_b, similarity`` of similar distinct sets."""
     shingled = shingle_sets(df, id_col, text_col)
     # The sets feed several joins; checkpointing them to the shared checkpoint
     # folder computes the shingles once and cuts the lineage there.
@@ -76,7 +70,9 @@ def near_duplicate_pairs(
     sets = keyed.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
     members = keyed.select("set_key", F.col(id_col).alias("_id"))
 
-    prefixes = _prefix_tokens(sets, threshold)
+    # A set of n shingles reaches at most n / (n + 1) with a different one.
+    size = F.size("shingles")
+    prefixes = _prefix_tokens(sets.where(size >= F.lit(threshold) * (size + 1) - F.lit(_EPS)), threshold)
     reachable = F.least("x.size", "y.size") >= F.lit(threshold) * F.greatest("x.size", "y.size") - F.lit(_EPS)
     candidates = (
         prefixes.alias("x")
@@ -95,6 +91,30 @@ def near_duplicate_pairs(
         .select("key_a", "key_b", (inter / union).alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))
     )
+    return members, scored
+
+
+def _ordered_pairs(pairs: DataFrame, id_col: str) -> DataFrame:
+    return pairs.select(
+        F.least("id_x", "id_y").alias(f"{id_col}_a"),
+        F.greatest("id_x", "id_y").alias(f"{id_col}_b"),
+        "similarity",
+    )
+
+
+def near_duplicate_pairs(
+    df: DataFrame,
+    id_col: str = "review_id",
+    text_col: str = "review_text",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Pairs ``(id_a < id_b)`` of texts whose shingle Jaccard index is at
+    least ``threshold``, with the exact index as ``similarity``.
+
+    Texts with equal shingles are all pairs of each other; `near_duplicate_links`
+    lists them once.
+    """
+    members, scored = _similar_sets(df, id_col, text_col, threshold)
     ma = members.select(F.col("set_key").alias("key_a"), F.col("_id").alias("id_x"))
     mb = members.select(F.col("set_key").alias("key_b"), F.col("_id").alias("id_y"))
     across = scored.join(ma, "key_a").join(mb, "key_b").select("id_x", "id_y", "similarity")
@@ -104,9 +124,26 @@ def near_duplicate_pairs(
         .where(F.col("p._id") < F.col("q._id"))
         .select(F.col("p._id").alias("id_x"), F.col("q._id").alias("id_y"), F.lit(1.0).alias("similarity"))
     )
-    pairs = across.unionByName(within)
-    return pairs.select(
-        F.least("id_x", "id_y").alias(f"{id_col}_a"),
-        F.greatest("id_x", "id_y").alias(f"{id_col}_b"),
-        "similarity",
-    )
+    return _ordered_pairs(across.unionByName(within), id_col)
+
+
+def near_duplicate_links(
+    df: DataFrame,
+    id_col: str = "review_id",
+    text_col: str = "review_text",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """The pairs of `near_duplicate_pairs`, without those that follow from others.
+
+    Of texts with equal shingles, each is linked to the one with the smallest
+    id, and only that one is paired with other texts.  A phrase that k texts
+    share gives at most k rows.
+    """
+    members, scored = _similar_sets(df, id_col, text_col, threshold)
+    first = members.groupBy("set_key").agg(F.min("_id").alias("first"))
+    copies = members.join(first, "set_key").where(F.col("_id") != F.col("first"))
+    within = copies.select(F.col("first").alias("id_x"), F.col("_id").alias("id_y"), F.lit(1.0).alias("similarity"))
+    fa = first.select(F.col("set_key").alias("key_a"), F.col("first").alias("id_x"))
+    fb = first.select(F.col("set_key").alias("key_b"), F.col("first").alias("id_y"))
+    across = scored.join(fa, "key_a").join(fb, "key_b").select("id_x", "id_y", "similarity")
+    return _ordered_pairs(across.unionByName(within), id_col)

@@ -17,6 +17,11 @@ def review_text_near_duplicates(spark: SparkSession, lake_dir: str) -> DataFrame
     return similarity.near_duplicate_pairs(inputs.reviews_clean(spark, lake_dir))
 
 
+def review_text_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Copied and lightly edited review texts, each copy linked once."""
+    return similarity.near_duplicate_links(inputs.reviews_clean(spark, lake_dir))
+
+
 def coauthor_components(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Authors grouped into co-author networks linked through shared books."""
     return graph.coauthor_components(inputs.book_authors(spark, lake_dir))

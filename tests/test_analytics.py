@@ -158,3 +158,34 @@ def test_dense_ids_number_distinct_values_densely(spark):
     got = dict(tuple(r) for r in dense_ids(df, "k", partitions=3).collect())
     assert set(got) == {"a", "b", "c", "d"}
     assert sorted(got.values()) == [0, 1, 2, 3]
+
+
+def test_recommendations_follow_taste(spark):
+    """Two made-up groups of readers love what the other group dislikes."""
+    from random import Random
+
+    from quire.operators.learn import recommend_books
+
+    chance = Random(4)
+    rows = []
+    for reader in range(60):
+        likes = "ab"[reader % 2]
+        for book in chance.sample(range(40), 24):
+            shelf = "ab"[book % 2]
+            rows.append((f"{likes}{reader}", f"{shelf}{book}", 5 if shelf == likes else 1))
+    ratings = spark.createDataFrame(rows, "user_id string, book_id string, rating int")
+    recs = recommend_books(ratings, k=4, tastes=2).collect()
+    assert len(recs) == 60 * 4
+    assert sum(row["user_id"][0] == row["book_id"][0] for row in recs) >= 0.95 * len(recs)
+
+
+def test_copies_are_linked_once(spark):
+    """Made-up texts: fifty copies of one phrase, and one edited version of it."""
+    from quire.operators.similarity import near_duplicate_links
+
+    words = [f"w{n}" for n in range(60)]
+    texts = [(f"r{n:02}", " ".join(words)) for n in range(50)]
+    texts += [("s", " ".join([*words[:-1], "other"])), ("t", "too short"), ("u", "one two three four"), ("v", "one two three five")]
+    found = near_duplicate_links(spark.createDataFrame(texts, "review_id string, review_text string")).collect()
+    pairs = {(row["review_id_a"], row["review_id_b"]): row["similarity"] for row in found}
+    assert pairs == {**{("r00", f"r{n:02}"): 1.0 for n in range(1, 50)}, ("r00", "s"): 57 / 59}
