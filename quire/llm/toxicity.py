@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 MAX_EXAMPLES = 12_000  # labelled texts that the model is fitted on
 MAX_TERMS = 20_000
+MAX_CALIBRATION = 2_000  # examples scored to turn votes into probabilities
 MIN_TEXTS = 5  # examples that a term must occur in
 MIN_SURPRISE = 5.0  # standard deviations above the count expected by chance
 NEIGHBOURS = 50
@@ -132,8 +133,9 @@ class ExampleIndex:
         self.begins = np.searchsorted(blocks * count + terms, cells)
         self.best = np.zeros((blocks[-1] + 1, count), np.float32)
         np.maximum.at(self.best, (blocks, terms), np.nextafter(self.values.astype(np.float32), np.float32(2)))
-        votes = np.array([self.vote(*vectors[n], but=ids[n]) for n in order])
-        self.votes, self.chances = _isotonic(votes, self.labels)
+        tried = np.arange(0, len(order), -(-len(order) // MAX_CALIBRATION))
+        votes = np.array([self.vote(*vectors[order[place]], but=ids[order[place]]) for place in tried])
+        self.votes, self.chances = _isotonic(votes, self.labels[tried])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the nearest examples, best first, ties by place."""
@@ -191,14 +193,21 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
 
     Takes at most `MAX_EXAMPLES` rows, chosen by a hash of the id, and keeps at
     most `MAX_TERMS` terms, so the model has a bounded size.  Rows without a
-    label are left out; a NULL text counts as empty.  Without any examples
-    every score is one half.
+    label are left out, equal texts count once, and a NULL text counts as
+    empty.  Without any examples every score is one half.
     """
     usable = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
     )
     chosen = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
-    examples = usable.join(F.broadcast(chosen.distinct()), "id", "left_semi").checkpoint()
+    # Copies count once: else every word of a text copied often would look telling.
+    examples = (
+        usable.join(F.broadcast(chosen.distinct()), "id", "left_semi")
+        .groupBy("text")
+        .agg(F.min(F.struct("id", "toxic")).alias("first"))
+        .select("first.*", "text")
+        .checkpoint()
+    )
     total, toxic = examples.agg(F.count("id"), F.sum("toxic")).first()
     share = (toxic or 0) / max(total, 1)
     expected = F.col("texts") * share
