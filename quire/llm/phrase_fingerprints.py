@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 LEVEL = 3  # phrases of about 30 characters
 SAMPLE = 64  # phrase names in a fingerprint, 8 hexadecimal digits each
-_ONE = np.uint64(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST = np.zeros(1, np.int64)
+_PLACES = np.arange(65_536)
 _POWERS = np.cumprod(np.full(64, 0xD6E8FEB86659FD93, np.uint64))  # by place in a phrase
 
 
@@ -47,28 +48,40 @@ def _toss(names: np.ndarray) -> np.ndarray:
     return np.bitwise_count(lowest - names.dtype.type(1)) * np.uint8(2) + ((names & lowest) != 0)
 
 
+def _lengths(starts: np.ndarray, total: int) -> np.ndarray:
+    lengths = np.empty_like(starts)
+    lengths[:-1], lengths[-1] = starts[1:], total
+    return lengths - starts
+
+
 def parse(names: np.ndarray) -> np.ndarray:
-    """Names of the phrases that a sequence of names falls into."""
-    starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
-    if len(starts) < len(names):  # a run of one name is one symbol
-        lengths = np.diff(np.r_[starts, len(names)]).astype(np.uint64)
-        names = np.where(lengths > _ONE, _mix(names[starts] + lengths * _ODD), names[starts])
+    """Names of the phrases that a sequence of names falls into.
+
+    Takes code points or names from the level below.
+    """
+    same = names[1:] == names[:-1]
+    if same.any():  # a run of one name is one symbol; code points have 21 bits
+        starts = np.concatenate([_FIRST, np.flatnonzero(~same) + 1])
+        lengths = _lengths(starts, len(names)).astype(names.dtype)
+        names = names[starts] ^ (lengths - names.dtype.type(1)) << names.dtype.type(21)
     labels = _toss(_toss(_toss(names)))  # below 8
-    starts = np.r_[0, np.flatnonzero(labels[1:-1] < np.minimum(labels[:-2], labels[2:])) + 1]
-    place = np.arange(len(names)) - np.repeat(starts, np.diff(np.r_[starts, len(names)]))
+    minimum = (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:])
+    starts = np.concatenate([_FIRST, np.flatnonzero(minimum) + 1])
+    place = _PLACES[: len(names)] if len(names) <= len(_PLACES) else np.arange(len(names))
+    place = place - np.repeat(starts, _lengths(starts, len(names)))
     return _mix(np.add.reduceat(names * _POWERS[place], starts))
 
 
 def phrase_names(text: str, level: int = LEVEL) -> np.ndarray:
     """Names of the phrases of a text at one level of the hierarchy."""
-    names = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    names = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     for _ in range(level if len(names) else 0):
         names = parse(names)
     return names
 
 
 def _fingerprint(text: str) -> str:
-    names = np.unique((phrase_names(text) >> np.uint64(32)).astype(">u4"))
+    names = np.unique((phrase_names(text) >> np.uint64(32)).astype(np.uint32)).astype(">u4") if text else _FIRST[:0]
     return names[:SAMPLE].tobytes().hex()
 
 
@@ -108,7 +121,7 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("key"),
     ).withColumn("place", F.col("key").cast("double"))
     cuts = keyed.select("place").approxQuantile("place", [n / parts for n in range(1, parts)], 1 / (4 * parts))
-    cuts = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    cuts = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=cuts, inputCol="place", outputCol="range").transform(keyed)
     heads = ranged.groupBy("range").agg(F.max("key").alias("key")).orderBy(F.desc("range")).collect()  # one a range
     before = [heads[n - 1]["range"] for n in range(len(heads))]
