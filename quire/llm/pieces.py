@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.remembered import Remembered
 
+_NEVER = float("-inf")
 SPACE = "▁"  # how the models write a blank
 
 
@@ -81,13 +82,16 @@ class PieceModel:
     def _merge(self, text: str) -> list[str]:
         """The model's own procedure, for strings of one or two pieces."""
         parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        score = self._scores.get
+        scores = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > _NEVER:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], _NEVER)
         return parts
 
     def _shorter(self, piece: str) -> str | None:
@@ -104,18 +108,20 @@ class PieceModel:
     def split(self, text: str) -> list[str]:
         """The pieces of a normalised text, in order."""
         length = len(text)
+        # Most texts need few steps back, so their longest pieces are found in one go.
+        ahead = {end - len(piece) + 1: piece for end, piece in self._trie.iter_long(text)}
         failed = bytearray(length // 8 + 1)
         pieces: list[str] = []
         left = ""
         at = 0
-        piece: str | None = self._longest(text, 0) if text else None
+        piece: str | None = (ahead.get(0) or text[0]) if text else None
         while piece is not None:
             end = at + len(piece)
             if not failed[end >> 3] >> (end & 7) & 1 and (not left or self._fits[left, piece]):
                 pieces.append(piece)
                 left = piece
                 at = end
-                piece = self._longest(text, at) if at < length else None
+                piece = (ahead.get(at) or self._longest(text, at)) if at < length else None
                 continue
             piece = self._shorter(piece)
             while piece is None:  # nothing fits here: the piece to the left was too long
