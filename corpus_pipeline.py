@@ -30,6 +30,11 @@ SHINGLE_WORDS = 5
 MOST_REPEATS = 1.5
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time, so that long ones fit in a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each row as one column, out of the way of the names that operators add."""
     return docs.select(F.struct(*docs.columns).alias("row"))
@@ -37,6 +42,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below `TOXIC`."""
+    _in_small_batches(spark)
     model = jobs.toxicity_model(spark, lake_dir)
     scored = _whole_rows(docs).select("row", toxicity.toxicity("row.text", model).alias("found"))
     return scored.where(F.col("found.score") < TOXIC).select("row.*")
@@ -44,6 +50,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
+    _in_small_batches(spark)
     groups = ngram_join.similar_components(docs, width=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
     others = groups.where("doc != component_id").select(F.col("doc").alias("doc_id")).distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
@@ -51,6 +58,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, lake_dir: str) -> Dat
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Texts with personal data and disclosing terms replaced."""
+    _in_small_batches(spark)
     found = disclosure.personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc"])
     joined = _whole_rows(docs).join(found, F.col("row.doc_id") == F.col("doc"), "left")
     clean = disclosure.sanitise(F.coalesce("row.text", F.lit("")), "spans", "terms")
@@ -69,6 +77,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Piece ids of every text, and the text that they decode to."""
+    _in_small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return docs.select("doc_id", "source", "lang", pieces.encode_and_decode("text", path).alias("coded")).select(
         "doc_id", "source", "lang", "coded.ids", "coded.decoded"

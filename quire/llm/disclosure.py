@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 KINDS = ["email", "ip", "card", "phone"]
 REACH = 60  # characters on each side of an entity in which terms may point to it
+MAX_COUNTED = 300_000  # terms that a task counts before it passes them on
 MIN_PASSAGES = 3  # different passages in which a term must stand near an entity
 GENERALISE, REMOVE = 0.8, 0.95  # shares of an entity's information
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -121,16 +122,22 @@ def detect(text: Column | str) -> Column:
 
 
 def term_frequencies(docs: DataFrame, text_col: str) -> DataFrame:
-    """``term, n_term``: documents with each term, counted in each batch before the shuffle."""
+    """``term, n_term``: documents with each term, counted in each task before the shuffle."""
+
+    def flush(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.record_batch(
+            {"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())}
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
         for batch in batches:
-            counts: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
                 counts.update(set(_TERM.findall((text or "").lower())))
-            yield pa.record_batch(
-                {"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())}
-            )
+            if len(counts) > MAX_COUNTED:
+                yield flush(counts)
+                counts.clear()
+        yield flush(counts)
 
     counted = docs.select(text_col).mapInArrow(count, "term string, n long")
     return counted.groupBy("term").agg(F.sum("n").alias("n_term"))

@@ -14,7 +14,7 @@ class Remembered(dict):
     ``longest`` are computed each time.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], size: int = 200_000, longest: int = 64):
+    def __init__(self, compute: Callable[[Any], Any], size: int = 150_000, longest: int = 64):
         super().__init__()
         self._compute, self._size, self._longest = compute, size, longest
         self._older: dict = {}

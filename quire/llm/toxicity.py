@@ -34,7 +34,7 @@ MIN_SURPRISE = 5.0  # standard deviations above the count expected by chance
 NEIGHBOURS = 50
 EVIDENCE = 5
 BLOCK = 64
-MAX_REMEMBERED = 200_000
+MAX_REMEMBERED = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST, _LONGEST = 4, 8  # word beginnings
 
