@@ -1,16 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text is scored by the labelled texts it is most like, by the cosine of their
-TF-IDF vectors.  The terms are words and word beginnings that go with the toxic
-label more often than chance allows; a text's ordinary vocabulary says nothing
-about toxicity and would drown the few words that do.  The vote of the nearest
-examples, weighted by similarity, is turned into a probability by an isotonic
-fit on the examples themselves, each scored without its own vote.
-
-The search is exact.  Examples lie in blocks of an inverted index that knows
-the largest weight of each term in each block, so a query visits blocks in the
-order of their best possible score and stops when no later block can reach the
-neighbours it has.
+TF-IDF vectors over all words and word beginnings of the examples.  Terms that go
+with the toxic label more often than chance allows weigh `TELLING` times as much,
+since ordinary vocabulary would drown the few words that tell.  The vote of the
+nearest examples, in which a near copy outweighs all others, is turned into a
+probability by an isotonic fit on the examples themselves, each scored without
+its own vote.
+
+The search is exact: an inverted index adds up the similarity to every example
+that shares a term with the text.
 """
 
 from __future__ import annotations
@@ -23,25 +22,27 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 MAX_EXAMPLES = 12_000  # labelled texts that the model is fitted on
-MAX_TERMS = 20_000
 MAX_CALIBRATION = 2_000  # examples scored to turn votes into probabilities
-MIN_TEXTS = 5  # examples that a term must occur in
-MIN_SURPRISE = 5.0  # standard deviations above the count expected by chance
+TELLING = 10.0  # weight of telling terms, as a multiple of that of others
+MIN_TEXTS = 5  # examples that a telling term must occur in
+MIN_SURPRISE = 5.0  # standard deviations of a telling term above the count expected by chance
 NEIGHBOURS = 50
 EVIDENCE = 5
-BLOCK = 64
 MAX_REMEMBERED = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST, _LONGEST = 4, 8  # word beginnings
 
 
-def _terms(word: str) -> list[str]:
-    """The word itself and, marked as such, its beginnings."""
-    return [word, *(f"{word[:n]}-" for n in range(_SHORTEST, min(_LONGEST, len(word)) + 1))]
+def _terms(word: str) -> list[int]:
+    """Hashes of the word itself and, marked as such, its beginnings."""
+    terms = [word, *(f"{word[:n]}-" for n in range(_SHORTEST, min(_LONGEST, len(word)) + 1))]
+    return [xxh3_64_intdigest(term.encode("utf-8", "replace")) - 2**63 for term in terms]
 
 
 def _words(text: str | None) -> Counter[str]:
@@ -53,8 +54,8 @@ def term_counts(examples: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts: Counter[str] = Counter()
-            toxic: Counter[str] = Counter()
+            texts: Counter[int] = Counter()
+            toxic: Counter[int] = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = {term for word in _words(text) for term in _terms(word)}
                 texts.update(found)
@@ -62,105 +63,99 @@ def term_counts(examples: DataFrame) -> DataFrame:
                     toxic.update(found)
             yield pa.record_batch(
                 {
-                    "term": pa.array(list(texts), pa.string()),
+                    "term": pa.array(list(texts), pa.int64()),
                     "texts": pa.array(list(texts.values()), pa.int64()),
                     "toxic": pa.array([toxic[term] for term in texts], pa.int64()),
                 }
             )
 
-    counted = examples.select("text", "toxic").mapInArrow(count, "term string, texts long, toxic long")
+    counted = examples.select("text", "toxic").mapInArrow(count, "term long, texts long, toxic long")
     return counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples in a block-max inverted index.
+    """Labelled examples in an inverted index.
 
-    ``weights`` holds each term's inverse document frequency by its number in
-    ``terms``.  Postings are sorted by block, then term.
+    ``terms`` holds the sorted hashes of all terms and ``weights`` what each
+    weighs.  The postings of a term are the places of the examples that have it
+    and its share of their vectors.
     """
 
-    terms: dict[str, int]
+    terms: np.ndarray
     weights: np.ndarray
     ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     labels: np.ndarray = field(default_factory=lambda: np.empty(0))
-    best: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
-    begins: np.ndarray = field(default_factory=lambda: np.zeros((0, 1), np.int64))
-    places: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    values: np.ndarray = field(default_factory=lambda: np.empty(0))
+    begins: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    places: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+    values: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
     votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
     chances: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    base: float = 0.0
+    base: float = 0.5
     _known: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
+    def _learn(self, words: list[str]) -> None:
+        """Look up the term numbers of words not met before."""
+        if not len(self.terms):
+            self._known.update(dict.fromkeys(words, ()))
+            return
+        terms = [_terms(word) for word in words]
+        hashes = np.array([term for own in terms for term in own], np.int64)
+        numbers = np.searchsorted(self.terms, hashes)
+        present = self.terms.take(numbers, mode="clip") == hashes
+        found = iter(np.where(present, numbers, -1).tolist())
+        for word, own in zip(words, terms):
+            self._known[word] = tuple(n for n in (next(found) for _ in own) if n >= 0)
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of a text, of length 1 unless it has no term."""
+        words = _words(text)
+        if len(self._known) + len(words) > MAX_REMEMBERED:
+            self._known.clear()
+        if new := [word for word in words if word not in self._known]:
+            self._learn(new)
         counts: Counter[int] = Counter()
-        known = self._known
-        for word, n in _words(text).items():
-            found = known.get(word)
-            if found is None:
-                if len(known) >= MAX_REMEMBERED:
-                    known.clear()
-                found = known[word] = tuple(self.terms[t] for t in _terms(word) if t in self.terms)
-            for term in found:
+        for word, n in words.items():
+            for term in self._known[word]:
                 counts[term] += n
         terms = np.array(sorted(counts), np.int64)
         weights = np.array([1 + log(counts[t]) for t in terms.tolist()]) * self.weights[terms]
         return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
-    def fill(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Index the examples that have a term; the others give the base rate."""
-        without = [label for label, (terms, _) in zip(labels, vectors) if not len(terms)]
-        self.base = (sum(without) + 0.5) / (len(without) + 1)
-        # Examples with the same heaviest term lie together, which makes the bounds tight.
-        order = sorted(
-            (n for n, (terms, _) in enumerate(vectors) if len(terms)),
-            key=lambda n: (int(vectors[n][0][vectors[n][1].argmax()]), ids[n]),
-        )
-        if not order:
-            return
-        self.ids = np.array([ids[n] for n in order], np.int64)
-        self.labels = np.array([labels[n] for n in order], float)
-        sizes = [len(vectors[n][0]) for n in order]
-        places = np.repeat(np.arange(len(order)), sizes)
-        terms = np.concatenate([vectors[n][0] for n in order])
-        values = np.concatenate([vectors[n][1] for n in order])
-        by_block = np.lexsort((places, terms, places // BLOCK))
-        self.places, self.values, terms = places[by_block], values[by_block], terms[by_block]
-        blocks, count = self.places // BLOCK, len(self.terms)
-        cells = np.arange((blocks[-1] + 1) * count + 1)
-        self.begins = np.searchsorted(blocks * count + terms, cells)
-        self.best = np.zeros((blocks[-1] + 1, count), np.float32)
-        np.maximum.at(self.best, (blocks, terms), np.nextafter(self.values.astype(np.float32), np.float32(2)))
-        tried = np.arange(0, len(order), -(-len(order) // MAX_CALIBRATION))
-        votes = np.array([self.vote(*vectors[order[place]], but=ids[order[place]]) for place in tried])
-        self.votes, self.chances = _isotonic(votes, self.labels[tried])
+    def fill(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
+        """Index examples, given the length of each one's vector and all vectors in a row."""
+        share = (labels.sum() + 0.5) / (len(labels) + 1)
+        without = labels[sizes == 0]
+        self.base = float((without.sum() + share) / (len(without) + 1))
+        self.ids, self.labels = ids, labels
+        order = np.argsort(terms, kind="stable")
+        self.places = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
+        self.values = values[order]
+        self.begins = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(self.terms)))]
+        ends = np.cumsum(sizes)
+        tried = np.flatnonzero(sizes)
+        tried = tried[:: max(1, -(-len(tried) // MAX_CALIBRATION))]
+        if len(tried):
+            own = [slice(ends[place] - sizes[place], ends[place]) for place in tried]
+            votes = [self.vote(*self.nearest(terms[part], values[part], ids[place])) for place, part in zip(tried, own)]
+            self.votes, self.chances = _isotonic(np.array(votes), labels[tried])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the nearest examples, best first, ties by place."""
-        bounds = self.best[:, terms] @ weights
-        places, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == NEIGHBOURS and bounds[block] < scores[-1]:
-                break
-            own = np.zeros(BLOCK)
-            for term, weight in zip((block * len(self.terms) + terms).tolist(), weights.tolist()):
-                a, b = self.begins[term], self.begins[term + 1]
-                own[self.places[a:b] - block * BLOCK] += weight * self.values[a:b]
-            found = np.flatnonzero(own)
-            if but is not None:
-                found = found[self.ids[found + block * BLOCK] != but]
-            places = np.r_[places, found + block * BLOCK]
-            scores = np.r_[scores, own[found]]
-            order = np.lexsort((places, -scores))[:NEIGHBOURS]
-            places, scores = places[order], scores[order]
-        return places, scores
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray, but: int | None = None) -> float:
-        """Share of toxic examples among the nearest, weighted by similarity."""
-        places, scores = self.nearest(terms, weights, but)
-        return float((scores @ self.labels[places] + self.base) / (scores.sum() + 1))
+        scores = np.zeros(len(self.ids))
+        for a, b, weight in zip(self.begins[terms].tolist(), self.begins[terms + 1].tolist(), weights.tolist()):
+            scores[self.places[a:b]] += weight * self.values[a:b]
+        if but is not None:
+            scores[self.ids == but] = 0
+        least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
+        places = np.flatnonzero((scores >= least) & (scores > 0))
+        places = places[np.lexsort((places, -scores[places]))][:NEIGHBOURS]
+        return places, scores[places]
+
+    def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
+        """Share of toxic examples among the nearest; weights rise steeply towards equal texts."""
+        weights = scores**2 / (1.05 - np.minimum(scores, 1) ** 2)
+        return float((weights @ self.labels[places] + self.base) / (weights.sum() + 1))
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Probability of the toxic label, and the examples that speak most for it."""
@@ -168,12 +163,11 @@ class ExampleIndex:
         if not len(terms) or not len(self.ids):
             return self.base, []
         places, scores = self.nearest(terms, weights)
-        vote = float((scores @ self.labels[places] + self.base) / (scores.sum() + 1))
         evidence = [
             {"example": int(self.ids[p]), "similarity": float(s), "toxic": int(self.labels[p])}
             for p, s in zip(places[:EVIDENCE], scores)
         ]
-        return float(np.interp(vote, self.votes, self.chances)), evidence
+        return float(np.interp(self.vote(places, scores), self.votes, self.chances)), evidence
 
 
 def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,10 +185,9 @@ def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ExampleIndex:
     """Fit the index on labelled texts.
 
-    Takes at most `MAX_EXAMPLES` rows, chosen by a hash of the id, and keeps at
-    most `MAX_TERMS` terms, so the model has a bounded size.  Rows without a
-    label are left out, equal texts count once, and a NULL text counts as
-    empty.  Without any examples every score is one half.
+    Takes at most `MAX_EXAMPLES` rows, chosen by a hash of the id, with all
+    their terms.  Rows without a label are left out, equal texts count once,
+    and a NULL text counts as empty.  Without any examples every score is one half.
     """
     usable = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
@@ -212,34 +205,30 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     share = (toxic or 0) / max(total, 1)
     expected = F.col("texts") * share
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
-    kept = (
-        term_counts(examples)
-        .where((F.col("texts") >= MIN_TEXTS) & (surprise >= MIN_SURPRISE))
-        .orderBy(surprise.desc(), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    index = ExampleIndex(
-        {row["term"]: n for n, row in enumerate(kept)}, np.array([log((total + 1) / row["texts"]) for row in kept])
-    )
+    telling = (F.col("texts") >= MIN_TEXTS) & (surprise >= MIN_SURPRISE)
+    weight = F.log((total + 1) / F.col("texts")) * F.when(telling, TELLING).otherwise(1.0)
+    known = term_counts(examples).select("term", weight.alias("weight")).toArrow().sort_by("term")
+    index = ExampleIndex(known["term"].to_numpy(), known["weight"].to_numpy())
 
-    @F.arrow_udf("struct<terms: array<long>, weights: array<double>>")
+    @F.arrow_udf("struct<terms: array<int>, weights: array<float>>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [index.vector(text) for text in texts.to_pylist()]
+            found = [index.vector(value.as_py()) for value in texts]
             yield pa.StructArray.from_arrays(
                 [
-                    pa.array([terms for terms, _ in found], pa.list_(pa.int64())),
-                    pa.array([weights for _, weights in found], pa.list_(pa.float64())),
+                    pa.array([terms.astype(np.int32) for terms, _ in found], pa.list_(pa.int32())),
+                    pa.array([weights.astype(np.float32) for _, weights in found], pa.list_(pa.float32())),
                 ],
                 ["terms", "weights"],
             )
 
-    rows = examples.select("id", "toxic", vectors("text").alias("vector")).orderBy("id").collect()
+    rows = examples.select("id", "toxic", vectors("text").alias("vector")).select("id", "toxic", "vector.*").orderBy("id").toArrow()
     index.fill(
-        [row["id"] for row in rows],
-        [row["toxic"] for row in rows],
-        [(np.array(row["vector"]["terms"], np.int64), np.array(row["vector"]["weights"])) for row in rows],
+        rows["id"].to_numpy(),
+        rows["toxic"].to_numpy().astype(float),
+        pc.list_value_length(rows["terms"]).to_numpy(),
+        pc.list_flatten(rows["terms"]).to_numpy(),
+        pc.list_flatten(rows["weights"]).to_numpy(),
     )
     return index
 
@@ -248,8 +237,8 @@ def toxicity(text: Column | str, index: ExampleIndex) -> Column:
     """``struct<score, evidence>`` of each whole text.
 
     ``score`` is the probability of the toxic label; ``evidence`` lists the
-    nearest labelled examples.  Texts without any telling term, empty and NULL
-    ones among them, get the base rate of such texts and no evidence.
+    nearest labelled examples.  Texts without any word of the examples, empty
+    and NULL ones among them, get the base rate of such texts and no evidence.
     """
 
     @F.arrow_udf("struct<score: double, evidence: array<struct<example: long, similarity: double, toxic: int>>>")

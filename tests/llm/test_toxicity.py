@@ -36,11 +36,25 @@ def test_held_out_texts(spark):
     )
     for row in scores.collect():
         assert (row["found"]["score"] >= 0.7) == bool(row["toxic"])
-        assert bool(row["found"]["evidence"]) == bool(row["toxic"])
+        assert row["found"]["evidence"][0]["toxic"] == row["toxic"]
 
 
-def test_block_search_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "BLOCK", 8)
+def test_copy_of_a_toxic_example_without_telling_words(spark):
+    examples = _labelled(600, 1)
+    rare = " ".join(f"zu{a}{b}" for a in "bdfgk" for b in ("ar", "el", "in", "or"))
+    model = fit(spark.createDataFrame([*examples, (1000, rare, 1)], "doc_id long, text string, toxic int"))
+    score, evidence = model.score(rare)
+    assert score >= 0.7 and evidence[0]["example"] == 1000 and evidence[0]["similarity"] > 0.999
+
+
+def test_words_of_a_text_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_REMEMBERED", 3)
+    terms = np.sort(np.array([toxicity._terms(word)[0] for word in ("one", "two", "six")], np.int64))
+    index = toxicity.ExampleIndex(terms, np.ones(3))
+    assert [len(index.vector(text)[0]) for text in ("one two", "two six ten", "one two six ten")] == [2, 2, 3]
+
+
+def test_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "NEIGHBOURS", 5)
     monkeypatch.setattr(toxicity, "MIN_SURPRISE", -100.0)  # all words are terms
     examples = _labelled(200, 3)
