@@ -5,8 +5,8 @@ documents of one host repeat.  Lines are normalised and hashed, each (host,
 line) is counted over all documents, lines above a limit are removed, and a
 document that loses most of its words with them is rejected.
 
-Copies of one document must not condemn it, so a line counts once for each
-family of copies: documents that agree in the longest of their other lines.
+Copies of one document must not condemn it, so documents that have exactly the
+same set of lines count as one.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> DataFrame:
-    """One row per document and distinct line with a word: its hash, words and family."""
+    """One row per document and distinct line with a word: its hash and words, and a hash of all lines."""
     worded = F.filter(F.split(text_col, "\n"), lambda line: F.length(F.trim(line)) > 0)
     hashed = F.array_distinct(
         F.transform(
@@ -91,23 +91,14 @@ def _lines(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> DataFr
     )
     found = docs.select(
         F.col(id_col).alias("doc"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), hashed.alias("lines")
-    ).select(
-        "*", F.slice(F.sort_array(F.transform("lines", lambda own: F.struct(own["words"], own["line"])), asc=False), 1, 2).alias("longest")
-    )
-    first, second = F.get("longest", F.lit(0))["line"], F.get("longest", F.lit(1))["line"]
-    return found.select("doc", "host", "longest", F.explode("lines").alias("own")).select(
-        "doc",
-        "host",
-        "own.line",
-        "own.words",
-        F.when(F.col("own.line") == first, second).otherwise(first).alias("family"),
-    )
+    ).withColumn("content", F.xxhash64(F.array_sort(F.array_distinct("lines.line"))))
+    return found.select("doc", "host", "content", F.explode("lines").alias("own")).select("doc", "host", "own.line", "own.words", "content")
 
 
 def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """Lines that more than ``max_documents`` families of documents of a host share."""
+    """Lines that more than ``max_documents`` different documents of a host share."""
     return (
-        lines.groupBy("host", "line", "family")
+        lines.groupBy("host", "line", "content")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "line")
         .agg(F.count("one").alias("n_documents"))

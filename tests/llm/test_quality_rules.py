@@ -48,6 +48,12 @@ def test_menu_lines_are_removed_and_copies_are_no_menu(spark):
     assert left[3] == "own words of page number 3 and some more of them here to read\nend 3"
 
 
+def test_pages_that_are_mostly_boilerplate(spark):
+    shared = "\n".join(" ".join(f"{name}{n}" for n in range(size)) for name, size in (("notice", 30), ("menu", 25), ("footer", 20)))
+    docs = spark.createDataFrame([(n, f"{shared}\npage {n}", "site") for n in range(30)], "doc_id long, text string, source string")
+    assert [row["depleted"] for row in line_verdicts(docs, max_documents=20).collect()] == [True] * 30
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert line_verdicts(docs.union(docs), max_documents=0).count() > 0
