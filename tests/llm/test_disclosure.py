@@ -75,6 +75,16 @@ def test_nicknames_disclose_addresses_and_common_words_do_not(spark):
         assert "[email]" in row["clean"] and row["nickname"] not in row["clean"] and "@" not in row["clean"]
 
 
+def test_names_far_from_the_address_are_marked_everywhere(spark):
+    rows = []
+    for text, nickname in [(row[1], row[2]) for row in _letters(20)]:
+        body, address = text.split(nickname)
+        rows.append((len(rows), f"{nickname} {body} {nickname} {body} {address}", nickname))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, nickname string")
+    for row in docs.join(personal_data(docs), F.col("doc_id") == F.col("doc")).collect():
+        assert [row["text"][t["start"] : t["end"]] for t in row["terms"]] == [row["nickname"]] * 2
+
+
 def test_copies_are_one_piece_of_evidence(spark):
     copies = [(n, "please write to our office manager at office@example.com today") for n in range(50)]
     others = [(100 + n, f"nothing personal here {n}") for n in range(50)]
