@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (
+    collocations,
     disclosure,
     mixing,
     ngram_join,
     phrase_fingerprints,
     pieces,
     quality_rules,
+    restaurants,
+    token_alignment,
     token_counts,
     toxicity,
     word_languages,
@@ -178,3 +181,29 @@ def source_mixture(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every pass of every document in a mixture that shows small sources up to four times as often."""
     docs = _documents(spark, lake_dir).select("doc_id", "source", "text")
     return mixing.mix(docs, max_repeats=4.0).select("doc_id", "source", "pass", "position")
+
+
+def token_alignments(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer lie over each other in every document."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    found = token_alignment.align(_documents(spark, lake_dir), *files)
+    digest = F.when(F.col("n_a") > 0, _digest(F.col("groups"))).otherwise("")
+    return found.select(
+        F.col("doc").alias("doc_id"),
+        *["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"],
+        digest.alias("groups_sha256"),
+    )
+
+
+def language_collocations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return collocations.collocations(_documents(spark, lake_dir), longest=3, least=10, most=2000)
+
+
+def text_probabilities(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learned outside the held-out seventh."""
+    docs = _documents(spark, lake_dir)
+    scored = restaurants.text_scores(docs, ~held_out(7, 2)).withColumnRenamed("doc", "doc_id")
+    return scored.select(
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
