@@ -84,8 +84,13 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     # the value of a key.
     listed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
     keyed = F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}")))
-    alone = listed.isNotNull() & keyed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
-    parsed = feed.withColumn("_v", F.when(alone, F.variant_get(listed, "$[0]", "variant")))
+    # The optimizer copies an expression into every later use, but never across an
+    # explode: going through arrays of one element, each line is parsed twice in all.
+    once = feed.withColumn("_once", F.explode(F.array(F.struct(listed.alias("listed"), keyed.isNotNull().alias("keyed")))))
+    listed = F.col("_once.listed")
+    alone = listed.isNotNull() & F.col("_once.keyed") & F.variant_get(listed, "$[1]", "variant").isNull()
+    value = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+    parsed = once.withColumn("_v", F.explode(F.array(value))).drop("_once")
     pv = F.col("_v")
     is_object = pv.isNotNull() & F.schema_of_variant(pv).startswith("OBJECT")
     checks = []
