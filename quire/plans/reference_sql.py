@@ -66,6 +66,10 @@ DEPENDS = {
     "coauthor_components": ("book_authors",),
     "author_rating_trend": ("curated_reviews",),
     "reviewer_volume_outliers": ("reviews_clean",),
+    "also_reviewed_books": ("reviews_clean",),
+    "ratings_at_each_delivery": ("review_version_history",),
+    "dated_features": ("features_v1",),
+    "earlier_reviews_with_more_votes": ("dated_features",),
 }
 
 # Gold chain from reviews_clean to features_v1, in order.

@@ -45,4 +45,44 @@ def first_delivery(
     yield best[list(FEED_ROW_COLUMNS)]
 
 
+# Time after its first delivery in which a change of a review counts as early.
+EARLY_MICROS = 168 * 3_600_000_000
+
+
+def early_edits(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Emit later lines of a review that arrive within a week of its first delivery.
+
+    The state is the first line's seq_no, arrival and rating; once the week is
+    over the rating goes, and the rest only tells that the review is known.
+    """
+    if state.hasTimedOut:
+        first_seq, first_at, _ = state.get
+        state.update((first_seq, first_at, None))
+        return
+    lines = pd.concat([pdf[["seq_no", "micros", "rating"]] for pdf in batches]).sort_values("seq_no")
+    lines["rating"] = lines["rating"].astype("Int32")
+    if not state.exists:
+        first = lines.iloc[0]
+        lines = lines.iloc[1:]
+        rating = None if pd.isna(first["rating"]) else int(first["rating"])
+        state.update((int(first["seq_no"]), int(first["micros"]), rating))
+        week_over = (int(first["micros"]) + EARLY_MICROS) // 1000 + 1
+        if week_over > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(week_over)
+    first_seq, first_at, first_rating = state.get
+    early = lines[lines["micros"] <= first_at + EARLY_MICROS]
+    if len(early):
+        yield pd.DataFrame(
+            {
+                "review_id": key[0],
+                "first_seq_no": first_seq,
+                "seq_no": early["seq_no"].to_numpy(),
+                "first_rating": pd.array([first_rating] * len(early), "Int32"),
+                "rating": early["rating"].array,
+            }
+        )
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
