@@ -1,15 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text is scored by the labelled texts it is most like, by the cosine of their
-TF-IDF vectors over all words and word beginnings of the examples.  Terms that go
+TF-IDF vectors over all words of the examples.  Words and word beginnings that go
 with the toxic label more often than chance allows weigh `TELLING` times as much,
 since ordinary vocabulary would drown the few words that tell.  The vote of the
 nearest examples, in which a near copy outweighs all others, is turned into a
 probability by an isotonic fit on the examples themselves, each scored without
 its own vote.
 
-The search is exact: an inverted index adds up the similarity to every example
-that shares a term with the text.
+The search is exact.  Most terms are rare, and their short lists of examples are
+added up in full.  The `FREQUENT` commonest terms have long lists, which are kept in
+blocks of similar examples with each term's largest weight in the block.  These maxima
+bound what a block can still add, and only blocks that can reach the nearest examples
+found so far are read.
 """
 
 from __future__ import annotations
@@ -35,14 +38,16 @@ MIN_SURPRISE = 5.0  # standard deviations of a telling term above the count expe
 NEIGHBOURS = 50
 EVIDENCE = 5
 MAX_REMEMBERED = 100_000
+FREQUENT = 512  # terms kept in blocks
+BLOCK = 8  # examples
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST, _LONGEST = 4, 8  # word beginnings
 
 
 def _terms(word: str) -> list[int]:
-    """Hashes of the word itself and, marked as such, its beginnings."""
-    terms = [word, *(f"{word[:n]}-" for n in range(_SHORTEST, min(_LONGEST, len(word)) + 1))]
-    return [xxh3_64_intdigest(term.encode("utf-8", "replace")) - 2**63 for term in terms]
+    """Even hash of the word itself, and odd ones of its beginnings."""
+    terms = [word, *(word[:n] for n in range(_SHORTEST, min(_LONGEST, len(word)) + 1))]
+    return [(xxh3_64_intdigest(term.encode("utf-8", "replace")) - 2**63) // 2 * 2 + (n > 0) for n, term in enumerate(terms)]
 
 
 def _words(text: str | None) -> Counter[str]:
@@ -78,8 +83,9 @@ class ExampleIndex:
     """Labelled examples in an inverted index.
 
     ``terms`` holds the sorted hashes of all terms and ``weights`` what each
-    weighs.  The postings of a term are the places of the examples that have it
-    and its share of their vectors.
+    weighs.  The postings of a rare term are the places of the examples that have it
+    and its share of their vectors.  ``column`` has the place of a frequent term in
+    ``blocks``, which hold these shares for each example, and in their ``maxima``; else -1.
     """
 
     terms: np.ndarray
@@ -89,6 +95,9 @@ class ExampleIndex:
     begins: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     places: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     values: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
+    column: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    blocks: np.ndarray = field(default_factory=lambda: np.empty((0, BLOCK, 0), np.float32))
+    maxima: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
     votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
     chances: np.ndarray = field(default_factory=lambda: np.zeros(1))
     base: float = 0.5
@@ -127,11 +136,31 @@ class ExampleIndex:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         without = labels[sizes == 0]
         self.base = float((without.sum() + share) / (len(without) + 1))
-        self.ids, self.labels = ids, labels
-        order = np.argsort(terms, kind="stable")
-        self.places = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
-        self.values = values[order]
-        self.begins = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(self.terms)))]
+        places = np.repeat(np.arange(len(ids)), sizes)
+        lengths = np.bincount(terms, minlength=len(self.terms))
+        common = np.argsort(-lengths, kind="stable")[:FREQUENT]
+        self.column = np.full(len(self.terms), -1)
+        self.column[common] = np.arange(len(common))
+        dense = np.zeros((len(ids), len(common)), np.float32)
+        inside = self.column[terms] >= 0
+        dense[places[inside], self.column[terms[inside]]] = values[inside]
+        # Similar examples stand together when ordered along their main direction of difference.
+        direction, apart = np.ones(len(common)), dense - dense.mean(0) if len(ids) else dense
+        for _ in range(20):
+            direction = apart.T @ (apart @ direction)
+            direction /= max(np.linalg.norm(direction), 1e-12)
+        order = np.argsort(apart @ direction, kind="stable")
+        rank = np.empty(len(ids), np.int64)
+        rank[order] = np.arange(len(ids))
+        self.ids, self.labels = ids[order], labels[order]
+        padded = np.zeros((-(-len(ids) // BLOCK) * BLOCK, len(common)), np.float32)
+        padded[: len(ids)] = dense[order]
+        self.blocks = padded.reshape(len(padded) // BLOCK, BLOCK, len(common))
+        self.maxima = self.blocks.max(1)
+        by_term = np.argsort(terms[~inside], kind="stable")
+        self.places = rank[places[~inside]][by_term].astype(np.int32)
+        self.values = values[~inside][by_term]
+        self.begins = np.r_[0, np.cumsum(np.where(self.column >= 0, 0, lengths))]
         ends = np.cumsum(sizes)
         tried = np.flatnonzero(sizes)
         tried = tried[:: max(1, -(-len(tried) // MAX_CALIBRATION))]
@@ -141,16 +170,37 @@ class ExampleIndex:
             self.votes, self.chances = _isotonic(np.array(votes), labels[tried])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and similarities of the nearest examples, best first, ties by place."""
-        scores = np.zeros(len(self.ids))
-        for a, b, weight in zip(self.begins[terms].tolist(), self.begins[terms + 1].tolist(), weights.tolist()):
-            scores[self.places[a:b]] += weight * self.values[a:b]
+        """Places and similarities of the nearest examples, best first, ties by id."""
+        columns = self.column[terms]
+        rare, common = columns < 0, columns >= 0
+        begins = self.begins[terms[rare]]
+        sizes = self.begins[terms[rare] + 1] - begins
+        at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        shares = np.repeat(weights[rare], sizes) * self.values[at]
+        scores = np.bincount(self.places[at], shares, len(self.blocks) * BLOCK).reshape(-1, BLOCK)
         if but is not None:
-            scores[self.ids == but] = 0
-        least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
-        places = np.flatnonzero((scores >= least) & (scores > 0))
-        places = places[np.lexsort((places, -scores[places]))][:NEIGHBOURS]
-        return places, scores[places]
+            left_out = np.zeros(scores.size, bool)
+            left_out[: len(self.ids)] = self.ids == but
+            left_out = left_out.reshape(scores.shape)
+        asked = np.zeros(self.maxima.shape[1], np.float32)
+        asked[columns[common]] = weights[common]
+        most = scores.max(1, initial=0) + self.maxima @ asked + 1e-5
+        order = np.argsort(-most)
+        found, known, least = np.zeros(scores.shape), 0, 0.0
+        step = -(-2 * NEIGHBOURS // BLOCK)
+        while known < len(order) and most[order[known]] >= least:
+            own = order[known : known + step]
+            own = own[most[own] >= least]
+            found[own] = scores[own] + self.blocks[own] @ asked
+            if but is not None:
+                found[own] = np.where(left_out[own], 0, found[own])
+            known, step = known + step, 4 * step
+            if found.size > NEIGHBOURS:
+                least = np.partition(found, -NEIGHBOURS, None)[-NEIGHBOURS]
+        found = found.reshape(-1)[: len(self.ids)]
+        places = np.flatnonzero((found >= least) & (found > 0))
+        places = places[np.lexsort((self.ids[places], -found[places]))][:NEIGHBOURS]
+        return places, found[places]
 
     def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples among the nearest; weights rise steeply towards equal texts."""
@@ -207,7 +257,9 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
     telling = (F.col("texts") >= MIN_TEXTS) & (surprise >= MIN_SURPRISE)
     weight = F.log((total + 1) / F.col("texts")) * F.when(telling, TELLING).otherwise(1.0)
-    known = term_counts(examples).select("term", weight.alias("weight")).toArrow().sort_by("term")
+    # Of word beginnings, which have odd numbers, only telling ones are terms.
+    terms = term_counts(examples).where(telling | (F.pmod("term", F.lit(2)) == 0))
+    known = terms.select("term", weight.alias("weight")).toArrow().sort_by("term")
     index = ExampleIndex(known["term"].to_numpy(), known["weight"].to_numpy())
 
     @F.arrow_udf("struct<terms: array<int>, weights: array<float>>")
@@ -222,7 +274,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
                 ["terms", "weights"],
             )
 
-    rows = examples.select("id", "toxic", vectors("text").alias("vector")).select("id", "toxic", "vector.*").orderBy("id").toArrow()
+    rows = examples.select("id", "toxic", vectors("text").alias("vector")).select("id", "toxic", "vector.*").toArrow().sort_by("id")
     index.fill(
         rows["id"].to_numpy(),
         rows["toxic"].to_numpy().astype(float),

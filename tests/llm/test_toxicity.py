@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from math import log, sqrt
 
 import numpy as np
 
@@ -70,6 +72,28 @@ def test_search_is_exact(spark, monkeypatch):
         assert np.allclose(found, np.sort(dense[:, terms] @ weights)[::-1][:5])
 
 
+def test_similarity_is_the_cosine_of_tf_idf(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TELLING", 1.0)
+    monkeypatch.setattr(toxicity, "MIN_SURPRISE", 1e9)  # words only
+    monkeypatch.setattr(toxicity, "FREQUENT", 20)
+    examples = _labelled(300, 5)
+    model = fit(spark.createDataFrame(examples, "doc_id long, text string, toxic int"))
+    spread = Counter(word for _, text, _ in examples for word in set(text.split()))
+
+    def vector(text):
+        own = {w: (1 + log(n)) * log((len(examples) + 1) / spread[w]) for w, n in Counter(text.split()).items() if w in spread}
+        length = sqrt(sum(v * v for v in own.values()))
+        return {w: v / length for w, v in own.items()}
+
+    vectors = {n: vector(text) for n, text, _ in examples}
+    for _, text, _ in _labelled(40, 6):
+        own = vector(text)
+        cosine = {n: sum(v * own.get(w, 0) for w, v in other.items()) for n, other in vectors.items()}
+        places, found = model.nearest(*model.vector(text))
+        assert np.allclose(found, sorted(cosine.values(), reverse=True)[: len(found)], atol=1e-5) and len(found) == 50
+        assert np.allclose([cosine[n] for n in model.ids[places].tolist()], found, atol=1e-5)
+
+
 def test_odd_rows(spark):
     model = _fitted(spark)
     scores = odd_documents(spark).select(toxicity.toxicity("text", model).alias("found")).collect()
