@@ -40,6 +40,14 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("row"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row_no``: ids may be missing or repeated.
+
+    The stages read written Parquet files, whose rows get the same numbers each time.
+    """
+    return _whole_rows(docs).select("row", F.monotonically_increasing_id().alias("row_no"), F.col("row.text").alias("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below `TOXIC`."""
     _in_small_batches(spark)
@@ -49,18 +57,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The first document of each group of near copies."""
     _in_small_batches(spark)
-    groups = ngram_join.similar_components(docs, width=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
-    others = groups.where("doc != component_id").select(F.col("doc").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = ngram_join.similar_components(rows, "row_no", width=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
+    others = groups.where("doc != component_id").select(F.col("doc").alias("row_no"))
+    return rows.join(others, "row_no", "left_anti").select("row.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Texts with personal data and disclosing terms replaced."""
     _in_small_batches(spark)
-    found = disclosure.personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc"])
-    joined = _whole_rows(docs).join(found, F.col("row.doc_id") == F.col("doc"), "left")
+    rows = _numbered(docs)
+    found = disclosure.personal_data(rows, "row_no").where("size(spans) > 0")
+    joined = rows.join(found, F.col("row_no") == F.col("doc"), "left")
     clean = disclosure.sanitise(F.coalesce("row.text", F.lit("")), "spans", "terms")
     text = F.when(F.col("doc").isNotNull(), clean).otherwise(F.col("row.text"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
