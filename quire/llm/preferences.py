@@ -51,8 +51,8 @@ def format_preferences(
     Returns one row per pair: ``pair, n_common_turns, prompt`` and, as lists of
     ``struct<text, learned>``, ``chosen`` and ``rejected``.  A side that has
     nothing after the prefix, or is missing, has an empty completion.  NULL
-    texts count as empty, NULL roles as ``user``; of rows that repeat a turn
-    the first by role and text counts; rows without a pair, side or turn number
+    texts count as empty, NULL roles as ``user``; equal messages
+    under one turn number count once, different ones all stay, by role and text; rows without a pair, side or turn number
     are left out.
     """
     side = F.struct(
@@ -65,16 +65,16 @@ def format_preferences(
         .where("pair IS NOT NULL AND is_chosen IS NOT NULL AND turn IS NOT NULL")
         .groupBy("pair", "turn")
         .agg(
-            F.min(F.when(F.col("is_chosen"), F.col("said"))).alias("chosen"),
-            F.min(F.when(~F.col("is_chosen"), F.col("said"))).alias("rejected"),
+            F.array_sort(F.collect_set(F.when(F.col("is_chosen"), F.col("said")))).alias("chosen"),
+            F.array_sort(F.collect_set(F.when(~F.col("is_chosen"), F.col("said")))).alias("rejected"),
         )
     )
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    spoken = lambda name: F.struct("turn", F.col(f"{name}.role").alias("role"), F.col(f"{name}.text").alias("text"))
+    differs = F.col("chosen") != F.col("rejected")
+    spoken = lambda name: F.transform(name, lambda said: F.struct("turn", said["role"].alias("role"), said["text"].alias("text")))
     listed = aligned.groupBy("pair").agg(
         F.min(F.when(differs, F.col("turn"))).alias("split"),
         *[
-            F.array_sort(F.collect_list(F.when(F.col(name).isNotNull(), spoken(name)))).alias(name)
+            F.array_sort(F.flatten(F.collect_list(spoken(name)))).alias(name)
             for name in ("chosen", "rejected")
         ],
     )
@@ -82,7 +82,7 @@ def format_preferences(
     after = lambda name: F.filter(name, lambda turn: turn["turn"] >= F.col("split"))
     return listed.select(
         "pair",
-        F.size(before).alias("n_common_turns"),
+        F.size(F.array_distinct(F.transform(before, lambda said: said["turn"]))).alias("n_common_turns"),
         rendered(_segments(before)).alias("prompt"),
         _segments(after("chosen")).alias("chosen"),
         _segments(after("rejected")).alias("rejected"),

@@ -82,11 +82,12 @@ def line_hash(line: Column) -> Column:
 
 def _lines(docs: DataFrame, id_col: str, host_col: str, text_col: str) -> DataFrame:
     """One row per document and distinct line with a word: its hash and words, and a hash of all lines."""
-    worded = F.filter(F.split(text_col, "\n"), lambda line: F.length(F.trim(line)) > 0)
+    spaced = F.transform(F.split(text_col, "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
+    worded = F.filter(spaced, lambda line: line != "")
     hashed = F.array_distinct(
         F.transform(
             worded,
-            lambda line: F.struct(line_hash(line).alias("line"), F.size(F.split(F.trim(line), r"\s+")).alias("words")),
+            lambda line: F.struct(line_hash(line).alias("line"), F.size(F.split(line, " ")).alias("words")),
         )
     )
     found = docs.select(

@@ -102,7 +102,7 @@ class LanguageField:
     def label(self, texts: list[list[str]]) -> Iterator[tuple[int, np.ndarray]]:
         """Number of each text and its words' probabilities, texts in any order."""
         known, changes = self.known, np.exp(self.changes).astype(np.float32)
-        order = sorted((n for n, words in enumerate(texts) if words), key=lambda n: -len(texts[n]))
+        order = sorted((n for n, words in enumerate(texts) if words and self.languages), key=lambda n: -len(texts[n]))
         while order:
             size = taken = 0
             while taken < len(order) and (not taken or size + len(texts[order[taken]]) <= WORDS_AT_ONCE):
@@ -175,7 +175,8 @@ def train(texts: list[tuple[str, str]]) -> LanguageField:
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> LanguageField:
     """Train on labelled texts, at most `MAX_TEXTS` of each language, chosen by a hash of the id.
 
-    Rows without text or language are left out.
+    Rows without text or language are left out.  Without any others no language is known,
+    and every text is `UNKNOWN`.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text")

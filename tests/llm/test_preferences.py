@@ -42,3 +42,15 @@ def test_odd_rows(spark):
     assert found[1]["prompt"] == "<|user|>\n<|end|>\n" and found[1]["good"] == "<|assistant|>\nlate<|end|>\n" and found[1]["bad"] == ""
     assert found[3]["prompt"] == "" and found[3]["chosen"] == []
     assert format_preferences(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_different_messages_of_one_turn_all_stay(spark):
+    # Made-up turns: the second has two messages on one side.
+    rows = [
+        (1, True, 0, "user", "Hello"), (1, False, 0, "user", "Hello"),
+        (1, True, 1, "assistant", "one"), (1, True, 1, "assistant", "two"), (1, True, 1, "assistant", "two"),
+        (1, False, 1, "assistant", "one"),
+    ]
+    found = _formatted(spark, rows)[1]
+    assert found["good"] == "<|assistant|>\none<|end|>\n<|assistant|>\ntwo<|end|>\n"
+    assert found["bad"] == "<|assistant|>\none<|end|>\n" and found["n_common_turns"] == 1
