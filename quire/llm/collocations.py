@@ -3,19 +3,17 @@
 Every text is cut into pieces and words.  The occurrences, sorted by piece and
 position, are written as a table.  One length of phrase after the other is then
 counted over the whole corpus: words, pairs, triples.  Before phrases grow, the
-table is semi-joined with the frequent phrases of the present length, so only
-occurrences in which every shorter run is frequent are extended.  Since the table
-is sorted, its merge join with itself on piece and next position takes one pass.
+table is semi-joined with the frequent phrases of the present length and written
+again, so only occurrences in which every shorter run is frequent are extended.  Since
+the table is sorted, its merge join with itself on piece and next position takes one
+pass.
 
-Words are told apart by 64-bit hashes, and a phrase is the sequence of its words'
-hashes.  The semi-join looks phrases up in a bit table of at most `MAX_BITS` bits.  An
-infrequent phrase that passes it costs time, but is not counted as frequent.
+Words and phrases are counted by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -24,62 +22,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quire.sources.tables import work_dir
+from quire.llm.pooled import ASKED, SLICE, Numbers, answered, dealt, kept_in_place, pack, phrase_keys, pooled, unpack
 
 BLOCK = 2_000_000  # words that a task gathers into rows
-MAX_BITS = 2**29
-_BUCKET = 32_768  # bits in one row of a bit table
 _HASH = 8  # bytes
-_MIX, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 _LOWEST_PERCENT = 50  # a phrase goes if a longer one has this share of its occurrences
 
 
-class _Numbers(dict):
-    """Numbers words from 1 as they come; 0 is the end of a piece."""
-
-    def __init__(self):
-        super().__init__({b".": 0})
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def occurrences(docs: DataFrame, text_col: str = "text", group_col: str = "lang") -> DataFrame:
-    """``part, words, hashes, codes``: the words of all texts in order, a block of texts a row.
+    """The words of all texts in order, a block of texts of one language a row.
 
-    ``codes`` has a 32-bit number for each word, its place in ``words``, and 0 where a piece ends.
+    Returns ``block, part`` (the language), ``words, hashes, codes`` and ``size``.  ``codes`` has the
+    place of each word in ``words``, from 1, and 0 where a piece ends; ``size`` is the number of words.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
+        parts: dict[str, tuple[int, Numbers, list[np.ndarray]]] = {}
         size = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for part, (numbers, codes) in parts.items():
-                words = list(numbers)[1:]
-                hashes = np.array([0, *map(xxh3_64_intdigest, words)], np.uint64).tobytes()
+            for part, (block, numbers, codes) in parts.items():
+                words, codes = list(numbers)[1:], np.concatenate(codes)
+                hashes = np.array([0, *map(xxh3_64_intdigest, words)], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array([block]),
                         pa.array([part]),
                         pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
-                        pa.array([hashes], pa.binary()),
-                        pa.array([np.concatenate(codes).tobytes()], pa.binary()),
+                        pa.array([pack(hashes)], pa.binary()),
+                        pa.array([pack(codes)], pa.binary()),
+                        pa.array([np.count_nonzero(codes)], pa.int64()),
                     ],
-                    ["part", "words", "hashes", "codes"],
+                    ["block", "part", "words", "hashes", "codes", "size"],
                 )
             parts.clear()
 
         for batch in batches:
-            for part, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            for place, part, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2).cast(pa.binary())):
                 data = text.as_py()
                 if not data:
                     continue
                 words = (data.translate(_BREAKS).replace(b".", b" . ") + b" .").lower().split()
                 if part not in parts:
-                    parts[part] = _Numbers(), []
-                numbers, codes = parts[part]
+                    parts[part] = place, Numbers(b"."), []
+                _, numbers, codes = parts[part]
                 codes.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 size += len(words)
                 if size >= BLOCK:
@@ -88,18 +75,11 @@ def occurrences(docs: DataFrame, text_col: str = "text", group_col: str = "lang"
         yield from rows()
 
     part = F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("part")
-    return docs.select(part, F.col(text_col).alias("text")).mapInArrow(
-        encode, "part string, words array<string>, hashes binary, codes binary"
+    return docs.select(F.monotonically_increasing_id().alias("place"), part, F.col(text_col).alias("text")).mapInArrow(
+        encode, "block long, part string, words array<string>, hashes binary, codes binary, size long"
     )
 
 
-def _written(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared folder; a file has few, since a reader takes a file's rows at once."""
-    path = work_dir(rows.sparkSession, f"occurrences-{uuid4().hex}")
-    rows.write.option("maxRecordsPerFile", 8).parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _phrases(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places where a phrase starts, the distinct phrases as rows of codes, and which one is at each place."""
     inside = codes != 0
@@ -113,112 +93,72 @@ def _phrases(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return starts, codes[starts[first][:, None] + np.arange(length)] if len(starts) else codes[:0].reshape(0, length), which
 
 
-def _slots(part: str, hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The bit of each phrase, given as a row of word hashes."""
-    mixed = np.full(len(hashes), crc32(part.encode("utf-8", "replace")), np.uint64)
-    for column in hashes.T:
-        mixed = (mixed ^ mixed >> _SHIFT) * _MIX + column
-    return (mixed ^ mixed >> _SHIFT) % np.uint64(bits)
+def _keys(part: str, phrases: np.ndarray) -> np.ndarray:
+    return phrase_keys(phrases, crc32(part.encode("utf-8", "replace")))
 
 
-def _column(phrases: np.ndarray) -> pa.Array:
-    """Rows of word hashes as binary values."""
-    size = phrases.shape[1] * _HASH
-    data = pa.py_buffer(np.ascontiguousarray(phrases).tobytes())
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(phrases), [None, data]).cast(pa.binary())
+def phrase_question(table: DataFrame, length: int, slices: int) -> DataFrame:
+    """Each block's distinct runs of ``length`` words within a piece, with their counts."""
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                block, part, hashes, codes = (column[at].as_py() for column in batch.columns)
+                _, phrases, which = _phrases(unpack(codes, np.int32), length)
+                keys = _keys(part, unpack(hashes, np.uint64)[phrases])
+                yield dealt(block, keys, np.bincount(which, minlength=len(keys)).astype(float)[:, None], slices)
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            part, hashes, codes = (batch.column(name)[row].as_py() for name in ("part", "hashes", "codes"))
-            yield part, np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32)
+    return table.select("block", "part", "hashes", "codes").mapInArrow(ask, ASKED)
 
 
-def word_counts(table: DataFrame) -> DataFrame:
-    """``part, phrase, word, n`` of every word of an `occurrences` table."""
+def keep_frequent(table: DataFrame, length: int, least: int, slices: int) -> DataFrame:
+    """The occurrences in which every run of ``length`` words is frequent, still sorted.
+
+    ``table`` has the ``answers`` to `phrase_question`.  A stretch of frequent runs becomes a piece of its
+    own.  Each frequent phrase also stands in one row of the whole table, in ``phrases`` (word hashes), with its
+    count in ``counts`` and, if it is a single word, the word in ``words``.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (part, hashes, codes) in enumerate(_blocks([batch])):
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                block, part, hashes, codes, answers = (column[0].as_py() for column in row.columns[:5])
+                hashes, codes = unpack(hashes, np.uint64), unpack(codes, np.int32)
+                starts, phrases, which = _phrases(codes, length)
+                count, first = answered(answers, _keys(part, hashes[phrases]), slices, 2).T
+                own = (count >= least) & (first > 0)
+                starts = starts[(count >= least)[which]]
+                # One word for each start; behind the last of a stretch, the rest of its run and an end.
+                sizes = np.where(np.diff(starts, append=-1) == 1, 1, length + 1)
+                within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                places = np.minimum(np.repeat(starts, sizes) + within, len(codes) - 1)
+                kept = np.where(within == length, 0, codes[places]).astype(np.int32)
+                words = row.column(5)[0].values.take(pa.array(phrases[own, 0] - 1)) if length == 1 else pa.array([], pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([part] * (len(hashes) - 1), pa.string()),
-                        _column(hashes[1:, None]),
-                        batch.column("words")[row].values,
-                        pa.array(np.bincount(codes, minlength=len(hashes))[1:]),
+                        pa.array([block]),
+                        pa.array([part]),
+                        pa.array([pack(hashes)], pa.binary()),
+                        pa.array([pack(kept)], pa.binary()),
+                        pa.array([hashes[phrases[own]].tobytes()], pa.binary()),
+                        pa.array([count[own].astype(np.int64)], pa.list_(pa.int64())),
+                        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
                     ],
-                    ["part", "phrase", "word", "n"],
+                    ["block", "part", "hashes", "codes", "phrases", "counts", "words"],
                 )
 
-    counted = table.mapInArrow(count, "part string, phrase binary, word string, n long")
-    return counted.groupBy("part", "phrase", "word").agg(F.sum("n").alias("n"))
-
-
-def phrase_counts(table: DataFrame, length: int) -> DataFrame:
-    """``part, phrase, n`` of every run of ``length`` words within a piece."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, hashes, codes in _blocks(batches):
-            _, phrases, which = _phrases(codes, length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(phrases), pa.string()), _column(hashes[phrases]), pa.array(np.bincount(which))],
-                ["part", "phrase", "n"],
-            )
-
-    counted = table.select("part", "hashes", "codes").mapInArrow(count, "part string, phrase binary, n long")
-    return counted.groupBy("part", "phrase").agg(F.sum("n").alias("n"))
-
-
-def _bit_table(frequent: DataFrame, length: int) -> np.ndarray:
-    """Bits of the frequent phrases, 16 for each and at most `MAX_BITS`."""
-    bits = min(MAX_BITS, max(_BUCKET, 1 << (16 * frequent.count()).bit_length()))
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(-1, length)
-            parts = np.array(batch.column(0).to_pylist(), object)
-            found = np.zeros(len(parts), np.uint64)
-            for part in set(parts):
-                found[parts == part] = _slots(part, hashes[parts == part], bits)
-            yield pa.record_batch({"slot": found.astype(np.int64)})
-
-    place = F.col("slot") + 1
-    rows = (
-        frequent.select("part", "phrase")
-        .mapInArrow(slots, "slot long")
-        .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    columns = ["block", "part", "hashes", "codes", "answers", *(["words"] if length == 1 else [])]
+    return table.select(columns).mapInArrow(
+        keep, "block long, part string, hashes binary, codes binary, phrases binary, counts array<long>, words array<string>"
     )
-    table = np.zeros((bits // _BUCKET, _BUCKET // 8), np.uint8)
-    for row in rows.toLocalIterator():
-        table[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return table.reshape(-1)
-
-
-def keep_frequent(table: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """The occurrences in which every run of ``length`` words is frequent, still sorted.
 
-    A stretch of such runs becomes a piece of its own.
-    """
-    bits = _bit_table(frequent, length)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, hashes, codes in _blocks(batches):
-            starts, phrases, which = _phrases(codes, length)
-            slots = _slots(part, hashes[phrases], len(bits) * 8).astype(np.int64)
-            starts = starts[(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)[which]]
-            # One word for each start; behind the last of a stretch, the rest of its run and an end.
-            sizes = np.where(np.diff(starts, append=-1) == 1, 1, length + 1)
-            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            at = np.minimum(np.repeat(starts, sizes) + within, len(codes) - 1)
-            kept = np.where(within == length, 0, codes[at]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part]), pa.array([hashes.tobytes()], pa.binary()), pa.array([kept.tobytes()], pa.binary())],
-                ["part", "hashes", "codes"],
-            )
-
-    return table.select("part", "hashes", "codes").mapInArrow(keep, "part string, hashes binary, codes binary")
+def _frequent(table: DataFrame, length: int) -> DataFrame:
+    """``part, phrase, n, word`` of the frequent phrases in a `keep_frequent` table."""
+    phrase = F.substring("phrases", F.col("at") * length * _HASH + 1, F.lit(length * _HASH))
+    rows = table.select("part", "phrases", "words", F.posexplode("counts").alias("at", "n"))
+    return rows.select("part", phrase.alias("phrase"), "n", F.get("words", "at").alias("word"))
 
 
 def _words_of(first: int, count: int) -> Column:
@@ -256,13 +196,16 @@ def collocations(
     one longer phrase are left out.  ``n`` counts all words of the language.  NULL and
     empty texts have no words; a NULL language counts as ``und``; a repeated row counts each time.
     """
-    table = _written(occurrences(docs, text_col, group_col))
-    words = word_counts(table).checkpoint()
-    totals = words.groupBy("part").agg(F.sum("n").alias("total"))
-    frequent = {1: words.where(F.col("n") >= least)}
-    for length in range(2, longest + 1):
-        table = _written(keep_frequent(table, frequent[length - 1], length - 1))
-        frequent[length] = phrase_counts(table, length).where(F.col("n") >= least).checkpoint()
+    parts = docs.rdd.getNumPartitions()
+    table = kept_in_place(occurrences(docs, text_col, group_col), parts)
+    totals = table.groupBy("part").agg(F.sum("size").alias("total")).checkpoint()
+    slices = 1 + (totals.agg(F.sum("total")).first()[0] or 0) // SLICE
+    frequent: dict[int, DataFrame] = {}
+    for length in range(1, longest + 1):
+        answers, _ = pooled(phrase_question(table, length, slices), slices, lambda sums, _: sums)
+        asked = table.join(answers, "block", "left")
+        table = kept_in_place(keep_frequent(asked, length, least, slices), parts)
+        frequent[length] = _frequent(table, length).checkpoint()
 
     found = _scored(frequent[2], frequent, 2)
     for length in range(3, longest + 1):
