@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from quire.llm.pooled import ASKED, SLICE, Numbers, answered, dealt, kept_in_place, pack, phrase_keys, pooled, unpack
 
-BLOCK = 2_000_000  # words that a task gathers into rows
+BLOCK = 1_000_000  # words that a task gathers into rows
 _HASH = 8  # bytes
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 _LOWEST_PERCENT = 50  # a phrase goes if a longer one has this share of its occurrences

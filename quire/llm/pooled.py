@@ -14,12 +14,13 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.sources.tables import work_dir
 
-SLICE = 2_000_000  # words for each slice of keys
+SLICE = 1_000_000  # words for each slice of keys
 ASKED = "block long, slice long, keys binary, values binary"
 _MIX, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 
@@ -50,13 +51,13 @@ def _order(keys: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Values byte by byte, all first bytes in front, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed values; all first bytes stand in front, then all second ones, since these are alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().reshape(-1).view(kind)
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().reshape(-1).view(kind)
 
 
 def kept_in_place(blocks: DataFrame, parts: int) -> DataFrame:
@@ -105,7 +106,7 @@ def pooled(
             {
                 "block": pa.array([*blocks.tolist(), None], pa.int64()),
                 "slice": pa.array([number] * (len(blocks) + 1), pa.int64()),
-                "found": pa.array([*(pack(part.T.reshape(-1)) for part in np.split(rows, cuts)), b""], pa.binary()),
+                "found": pa.array([*(pack(part.T.reshape(-1)) for part in np.split(rows, cuts)), None], pa.binary()),
                 "totals": pa.array([[]] * len(blocks) + [[*found.sum(0), float(len(found))]], pa.list_(pa.float64())),
             }
         )
