@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quire.sources.tables import work_dir
 
 SLICE = 1_000_000  # words for each slice of keys
-ASKED = "block long, slice long, keys binary, values binary"
+ASKED = "block long, slice long, width int, keys binary, values binary"
 _MIX, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 
 
@@ -60,6 +60,18 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().reshape(-1).view(kind)
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Columns of numbers that are multiples of an eighth, as integers no wider than they need."""
+    eighths = np.rint(8 * values.T.reshape(-1)).astype(np.int64)
+    size = next(size for size in (2, 4, 8) if size == 8 or np.abs(eighths).max(initial=0) < 2 ** (8 * size - 1))
+    return bytes([size]) + pack(eighths.astype(f"i{size}"))
+
+
+def unpack_numbers(data: bytes, width: int) -> np.ndarray:
+    """The columns again, a row for each key."""
+    return unpack(data[1:], np.dtype(f"i{data[0]}")).reshape(width, -1).T / 8
+
+
 def kept_in_place(blocks: DataFrame, parts: int) -> DataFrame:
     """The blocks as a table bucketed by block, so that joins move only the other side.
 
@@ -82,8 +94,8 @@ def pooled(
 ) -> tuple[DataFrame, np.ndarray]:
     """What all blocks together say of each block's keys.
 
-    ``asked`` has ``block, slice, keys, values``: distinct 64-bit keys and some doubles for
-    each.  The doubles of a key are added up and given to ``finish``, a row a key.
+    ``asked`` has rows of `dealt`: distinct 64-bit keys and some numbers for each, all of them
+    multiples of an eighth.  The numbers of a key are added up and given to ``finish``, a row a key.
     Returns ``block, answers``, with the finished rows in the order asked, behind each a 1 in
     the first block that asks for the key and else a 0; and the sums of all finished rows,
     each key counted once.
@@ -93,7 +105,7 @@ def pooled(
         order = np.argsort(table["block"].to_numpy(), kind="stable")
         blocks, number = table["block"].to_numpy()[order], int(table["slice"][0].as_py())
         keys = [unpack(table["keys"][int(row)].as_py(), np.uint64) for row in order]
-        values = [unpack(table["values"][int(row)].as_py(), np.float64).reshape(-1, len(own)).T for row, own in zip(order, keys)]
+        values = [unpack_numbers(table["values"][int(row)].as_py(), table["width"][0].as_py()) for row in order]
         _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         values = np.concatenate(values)
         sums = np.stack([np.bincount(which, column, len(first)) for column in values.T], 1)
@@ -106,7 +118,7 @@ def pooled(
             {
                 "block": pa.array([*blocks.tolist(), None], pa.int64()),
                 "slice": pa.array([number] * (len(blocks) + 1), pa.int64()),
-                "found": pa.array([*(pack(part.T.reshape(-1)) for part in np.split(rows, cuts)), None], pa.binary()),
+                "found": pa.array([*(pack_numbers(part) for part in np.split(rows, cuts)), None], pa.binary()),
                 "totals": pa.array([[]] * len(blocks) + [[*found.sum(0), float(len(found))]], pa.list_(pa.float64())),
             }
         )
@@ -127,8 +139,9 @@ def dealt(block: int, keys: np.ndarray, values: np.ndarray, slices: int) -> pa.R
         {
             "block": pa.array([block] * len(names), pa.int64()),
             "slice": pa.array(names),
+            "width": pa.array([values.shape[1]] * len(names), pa.int32()),
             "keys": pa.array([pack(keys[part]) for part in parts], pa.binary()),
-            "values": pa.array([pack(values[part].T.reshape(-1)) for part in parts], pa.binary()),
+            "values": pa.array([pack_numbers(values[part]) for part in parts], pa.binary()),
         }
     )
 
@@ -137,5 +150,5 @@ def answered(answers: list[dict], keys: np.ndarray, slices: int, width: int) ->
     """The answers to a block's question, a row for each key."""
     rows = np.zeros((len(keys), width))
     if len(keys):
-        rows[_order(keys, slices)[1]] = np.concatenate([unpack(part["found"], np.float64).reshape(width, -1).T for part in answers])
+        rows[_order(keys, slices)[1]] = np.concatenate([unpack_numbers(part["found"], width) for part in answers])
     return rows
