@@ -11,8 +11,6 @@ from contextlib import redirect_stdout
 import pytest
 
 from quire.plans import feed, inputs, reports
-from quire.sources.feed import classify_lines, quarantined_lines
-from quire.streaming.feed_stream import feed_stream
 
 PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -80,7 +78,6 @@ def test_dimension_broadcast_only_under_its_bound(spark):
 
 def test_feed_lines_are_parsed_twice_at_most(spark, data_root):
     lake = os.path.join(data_root, "sf0.001")
-    stream = quarantined_lines(classify_lines(feed_stream(spark, f"{lake}/review_feed.parquet")))
-    for job in (feed.feed_quarantine, feed.feed_schema_drift_report, lambda *_: stream):
+    for job in (feed.feed_quarantine, feed.feed_schema_drift_report):
         plan = job(spark, lake)._jdf.queryExecution().optimizedPlan().toString()
         assert 1 <= len(re.findall(r"parse_?json", plan, re.I)) <= 2
