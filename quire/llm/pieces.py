@@ -9,9 +9,9 @@ against its left neighbour, tries shorter pieces when they clash, steps back
 when none fits, and marks positions found impossible in a bit field so that
 none is tried twice.  The work is linear in the length of the text.
 
-Pieces never reach across the start of a word, so texts are cut there and the
-codes of frequent words are remembered (a bounded table in each Python
-worker).
+Pieces never reach across the start of a word, so texts are cut there.  Each
+different word of a batch is looked up once, and the codes of frequent words
+are remembered (a bounded table in each Python worker).
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,13 +72,13 @@ class PieceModel:
                 self._trie.add_word(piece, piece)
         self._trie.make_automaton()
         # A cut before a blank is safe when no piece holds a blank after another character.
-        crossing = any(re.search("[^ ] ", piece) for piece in self._ids)
-        self._word = re.compile("(?s).+" if crossing else " *[^ ]+| +")
+        self._crossing = any(re.search("[^ ] ", piece) for piece in self._ids)
+        self._surfaces = pa.array(self._surface, pa.string())
         self._prefixes = Remembered(
             lambda piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self._trie), None)
         )
         self._fits = Remembered(lambda pair: self._merge(pair[0] + pair[1]) == list(pair))
-        self._codes = Remembered(self._word_codes)
+        self._codes = Remembered(self._word_codes, size=400_000)  # at most some 150 MB in a worker
 
     def _merge(self, text: str) -> list[str]:
         """The model's own procedure, for strings of one or two pieces."""
@@ -108,16 +109,24 @@ class PieceModel:
     def split(self, text: str) -> list[str]:
         """The pieces of a normalised text, in order."""
         length = len(text)
-        # Most texts need few steps back, so their longest pieces are found in one go.
-        ahead = {end - len(piece) + 1: piece for end, piece in self._trie.iter_long(text)}
-        failed = bytearray(length // 8 + 1)
+        fits = self._fits
         pieces: list[str] = []
         left = ""
         at = 0
-        piece: str | None = (ahead.get(0) or text[0]) if text else None
+        for end, piece in self._trie.iter_long(text):  # mostly the longest pieces fit at once
+            if end - len(piece) + 1 != at or (left and not fits[left, piece]):
+                break
+            pieces.append(piece)
+            left = piece
+            at = end + 1
+        if at == length:
+            return pieces
+        ahead = {end - len(piece) + 1: piece for end, piece in self._trie.iter_long(text, at)}
+        failed = bytearray(length // 8 + 1)
+        piece: str | None = ahead.get(at) or text[at]
         while piece is not None:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not left or self._fits[left, piece]):
+            if not failed[end >> 3] >> (end & 7) & 1 and (not left or fits[left, piece]):
                 pieces.append(piece)
                 left = piece
                 at = end
@@ -133,8 +142,12 @@ class PieceModel:
         return pieces
 
     def _word_codes(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(word):
+        pieces = self.split(word)
+        ids = [self._ids.get(piece) for piece in pieces]
+        if None not in ids:
+            return array("i", ids).tobytes()
+        ids = []
+        for piece in pieces:
             known = self._ids.get(piece)
             if known is not None:
                 ids.append(known)
@@ -144,35 +157,64 @@ class PieceModel:
                 ids.append(self._unknown_id)
         return array("i", ids).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text, without begin or end ids."""
-        if not text:
-            return np.empty(0, np.int32)
-        normal = (" " + text if self._plain else self._normalize(text)).replace(SPACE, " ")
-        codes = self._codes
-        return np.frombuffer(b"".join([codes[word] for word in self._word.findall(normal)]), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of piece ids; control ids stand for nothing."""
-        surface = self._surface
-        if not self._wide_bytes[ids].any():
-            text = "".join([surface[i] for i in ids.tolist()])
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The normalised words of all texts, and where each text's words begin and end.
+
+        A text's first word is always an empty one, which stands for nothing.
+        """
+        if self._plain:
+            normal = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         else:
-            parts: list[str] = []
-            run = bytearray()
-            for i in ids.tolist():
-                if i in self._bytes:
-                    run.append(self._bytes[i])
-                    continue
-                if run:
-                    parts.append(_decode_bytes(run))
-                    run.clear()
-                parts.append(surface[i])
-            text = "".join(parts) + _decode_bytes(run)
-        if not text.startswith(" "):
-            return text
-        first = next(i for i in ids.tolist() if surface[i])  # only a piece's own blank is the added one
-        return text if first == self._unknown_id or first in self._bytes else text[1:]
+            normal = pa.array([self._normalize(text) if text else "" for text in texts.to_pylist()], pa.string())
+        normal = pc.replace_substring(normal, SPACE, " ")
+        # The first blank of every run becomes a mark to cut at; the word's code puts it back.
+        cuts = "^ " if self._crossing else " ( *)"
+        marked = pc.replace_substring_regex(normal, cuts, SPACE if self._crossing else SPACE + r"\1")
+        words = pc.split_pattern(marked, SPACE)
+        return words.flatten(), np.cumsum([0, *pc.list_value_length(words).to_pylist()])
+
+    def encode(self, texts: pa.Array, last: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts in a row, each text's followed by ``last``, and their bounds."""
+        words, bounds = self._words(texts)
+        different = words.dictionary_encode()
+        codes = [self._codes[" " + word] for word in different.dictionary.to_pylist()]
+        starts = np.cumsum([0, *map(len, codes)]) // 4
+        at = different.indices.to_numpy()
+        sizes = np.diff(starts)[at]
+        sizes[bounds[:-1]] = 0
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(starts[at] - ends[:-1], sizes) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(codes), np.int32)[places]
+        ids = np.insert(ids, np.repeat(ends[bounds[1:]], len(last)), last * len(texts))
+        return ids, ends[bounds] + len(last) * np.arange(len(bounds))
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of piece ids; control ids stand for nothing."""
+        pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self._surfaces.take(pa.array(ids)))
+        texts = pc.binary_join(pieces, "").to_pylist()
+        wide = np.concatenate([[0], np.cumsum(self._wide_bytes[ids])])[bounds]
+        for n in np.flatnonzero(np.diff(wide)):
+            texts[n] = self._decode_with_bytes(ids[bounds[n] : bounds[n + 1]])
+        for n, text in enumerate(texts):
+            if text.startswith(" "):  # only a piece's own blank is the added one
+                first = next(i for i in ids[bounds[n] : bounds[n + 1]] if self._surface[i])
+                if first != self._unknown_id and first not in self._bytes:
+                    texts[n] = text[1:]
+        return texts
+
+    def _decode_with_bytes(self, ids: np.ndarray) -> str:
+        """Joins pieces of which some are single bytes of longer characters."""
+        parts: list[str] = []
+        run = bytearray()
+        for i in ids.tolist():
+            if i in self._bytes:
+                run.append(self._bytes[i])
+                continue
+            if run:
+                parts.append(_decode_bytes(run))
+                run.clear()
+            parts.append(self._surface[i])
+        return "".join(parts) + _decode_bytes(run)
 
 
 def _decode_bytes(run: bytearray) -> str:
@@ -202,15 +244,11 @@ def encode_and_decode(text: Column | str, model_path: str, add_end: bool = True)
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
-        end = np.array([pieces.end_id] if add_end else [], np.int32)
+        last = [pieces.end_id] if add_end else []
         for texts in batches:
-            ids, decoded = [], []
-            for value in texts:
-                own = np.concatenate([pieces.encode(value.as_py() or ""), end])
-                ids.append(own)
-                decoded.append(pieces.decode(own))
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            codes = pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else end[:0])
-            yield pa.StructArray.from_arrays([codes, pa.array(decoded, pa.string())], ["ids", "decoded"])
+            ids, bounds = pieces.encode(texts.fill_null(""), last)
+            codes = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+            decoded = pa.array(pieces.decode(ids, bounds), pa.string())
+            yield pa.StructArray.from_arrays([codes, decoded], ["ids", "decoded"])
 
     return run(text)

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -38,17 +39,23 @@ def piece_model():
 def test_pieces_equal_the_library(piece_model, piece_library):
     parts = ["a", "b", " ", "  ", "▁", "\n", "\r", ");", "{", "é", "ß", "梦", "😀", "́", "the", "ing", "\x00"]
     texts = _random_texts(parts, 3000) + [t for t in ODD_TEXTS if t] + [" " * n for n in range(40)]
-    for text in texts:
+    found, bounds = piece_model.encode(pa.array(texts), [piece_model.end_id])
+    decoded = piece_model.decode(found, bounds)
+    for n, text in enumerate(texts):
         ids = piece_library.encode(text)
-        assert piece_model.encode(text).tolist() == ids, text[:80]
-        assert piece_model.decode(np.array(ids, np.int32)) == piece_library.decode(ids)
+        assert found[bounds[n] : bounds[n + 1]].tolist() == [*ids, piece_model.end_id], text[:80]
+        assert decoded[n] == piece_library.decode(ids)
 
 
 def test_any_ids_decode_like_the_library(piece_model, piece_library):
     chance = random.Random(3)
-    for _ in range(3000):
-        ids = [chance.choice([0, 1, 2, 35, 29871, chance.randint(3, 258), chance.randint(3, 31999)]) for _ in range(6)]
-        assert piece_model.decode(np.array(ids, np.int32)) == piece_library.decode(ids), ids
+    rows = [
+        [chance.choice([0, 1, 2, 35, 29871, chance.randint(3, 258), chance.randint(3, 31999)]) for _ in range(6)]
+        for _ in range(3000)
+    ]
+    decoded = piece_model.decode(np.array(sum(rows, []), np.int32), np.arange(0, 6 * len(rows) + 1, 6))
+    for ids, text in zip(rows, decoded):
+        assert text == piece_library.decode(ids), ids
 
 
 def test_piece_columns_on_odd_rows(spark, piece_library):
