@@ -4,9 +4,10 @@ Writes never overwrite a table in place.  The new version is written to a
 staging folder beside the target; only after that write succeeds is the
 current version renamed aside and the staging folder renamed into place.  A
 job that stops at any point therefore leaves either the old complete table or
-the new complete one: if it stops between the two renames, the next read, write
-or existence check finds both copies beside the empty place and finishes the
-swap.  The displaced version is kept beside the table as
+the new complete one: if it stops between the two renames, reads take the new
+copy from where it stands, and the next write finishes the swap.  Reads never
+move files, so they cannot disturb a running write; a table has one writer at a
+time.  The displaced version is kept beside the table as
 ``<table>.replaced-<run id>``: this library never deletes data it did not
 create in the same run, so retention of old versions is the operator's call.
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,28 @@ class TableCheckError(RuntimeError):
 
 
 def read_table(spark: SparkSession, path: str, format: str = DEFAULT_FORMAT) -> DataFrame:
-    """Scan a table directory, taking the schema from the files."""
-    finish_swap(spark, path)
-    return spark.read.format(format).load(path)
+    """Scan a table directory, taking the schema from the files.
+
+    A swap that stopped half way is read as if it were complete.
+    """
+    reader = spark.read.format(format)
+    runs = _open_swaps(spark, path)
+    if not runs:
+        return reader.load(path)
+    table = path.rstrip("/")
+    staging = f"{table}.staging-{runs[-1]}"
+    if not _exists(spark, table):
+        return reader.load(staging)
+    # Partitions that still wait to be moved in stand for those of the table.
+    waiting = _names(spark, f"{staging}/*=*")
+    settled = [name for name in _names(spark, f"{table}/*=*") if name not in waiting]
+    schema = reader.load(f"{table}.replaced-{runs[-1]}" if not settled else table).schema
+    parts = [
+        spark.read.format(format).schema(schema).option("basePath", base).load([f"{base}/{name}" for name in names])
+        for base, names in ((table, settled), (staging, waiting))
+        if names
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -65,12 +86,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table or file is there, after finishing a stopped swap.
+    """True when a table or file is there, also as the new copy of a stopped swap.
 
     With wildcards, true when anything matches.
     """
-    finish_swap(spark, path)
-    return bool(_names(spark, path)) if "*" in path else _exists(spark, path)
+    if "*" in path:
+        return bool(_names(spark, path))
+    return _exists(spark, path) or bool(_open_swaps(spark, path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -192,6 +214,13 @@ def _names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.globStatus(hpath) or [])
 
 
+def _open_swaps(spark: SparkSession, path: str) -> list[str]:
+    """Runs that moved a table or partitions aside but not yet all new ones in."""
+    table = path.rstrip("/")
+    runs = [name.rpartition(".replaced-")[2] for name in _names(spark, f"{table}.replaced-*")]
+    return [run for run in runs if _exists(spark, f"{table}.staging-{run}")]
+
+
 def finish_swap(spark: SparkSession, path: str) -> None:
     """Complete a swap that stopped half way.
 
@@ -201,15 +230,11 @@ def finish_swap(spark: SparkSession, path: str) -> None:
     and otherwise replaces the partitions it holds (see `replace_partitions`).
     """
     table = path.rstrip("/")
-    for old in _names(spark, f"{table}.replaced-*"):
-        run = old.rpartition(".replaced-")[2]
-        staging = f"{table}.staging-{run}"
-        if not _exists(spark, staging):
-            continue
+    for run in _open_swaps(spark, table):
         if _exists(spark, table):
             _move_partitions(spark, table, run)
         else:
-            _rename(spark, staging, table)
+            _rename(spark, f"{table}.staging-{run}", table)
 
 
 def _move_partitions(spark: SparkSession, path: str, run: str) -> None:
@@ -229,7 +254,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list[int])
     ``df`` holds all rows that the partitions ``column`` = ``values`` shall
     have; those it has no rows for end up empty, and others stay untouched.
     The new partitions are staged, checked and then moved in one by one.  A stop
-    on the way is made good by the next read or write of the table.
+    on the way is made good by the next write of the table; reads see all new partitions.
     """
     spark = df.sparkSession
     finish_swap(spark, path)
@@ -296,6 +321,7 @@ def publish_table(
     leave one definition.  The catalog entry points at the written files
     rather than copying them.  Returns ``SELECT * FROM name``.
     """
+    finish_swap(spark, path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=format)
     spark.catalog.refreshTable(name)

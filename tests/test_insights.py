@@ -9,6 +9,7 @@ from math import log
 
 import pytest
 
+from quire.operators.compare import table_changes
 from quire.plans import inputs, insights
 from quire.plans.intake import load_json_files
 from quire.plans.lake import read_source
@@ -69,13 +70,13 @@ def test_changes_turn_the_old_table_into_the_new(spark):
     old = {"a": ("x", 1.0), "b": (None, 2.0), "c": ("z", None), "d": ("same", 1.5)}
     new = {"a": ("x", 1.5), "b": ("y", None), "d": ("same", 1.5), "e": (None, None)}
     frames = [spark.createDataFrame([(k, *v) for k, v in table.items()], schema) for table in (old, new)]
-    rows = {row["review_id"]: row for row in insights.table_changes(*frames).collect()}
+    rows = {row["review_id"]: row for row in table_changes(*frames).collect()}
     assert {key: (row["change"], row["changed_columns"]) for key, row in rows.items()} == {
         "a": ("update", ["mean"]), "b": ("update", ["text", "mean"]), "c": ("delete", []), "e": ("insert", []),
     }
     applied = old | {key: (row["text"], row["mean"]) for key, row in rows.items()}
     assert {key: value for key, value in applied.items() if key not in rows or rows[key]["change"] != "delete"} == new
-    assert insights.table_changes(frames[0], frames[0]).isEmpty()
+    assert table_changes(frames[0], frames[0]).isEmpty()
 
 
 def test_json_files_load_once_as_they_arrive(spark, scratch_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,10 @@ def test_replaced_partitions_may_empty_and_survive_a_stop(spark, scratch_dir, mo
     with pytest.raises(KeyboardInterrupt):
         tables.replace_partitions(new, path, "part", [1, 2, 3])
     monkeypatch.undo()
-    found = {(row["id"], row["part"]) for row in read_table(spark, path).collect()}
-    assert found == {(0, 0), (4, 0), (8, 0), (100, 1), (101, 3)}
+    before = sorted(str(p) for p in Path(scratch_dir).rglob("*"))
+    found = lambda: {(row["id"], row["part"]) for row in read_table(spark, path).collect()}
+    assert found() == {(0, 0), (4, 0), (8, 0), (100, 1), (101, 3)}
+    assert sorted(str(p) for p in Path(scratch_dir).rglob("*")) == before, "reading moves nothing"
+    tables.finish_swap(spark, path)
+    assert found() == {(0, 0), (4, 0), (8, 0), (100, 1), (101, 3)}
     assert [name for name in os.listdir(scratch_dir) if ".staging-" in name] == []
