@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quire.plans import analytics, batch, feed, insights, refresh, reports, silver
+from quire.plans import analytics, batch, feed, insights, readership, refresh, reports, silver
 from quire.plans.lake import layout_for
 from quire.session import apply_recommended
 from quire.sources.tables import write_table
@@ -90,6 +90,8 @@ JOBS = {
     "feed_file_health": feed.feed_file_health,
     "author_rating_trend": reports.author_rating_trend,
     "reviewer_volume_outliers": reports.reviewer_volume_outliers,
+    "adjusted_book_ratings": readership.adjusted_book_ratings,
+    "match_printed_authors": readership.match_printed_authors,
 }
 
 

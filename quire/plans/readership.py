@@ -1,5 +1,6 @@
 """Jobs on who reads what and when: books with the same readers, ratings as they
-stood, reviews that others outrank, distinct readers and lasting shifts."""
+stood, reviews that others outrank, distinct readers, lasting shifts, ratings free of
+their reviewers' leniency, and authors for misspelt names."""
 
 from __future__ import annotations
 
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from quire.functions import parse_review_time, utc_date, utc_month_start
 from quire.operators.distinct_counts import daily_sketches, distinct_by_months, merged_sketches
+from quire.operators.leniency import adjusted_means
+from quire.operators.names import name_form, nearest_names
 from quire.operators.overlap import most_overlapping
 from quire.operators.running import outranked_by, running_sums
 from quire.operators.shifts import rating_runs
 from quire.operators.versions import incoming_versions, version_history
 from quire.plans import inputs
 from quire.plans.feed import feed_lines
-from quire.plans.lake import lake_work_dir
+from quire.plans.lake import lake_work_dir, read_source
 from quire.sources.feed import parse_feed
 from quire.sources.tables import path_exists, read_table, write_table
 
@@ -101,3 +104,25 @@ def rating_change_points(spark: SparkSession, lake_dir: str) -> DataFrame:
     stars = F.col("rating").cast("long")
     monthly = dated.groupBy("book_id", "month_start").agg(F.count("*").alias("n"), F.sum(stars).alias("s"), F.sum(stars * stars).alias("q"))
     return rating_runs(monthly)
+
+
+def adjusted_book_ratings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each book's mean rating, and its rating free of how lenient its reviewers are."""
+    clean = inputs.reviews_clean(spark, lake_dir)
+    found = adjusted_means(clean.select(F.col("book_id").alias("item"), F.col("user_id").alias("rater"), "rating"))
+    return found.select(
+        F.col("item").alias("book_id"),
+        F.col("ratings").alias("reviews"),
+        F.col("mean").alias("avg_rating"),
+        F.col("adjusted").alias("adjusted_rating"),
+    )
+
+
+def match_printed_authors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Authors for printed names that no author has exactly, but for two edits or the word order."""
+    authors = read_source(spark, lake_dir, "authors").where("name IS NOT NULL")
+    printed = read_source(spark, lake_dir, "books").where("author_name IS NOT NULL").groupBy("author_name")
+    missed = printed.agg(F.count("*").alias("listings")).join(authors, F.col("author_name") == authors["name"], "left_anti")
+    missed = missed.withColumn("form", name_form("author_name"))
+    found = nearest_names(missed, authors.select(name_form("name").alias("form"), F.col("author_id").alias("id")))
+    return missed.join(found, "form").select("author_name", "distance", F.col("ids").alias("author_ids"), "listings")
