@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from quire.llm.remembered import Remembered
 
 _NEVER = float("-inf")
+TEXTS_AT_ONCE = 500
 SPACE = "▁"  # how the models write a blank
 
 
@@ -78,7 +79,7 @@ class PieceModel:
             lambda piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self._trie), None)
         )
         self._fits = Remembered(lambda pair: self._merge(pair[0] + pair[1]) == list(pair))
-        self._codes = Remembered(self._word_codes, size=400_000)  # at most some 150 MB in a worker
+        self._codes = Remembered(self._word_codes, size=250_000)  # at most some 120 MB in a worker
 
     def _merge(self, text: str) -> list[str]:
         """The model's own procedure, for strings of one or two pieces."""
@@ -245,10 +246,14 @@ def encode_and_decode(text: Column | str, model_path: str, add_end: bool = True)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
         last = [pieces.end_id] if add_end else []
-        for texts in batches:
+
+        def coded(texts: pa.Array) -> pa.Array:
             ids, bounds = pieces.encode(texts.fill_null(""), last)
             codes = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-            decoded = pa.array(pieces.decode(ids, bounds), pa.string())
-            yield pa.StructArray.from_arrays([codes, decoded], ["ids", "decoded"])
+            return pa.StructArray.from_arrays([codes, pa.array(pieces.decode(ids, bounds), pa.string())], ["ids", "decoded"])
+
+        for texts in batches:
+            # Some texts at a time, since their words and pieces take many times their size.
+            yield pa.concat_arrays([coded(texts[n : n + TEXTS_AT_ONCE]) for n in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
 
     return run(text)
