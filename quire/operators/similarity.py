@@ -2,17 +2,18 @@
 
 A text's words are its lower-cased text split at runs of white space; its
 shingles are the distinct sequences of three consecutive words.  Pairs are
-found in three steps, all with built-in expressions:
+found in three steps:
 
 1. Texts with identical shingle sets are collapsed to one set, so the stock
    phrases shared by many reviews are compared once, not pairwise.
-2. Candidate pairs of distinct sets come from prefix filtering: order every
-   set's shingles rarest first (by the number of sets holding them, then by
-   text); two sets with Jaccard index at least t must share a shingle among
-   the first |s| - ceil(t * |s|) + 1 of each.  This is exact: no pair at or
-   above the threshold is missed.  Rare shingles come first, so the sets
-   meeting on a prefix shingle are few, and sizes too far apart to reach t
-   are skipped.
+2. Candidate pairs of distinct sets come from parts.  Two sets with Jaccard
+   index at least t differ in few shingles, say d.  Dealt over d + 1 parts by
+   their hashes, they hold the same shingles in at least one part, so they
+   share that part's sum of hashes.  This is exact: no pair at or above the
+   threshold is missed.  A part holds many shingles, so other sets hardly ever
+   share one, however common the single shingles are.  Those that do are told
+   apart by 64 bits that flip once for each shingle of a set: sets that differ
+   in d shingles differ in at most d bits.
 3. Every candidate's exact Jaccard index is computed from the shingle sets
    themselves, and pairs at or above the threshold are kept.
 
@@ -23,7 +24,11 @@ its size is the number of similar pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import whitespace_words
@@ -32,65 +37,108 @@ DEFAULT_THRESHOLD = 0.9
 _EPS = 1e-9
 
 
-def shingle_sets(df: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
-    """``id_col, shingles``: the sorted distinct word n-grams of each text.
+def _shingles(text: Column | str, n: int = 3) -> Column:
+    """The sorted distinct word n-grams of a text of at least ``n`` words.
 
-    Texts with fewer than ``n`` words have no shingles and are left out.
     Words hold no white space, so n-grams joined by a space are unambiguous.
     """
-    with_words = df.select(id_col, whitespace_words(text_col).alias("_w"))
+    # Through an array of one element, the text is split once and not for every n-gram.
     grams = F.transform(
-        F.sequence(F.lit(0), F.size("_w") - n),
-        lambda i: F.array_join(F.slice(F.col("_w"), i + 1, n), " "),
-    )
-    return with_words.where(F.size("_w") >= n).select(
-        id_col, F.array_sort(F.array_distinct(grams)).alias("shingles")
+        F.array(whitespace_words(text)),
+        lambda words: F.transform(
+            F.sequence(F.lit(0), F.size(words) - n), lambda i: F.array_join(F.slice(words, i + 1, n), " ")
+        ),
     )
+    return F.array_sort(F.array_distinct(grams[0]))
 
 
-def _prefix_tokens(sets: DataFrame, threshold: float) -> DataFrame:
-    """``set_key, size, token``: the prefix shingles of every set."""
-    tokens = sets.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = tokens.join(freq, "token").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("set_key").orderBy("_df", "token"))
-    )
-    # The tolerance keeps float rounding (0.9 * 70 = 63.00000000000001) from
-    # shortening a prefix.
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(_EPS)) + 1
-    return ranked.where(F.col("_rank") <= prefix_len).select("set_key", "size", "token")
+def shingle_sets(df: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
+    """``id_col, shingles``: the sorted distinct word n-grams of each text.
+
+    Texts with fewer than ``n`` words have no shingles and are left out.
+    """
+    return df.where(F.size(whitespace_words(text_col)) >= n).select(id_col, _shingles(text_col, n).alias("shingles"))
+
+
+def _numbers_of_parts(most: int) -> np.ndarray:
+    """Every number up to ten, then steps of a tenth, so that long texts are dealt out few times."""
+    numbers = [1]
+    while numbers[-1] < most:
+        numbers.append(max(numbers[-1] + 1, numbers[-1] * 11 // 10))
+    return np.array(numbers)
+
+
+def _part_sums(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn rows ``set_key, hashes`` into ``part, set_key, size, bits``, one row for each part of a set."""
+
+    def parts_needed(size: np.ndarray) -> np.ndarray:
+        """One more than the shingles in which a set and a similar one, at least as large, can differ."""
+        return np.floor(size * (1 - threshold) / threshold + _EPS).astype(np.int64) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A set of n shingles reaches at most n / (n + 1) with a different one.
+            sizes = np.diff(batch.column(1).offsets.to_numpy())
+            keys, lists = batch.filter(pa.array(sizes >= threshold * (sizes + 1) - _EPS)).columns
+            if not len(keys):
+                continue
+            sizes = np.diff(lists.offsets.to_numpy())
+            hashes = lists.flatten().to_numpy().view(np.uint64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            flips = np.uint64(1) << (hashes >> np.uint64(58))
+            bits = np.bitwise_xor.reduceat(flips, np.r_[0, np.cumsum(sizes)[:-1]]).view(np.int64)
+            # A set meets smaller ones in their number of parts, and larger ones in its own.
+            needed = parts_needed(sizes)
+            numbers = _numbers_of_parts(needed.max())
+            low = np.searchsorted(numbers, parts_needed(np.ceil(sizes * threshold - _EPS)))
+            high = np.searchsorted(numbers, needed)
+            for step in range((high - low).max() + 1):
+                dealt = np.where(low + step <= high, numbers[np.minimum(low + step, high)], 0)
+                first = np.cumsum(dealt) - dealt
+                inside = dealt[owner] > 0
+                own, shingles = owner[inside], hashes[inside]
+                sums = np.zeros(dealt.sum(), np.uint64)
+                np.add.at(sums, first[own] + (shingles % dealt[own].astype(np.uint64)).astype(np.int64), shingles)
+                sets = np.repeat(np.arange(len(sizes)), dealt)
+                place = (dealt[sets] << 32) + np.arange(len(sets)) - first[sets]
+                part = sums + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                columns = [part.view(np.int64), keys.take(pa.array(sets)), sizes[sets].astype(np.int32), bits[sets]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "set_key", "size", "bits"])
+
+    return run
 
 
 def _similar_sets(df: DataFrame, id_col: str, text_col: str, threshold: float) -> tuple[DataFrame, DataFrame]:
     """``set_key, _id`` of every text, and ``key_a, key_b, similarity`` of similar distinct sets."""
-    shingled = shingle_sets(df, id_col, text_col)
-    # The sets feed several joins; checkpointing them to the shared checkpoint
-    # folder computes the shingles once and cuts the lineage there.
-    keyed = shingled.withColumn("set_key", F.sha2(F.to_json("shingles"), 256)).checkpoint()
-    sets = keyed.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
-    members = keyed.select("set_key", F.col(id_col).alias("_id"))
-
-    # A set of n shingles reaches at most n / (n + 1) with a different one.
-    size = F.size("shingles")
-    prefixes = _prefix_tokens(sets.where(size >= F.lit(threshold) * (size + 1) - F.lit(_EPS)), threshold)
+    texts = df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where(F.size(whitespace_words("text")) >= 3)
+    digest = F.unhex(F.sha2(F.to_json(_shingles("text")), 256))
+    # The texts feed several joins; checkpointing them to the shared checkpoint
+    # folder reads and cleans them once and cuts the lineage there.
+    keyed = texts.withColumn("set_key", F.substring(digest, 1, 16)).checkpoint()
+    members = keyed.select("set_key", "_id")
+    sets = keyed.groupBy("set_key").agg(F.first("text").alias("text"))
+
+    hashes = F.transform(_shingles("text"), lambda shingle: F.xxhash64(shingle))
+    parts = sets.select("set_key", hashes.alias("hashes")).mapInArrow(
+        _part_sums(threshold), "part long, set_key binary, size int, bits long"
+    )
     reachable = F.least("x.size", "y.size") >= F.lit(threshold) * F.greatest("x.size", "y.size") - F.lit(_EPS)
+    differing = (F.col("x.size") + F.col("y.size")) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(_EPS)
+    close = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= differing
     candidates = (
-        prefixes.alias("x")
-        .join(prefixes.alias("y"), "token")
-        .where((F.col("x.set_key") < F.col("y.set_key")) & reachable)
+        parts.alias("x")
+        .join(parts.alias("y"), "part")
+        .where((F.col("x.set_key") < F.col("y.set_key")) & reachable & close)
         .select(F.col("x.set_key").alias("key_a"), F.col("y.set_key").alias("key_b"))
         .dropDuplicates()
     )
-    sa = sets.select(F.col("set_key").alias("key_a"), F.col("shingles").alias("sh_a"))
-    sb = sets.select(F.col("set_key").alias("key_b"), F.col("shingles").alias("sh_b"))
+    sa = sets.select(F.col("set_key").alias("key_a"), F.col("text").alias("text_a"))
+    sb = sets.select(F.col("set_key").alias("key_b"), F.col("text").alias("text_b"))
+    compared = candidates.join(sa, "key_a").join(sb, "key_b")
+    compared = compared.select("key_a", "key_b", _shingles("text_a").alias("sh_a"), _shingles("text_b").alias("sh_b"))
     inter = F.size(F.array_intersect("sh_a", "sh_b"))
     union = F.size("sh_a") + F.size("sh_b") - inter
-    scored = (
-        candidates.join(sa, "key_a")
-        .join(sb, "key_b")
-        .select("key_a", "key_b", (inter / union).alias("similarity"))
-        .where(F.col("similarity") >= F.lit(threshold))
-    )
+    scored = compared.select("key_a", "key_b", (inter / union).alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
     return members, scored
 
 

@@ -7,9 +7,12 @@ import os
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quire.operators import similarity
 from quire.operators.similarity import near_duplicate_pairs
 from quire.plans import analytics, inputs
 
@@ -189,3 +192,14 @@ def test_copies_are_linked_once(spark):
     found = near_duplicate_links(spark.createDataFrame(texts, "review_id string, review_text string")).collect()
     pairs = {(row["review_id_a"], row["review_id_b"]): row["similarity"] for row in found}
     assert pairs == {**{("r00", f"r{n:02}"): 1.0 for n in range(1, 50)}, ("r00", "s"): 57 / 59}
+
+
+def test_candidate_search_exchanges_few_rows(spark):
+    """Few rows for each text, none of them holding words, and no other text met for common phrases."""
+    chance = np.random.default_rng(3)
+    hashes = chance.integers(-(2**63), 2**63 - 1, 500)  # shingles that all sets choose from
+    sets = [(str(i).encode(), chance.choice(hashes, 100, replace=False).tolist()) for i in range(300)]
+    batch = pa.RecordBatch.from_pylist([{"set_key": key, "hashes": shingles} for key, shingles in sets])
+    parts = pa.Table.from_batches(similarity._part_sums(0.9)(iter([batch])))
+    assert parts.num_rows < 300 * 100 / 3
+    assert len(set(parts["part"].to_pylist())) > 0.99 * parts.num_rows
