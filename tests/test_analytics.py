@@ -194,6 +194,27 @@ def test_copies_are_linked_once(spark):
     assert pairs == {**{("r00", f"r{n:02}"): 1.0 for n in range(1, 50)}, ("r00", "s"): 57 / 59}
 
 
+def _edited_texts(sizes):
+    """Made-up texts, each with copies in which more and more words are changed."""
+    chance = np.random.default_rng(7)
+    texts = []
+    for size in sizes:
+        words = chance.integers(0, 400, size).tolist()
+        for edits in range(5):
+            for at in chance.integers(0, size, edits).tolist():
+                words[at] = int(chance.integers(400, 800))
+            texts.append((f"{size}-{edits}", " ".join(f"w{w}" for w in words)))
+    return texts
+
+
+def test_links_of_edited_texts_of_all_lengths(spark):
+    texts = _edited_texts([11, 12, 20, 29, 30, 47, 65, 92, 120, 200, 333, 600, 1500])
+    expected = {pair: pytest.approx(found) for pair, found in _brute_pairs(texts, 0.9).items()}
+    rows = near_duplicate_pairs(spark.createDataFrame(texts, "review_id string, review_text string")).collect()
+    assert len(expected) > 30
+    assert {(r[0], r[1]): r[2] for r in rows} == expected
+
+
 def test_candidate_search_exchanges_few_rows(spark):
     """Few rows for each text, none of them holding words, and no other text met for common phrases."""
     chance = np.random.default_rng(3)
