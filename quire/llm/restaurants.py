@@ -1,6 +1,6 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-Every frequent word has a restaurant for the words that follow it, and all of
+Every word has a restaurant for the words that follow it, and all of
 these share one parent.  The words seen are customers; those who open a new table
 send one customer to the parent, whose own new tables are served from a uniform
 vocabulary with one place for unknown words.  How many tables a dish has is
@@ -25,7 +25,7 @@ from quire.llm.pooled import ASKED, SLICE, Numbers, answered, dealt, kept_in_pla
 
 DISCOUNT = 0.75
 STRENGTH = 1.0
-LEAST_SEEN = 1000  # occurrences of a word that has a restaurant of its own
+LEAST_SEEN = 1  # occurrences of a word that has a restaurant of its own
 DRAWS = 8  # so that means are multiples of an eighth, as exchanged
 BLOCK = 1_000_000  # tokens coded together
 _EXACT = 128  # customers up to which the number of tables is drawn from its exact distribution
@@ -130,7 +130,7 @@ class _Block:
         return dealt(self.row["block"], self.hashes, counts[:, None], self.slices)
 
     def find_pairs(self) -> None:
-        """Distinct pairs of a frequent word and the next, and which one ends at each token (or -1)."""
+        """Distinct pairs of a known word and the next, and which one ends at each token (or -1)."""
         before = np.r_[np.int32(0), self.codes[:-1]]
         inside = self.seen[before] >= self.least_seen
         cells = before[inside].astype(np.int64) * len(self.hashes) + self.codes[inside]

@@ -87,3 +87,11 @@ def test_held_out_texts_are_better_predicted(spark):
     got = {r["doc"]: r for r in restaurants.text_scores(docs, _learn(), least_seen=20).collect()}
     held = [got[n] for n, _ in rows if n % 3 == 0]
     assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
+
+
+def test_rare_words_tell_what_follows(spark):
+    """Made-up texts: each word stands in four of them, always before the same other one."""
+    rows = [(n, f"a{n // 6} b{n // 6}") for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    held = [r for r in restaurants.text_scores(docs, _learn()).collect() if r["doc"] % 3 == 0]
+    assert sum(r["score"] for r in held) > 0.7 * sum(r["base_score"] for r in held)
