@@ -18,7 +18,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quire.functions import date_start_instant, parse_review_time, utc_date
 from quire.operators.bridge import author_bridge
@@ -39,6 +38,7 @@ from quire.sources.feed import (
 from quire.sources.tables import is_file, path_exists, read_table, write_table
 
 LATENESS_LIMIT = "2 days"
+LINE_GROUPS = 512  # groups in which a batch's lines are compared
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,19 +67,17 @@ def silver_rows_stream(spark: SparkSession, silver_dir: str) -> DataFrame:
 def first_delivered_rows(lines: DataFrame) -> DataFrame:
     """Accepted rows of a line stream, each line text's first delivery only.
 
-    The state per distinct line is one number, keyed by the line's SHA-256;
-    the feed is read in seq_no order, so the first delivery is the lowest
-    seq_no whatever the gap between deliveries.
+    Within a batch the lowest seq_no of a line stays; lines of earlier batches are
+    known by their SHA-256, which is all that the state holds of them.  The feed is
+    read in seq_no order, so the first delivery is the lowest seq_no whatever the gap
+    between deliveries.
     """
-    classified = classify_lines(lines).withColumn("_line_key", F.sha2("line", 256))
+    classified = classify_lines(lines).withColumn("_line_key", F.unhex(F.sha2("line", 256)))
     keyed = accepted_rows(classified, keep=("_line_key",))
-    return keyed.groupBy("_line_key").applyInPandasWithState(
-        state_functions.first_delivery,
-        outputStructType=FEED_ROWS_SCHEMA,
-        stateStructType="first_seq long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    firsts = keyed.groupBy(F.pmod(F.xxhash64("_line_key"), F.lit(LINE_GROUPS))).applyInArrow(
+        state_functions.first_deliveries, keyed.schema
     )
+    return firsts.dropDuplicates(["_line_key"]).select(*state_functions.FEED_ROW_COLUMNS)
 
 
 def start_ingest(

@@ -1,7 +1,7 @@
-"""Per-group state functions of the streaming jobs.
+"""Per-group functions of the streaming jobs.
 
 They run in Python workers.  The module is pickled by value, so workers need
-only pandas, not this package.
+only pandas and Arrow, not this package.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -28,21 +29,11 @@ FEED_ROW_COLUMNS = (
 )
 
 
-def first_delivery(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the lowest-seq_no row of a line never seen before; remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        cand = pdf.loc[[pdf["seq_no"].idxmin()]]
-        if best is None or cand["seq_no"].iloc[0] < best["seq_no"].iloc[0]:
-            best = cand
-    state.update((int(best["seq_no"].iloc[0]),))
-    yield best[list(FEED_ROW_COLUMNS)]
+def first_deliveries(lines: pa.Table) -> pa.Table:
+    """The lowest-seq_no row of each distinct line."""
+    lines = lines.sort_by("seq_no")
+    first = ~lines.select(["_line_key"]).to_pandas().duplicated()
+    return lines.filter(pa.array(first))
 
 
 # Time after its first delivery in which a change of a review counts as early.

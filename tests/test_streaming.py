@@ -8,12 +8,14 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quire.plans.reference_sql import reference_sql
 from quire.sources.feed import FEED_ROWS_SCHEMA
 from quire.streaming import feed_stream as fs
+from quire.streaming import state_functions
 
 from .conftest import duck_views
 from .feed_model import classify, review_time
@@ -167,3 +169,11 @@ def test_book_stats_and_window_counts_resume_across_restarts(spark, data_root, f
             want[start][0 if t < start + timedelta(days=3) else 1] += 1
     counts = {r[0]: [r[2], r[3]] for r in fs.window_counts_from_updates(spark, out["counts"]).collect()}
     assert counts == dict(want)
+
+
+def test_lines_are_compared_in_groups_not_one_by_one():
+    """Made-up lines: one call finds the first delivery of each of several lines."""
+    lines = pa.table({"_line_key": [b"a", b"b", b"a", b"c", b"b"], "seq_no": [5, 2, 3, 9, 4]})
+    found = state_functions.first_deliveries(lines).to_pylist()
+    assert {row["_line_key"]: row["seq_no"] for row in found} == {b"a": 3, b"b": 2, b"c": 9}
+    assert len(found) == 3
