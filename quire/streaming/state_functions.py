@@ -52,26 +52,28 @@ def early_edits(
         first_seq, first_at, _ = state.get
         state.update((first_seq, first_at, None))
         return
-    lines = pd.concat([pdf[["seq_no", "micros", "rating"]] for pdf in batches]).sort_values("seq_no")
-    lines["rating"] = lines["rating"].astype("Int32")
+    # Most reviews come once: plain values, and a frame only where there is something to tell.
+    columns = ("seq_no", "micros", "rating")
+    lines = [line for pdf in batches for line in zip(*(pdf[name].tolist() for name in columns))]
+    lines = sorted(((seq, at, None if pd.isna(rating) else int(rating)) for seq, at, rating in lines), key=lambda line: line[0])
     if not state.exists:
-        first = lines.iloc[0]
-        lines = lines.iloc[1:]
-        rating = None if pd.isna(first["rating"]) else int(first["rating"])
-        state.update((int(first["seq_no"]), int(first["micros"]), rating))
-        week_over = (int(first["micros"]) + EARLY_MICROS) // 1000 + 1
+        first, *lines = lines
+        state.update(first)
+        week_over = (first[1] + EARLY_MICROS) // 1000 + 1
         if week_over > state.getCurrentWatermarkMs():
             state.setTimeoutTimestamp(week_over)
+    if not lines:
+        return
     first_seq, first_at, first_rating = state.get
-    early = lines[lines["micros"] <= first_at + EARLY_MICROS]
-    if len(early):
+    early = [(seq, rating) for seq, at, rating in lines if at <= first_at + EARLY_MICROS]
+    if early:
         yield pd.DataFrame(
             {
                 "review_id": key[0],
                 "first_seq_no": first_seq,
-                "seq_no": early["seq_no"].to_numpy(),
+                "seq_no": [seq for seq, _ in early],
                 "first_rating": pd.array([first_rating] * len(early), "Int32"),
-                "rating": early["rating"].array,
+                "rating": pd.array([rating for _, rating in early], "Int32"),
             }
         )
 
