@@ -70,14 +70,20 @@ def first_delivered_rows(lines: DataFrame) -> DataFrame:
     Within a batch the lowest seq_no of a line stays; lines of earlier batches are
     known by their SHA-256, which is all that the state holds of them.  The feed is
     read in seq_no order, so the first delivery is the lowest seq_no whatever the gap
-    between deliveries.
+    between deliveries.  Lines are parsed once they are dealt to groups, since one task
+    may have read them all from one large file.
     """
-    classified = classify_lines(lines).withColumn("_line_key", F.unhex(F.sha2("line", 256)))
-    keyed = accepted_rows(classified, keep=("_line_key",))
+    keyed = lines.select("seq_no", "received_at", "line", F.unhex(F.sha2("line", 256)).alias("_line_key"))
     firsts = keyed.groupBy(F.pmod(F.xxhash64("_line_key"), F.lit(LINE_GROUPS))).applyInArrow(
         state_functions.first_deliveries, keyed.schema
     )
-    return firsts.dropDuplicates(["_line_key"]).select(*state_functions.FEED_ROW_COLUMNS)
+    accepted = accepted_rows(classify_lines(firsts), keep=("_line_key",))
+    return accepted.dropDuplicates(["_line_key"]).select(*state_functions.FEED_ROW_COLUMNS)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines of a line stream, with the reason; dealt to many tasks before parsing."""
+    return quarantined_lines(classify_lines(lines.repartition("seq_no")))
 
 
 def start_ingest(
@@ -92,7 +98,7 @@ def start_ingest(
     """Start the ingest queries (accepted rows, quarantine); return them."""
     lines = feed_stream(spark, feed_path, max_files_per_trigger)
     rows = first_delivered_rows(lines)
-    bad = quarantined_lines(classify_lines(lines))
+    bad = rejected_lines(lines)
 
     def sink(df: DataFrame, out: str, name: str):
         writer = (

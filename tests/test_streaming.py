@@ -48,6 +48,14 @@ def _split_feed(spark, d, root, parts):
     return files
 
 
+def test_lines_of_one_large_file_are_dealt_out_before_parsing(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "review_feed.parquet"))
+    for found in (fs.first_delivered_rows(lines), fs.rejected_lines(lines)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+        dealt = max(plan.rfind(step) for step in ("flatmapgroups", "repartition"))
+        assert -1 < plan.rfind("parsejson") < dealt  # steps nearer to the input stand lower
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_ingest_resumes_without_loss_or_duplicates(spark, data_root, folder, scratch_dir):
     d = os.path.join(data_root, folder)
