@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators.compare import table_changes
 from quire.plans import inputs, insights
 from quire.plans.intake import load_json_files
 from quire.plans.lake import read_source
+from quire.sources.tables import TableCheckError
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -30,6 +32,23 @@ def test_every_raw_row_has_one_fate(spark, data_root, folder):
         assert row["fate"] != "published" or row["book_id"] in books
 
 
+def test_fates_read_the_feature_table_once(spark, data_root, monkeypatch):
+    lake, reads = os.path.join(data_root, "sf0.01"), spark.sparkContext.accumulator(0)
+    features = inputs.features_v1(spark, lake).select("review_id").collect()
+
+    def read(review_id):
+        reads.add(1)
+        return review_id
+
+    gold = spark.createDataFrame(features).select(F.udf(read)("review_id").alias("review_id"))
+    monkeypatch.setattr(inputs, "features_v1", lambda *_: gold)
+    insights.review_fates(spark, lake)
+    assert reads.value == len(features)
+    monkeypatch.setattr(inputs, "features_v1", lambda *_: gold.union(gold.limit(1)))
+    with pytest.raises(TableCheckError):
+        insights.review_fates(spark, lake)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_records_hold_earlier_reviews_only(spark, data_root, folder):
     rows = insights.point_in_time_features(spark, os.path.join(data_root, folder)).collect()
