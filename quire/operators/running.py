@@ -37,14 +37,15 @@ def outranked_by(rows: DataFrame, row_id: str, group: str, micros: str, value: s
     NULL is the smallest value and equal to itself.  Rows without a time are left out.
     A value is larger than another if it has a 1 in the highest binary place in which they
     differ.  So for each place, rows are counted among those that agree in all higher
-    places, and no pair of rows is ever formed.
+    places, and no pair of rows is ever formed.  A group needs only the places of its own
+    largest value.
     """
     timed = rows.where(F.col(micros).isNotNull()).select(row_id, group, micros, F.col(value).cast("long").alias("value"))
-    low, high = timed.agg(F.min("value"), F.max("value")).first()
-    low, high = (0, 0) if low is None else (low, high)
-    number = F.coalesce(F.col("value") - F.lit(low) + 1, F.lit(0))
-    places = F.explode(F.sequence(F.lit(0), F.lit((high - low + 1).bit_length() - 1))).alias("place")
-    split = timed.select(row_id, group, micros, number.alias("number"), places)
+    low = timed.agg(F.min("value")).first()[0] or 0
+    numbered = timed.select(row_id, group, micros, F.coalesce(F.col("value") - F.lit(low) + 1, F.lit(0)).alias("number"))
+    largest = numbered.groupBy(group).agg(F.max("number").alias("largest"))
+    places = F.explode(F.sequence(F.lit(0), F.length(F.bin("largest")) - 1)).alias("place")
+    split = numbered.join(largest, group).select(row_id, group, micros, "number", places)
     above = F.expr("shiftright(number, place + 1)")
     one = F.expr("shiftright(number, place) & 1")
     split = split.select(row_id, group, micros, "place", above.alias("above"), one.alias("one"), one.alias("larger"))

@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quire.operators import running
 from quire.operators.compare import differing_rows
 from quire.operators.overlap import most_overlapping
 from quire.operators.running import outranked_by
@@ -55,6 +56,15 @@ def test_outranked_by_equals_brute_force(spark):
     assert {r[0]: r[1] for r in outranked_by(table, "id", "g", "t", "v").collect()} == want
 
 
+def test_one_popular_review_adds_no_work_for_other_books(spark, monkeypatch):
+    rows = [(n, f"book {n // 2}", n, 0) for n in range(100)] + [(100, "hit", 0, 2**30), (101, "hit", 1, 0)]
+    split = []
+    monkeypatch.setattr(running, "running_sums", lambda df, *a, sums=running.running_sums: sums(split.append(df) or df, *a))
+    counted = outranked_by(spark.createDataFrame(rows, "id long, book string, t long, votes int"), "id", "book", "t", "votes")
+    assert {tuple(row) for row in counted.collect()} == {(n, int(n == 101)) for n in range(102)}
+    assert split[0].where("book <> 'hit'").count() == 100
+
+
 def test_differing_rows(spark):
     chance = random.Random(2)
     value = lambda: chance.choice([None, "", " ", "a", "A", "é", "é"])
