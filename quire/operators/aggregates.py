@@ -60,21 +60,28 @@ def with_aggregates(curated: DataFrame, features: DataFrame) -> DataFrame:
     """Curated rows with per-book, per-author and overall word statistics.
 
     The grain of ``curated`` is kept.  The overall statistics are exactly one
-    row of four numbers, so they are broadcast, within the same plan.
+    row of four numbers, so they are broadcast, within the same plan.  Author
+    averages travel with their books, so whole reviews are joined by book_id
+    only, by which curation has dealt them out already.  Every curated row has
+    a book_id, since curation joins by it.
     """
-    books = book_review_counts(curated)
-    authors = author_avg_rating(curated).select(
-        "author_id", F.col("avg_rating").alias("author_avg_rating")
+    by_author = author_avg_rating(curated).select("author_id", "avg_rating")
+    credits = curated.where(F.col("author_id").isNotNull()).select("book_id", "author_id").distinct()
+    credited = (
+        credits.join(by_author, "author_id")
+        .groupBy("book_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("author_id", "avg_rating"))).alias("author_ratings"))
     )
+    books = book_review_counts(curated).join(credited, "book_id", "left")
     overall = word_count_stats(features).select(
         "min_words", "max_words", F.col("avg_words").cast("double").alias("avg_words"), "total_words"
     )
-    out = curated.join(books, "book_id", "left").join(authors, "author_id", "left").crossJoin(F.broadcast(overall))
+    out = curated.join(books, "book_id", "left").crossJoin(F.broadcast(overall))
     return out.select(
         *curated.columns,
         "avg_rating_per_book",
         "review_count_per_book",
-        "author_avg_rating",
+        F.col("author_ratings")[F.col("author_id")].alias("author_avg_rating"),
         *overall.columns,
     )
 

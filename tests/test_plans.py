@@ -76,6 +76,13 @@ def test_dimension_broadcast_only_under_its_bound(spark):
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
 
 
+def test_aggregates_do_not_deal_whole_reviews_by_author(spark, data_root):
+    plan = plan_of(reports.merged_aggregates(spark, os.path.join(data_root, "sf0.001")))
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((\w+)#\d+, ", plan, re.M)
+    by_author = [columns for columns, key in exchanges if key == "author_id"]
+    assert by_author and not [columns for columns in by_author if "review_text" in columns]
+
+
 def test_feed_lines_are_parsed_twice_at_most(spark, data_root):
     lake = os.path.join(data_root, "sf0.001")
     for job in (feed.feed_quarantine, feed.feed_schema_drift_report):
