@@ -32,9 +32,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import whitespace_words
+from quire.operators.joins import join_dimension
 
 DEFAULT_THRESHOLD = 0.9
 _EPS = 1e-9
+RowsOf = Callable[[DataFrame], DataFrame]
 
 
 def _shingles(text: Column | str, n: int = 3) -> Column:
@@ -49,7 +51,7 @@ def _shingles(text: Column | str, n: int = 3) -> Column:
             F.sequence(F.lit(0), F.size(words) - n), lambda i: F.array_join(F.slice(words, i + 1, n), " ")
         ),
     )
-    return F.array_sort(F.array_distinct(grams[0]))
+    return F.sort_array(F.array_distinct(grams[0]))
 
 
 def shingle_sets(df: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
@@ -108,37 +110,86 @@ def _part_sums(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def _similar_sets(df: DataFrame, id_col: str, text_col: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _sketch(threshold: float) -> Callable[[Column], Column]:
+    """``struct<size, bits, parts>`` of each list of shingle hashes, with the sums of all its parts in one list."""
+
+    @F.arrow_udf("struct<size: int, bits: long, parts: array<long>>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for hashes in batches:
+            place = pa.array(np.arange(len(hashes)))
+            found = list(_part_sums(threshold)(iter([pa.RecordBatch.from_arrays([place, hashes], ["set_key", "hashes"])])))
+            part, own, size, bits = ([batch.column(n).to_numpy() for batch in found] for n in range(4))
+            sizes, flips, counts = np.zeros(len(hashes), np.int32), np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+            parts = np.empty(0, np.int64)
+            if found:
+                own = np.concatenate(own)
+                sizes[own], flips[own] = np.concatenate(size), np.concatenate(bits)
+                counts = np.bincount(own, minlength=len(hashes))
+                parts = np.concatenate(part)[np.argsort(own, kind="stable")]
+            ends = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
+            lists = pa.ListArray.from_arrays(ends, pa.array(parts))
+            yield pa.StructArray.from_arrays([pa.array(sizes), pa.array(flips), lists], ["size", "bits", "parts"])
+
+    return sketch
+
+
+def _similar_sets(
+    df: DataFrame, id_col: str, text_col: str, threshold: float, rows_of: RowsOf | None
+) -> tuple[DataFrame, DataFrame]:
     """``set_key, _id`` of every text, and ``key_a, key_b, similarity`` of similar distinct sets."""
-    texts = df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where(F.size(whitespace_words("text")) >= 3)
-    digest = F.unhex(F.sha2(F.to_json(_shingles("text")), 256))
-    # The texts feed several joins; checkpointing them to the shared checkpoint
-    # folder reads and cleans them once and cuts the lineage there.
-    keyed = texts.withColumn("set_key", F.substring(digest, 1, 16)).checkpoint()
-    members = keyed.select("set_key", "_id")
-    sets = keyed.groupBy("set_key").agg(F.first("text").alias("text"))
 
-    hashes = F.transform(_shingles("text"), lambda shingle: F.xxhash64(shingle))
-    parts = sets.select("set_key", hashes.alias("hashes")).mapInArrow(
-        _part_sums(threshold), "part long, set_key binary, size int, bits long"
+    def texts_in(rows: DataFrame) -> DataFrame:
+        texts = rows.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+        return texts.where(F.size(whitespace_words("text")) >= 3)
+
+    digest = F.substring(F.unhex(F.sha2(F.to_json("shingles"), 256)), 1, 16)
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
+    # Several joins read the sketches.  They are checkpointed to the shared checkpoint
+    # folder without the texts, of which only the few that are compared are read again.
+    keyed = (
+        texts_in(df)
+        .select("_id", _shingles("text").alias("shingles"))
+        .select("_id", digest.alias("set_key"), _sketch(threshold)(hashes).alias("sketch"))
+        .select("_id", "set_key", "sketch.*")
+        .checkpoint()
     )
+    members = keyed.select("set_key", "_id")
+
+    # A short number stands for the set here; sets that share one are told apart by their texts.
+    number = F.xxhash64("set_key").alias("number")
+    parts = keyed.select(F.explode("parts").alias("part"), number, "size", "bits").repartition("part").dropDuplicates()
     reachable = F.least("x.size", "y.size") >= F.lit(threshold) * F.greatest("x.size", "y.size") - F.lit(_EPS)
     differing = (F.col("x.size") + F.col("y.size")) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(_EPS)
     close = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= differing
     candidates = (
         parts.alias("x")
         .join(parts.alias("y"), "part")
-        .where((F.col("x.set_key") < F.col("y.set_key")) & reachable & close)
-        .select(F.col("x.set_key").alias("key_a"), F.col("y.set_key").alias("key_b"))
+        .where((F.col("x.number") < F.col("y.number")) & reachable & close)
+        .select(F.col("x.number").alias("a"), F.col("y.number").alias("b"))
         .dropDuplicates()
+        .checkpoint()
     )
-    sa = sets.select(F.col("set_key").alias("key_a"), F.col("text").alias("text_a"))
-    sb = sets.select(F.col("set_key").alias("key_b"), F.col("text").alias("text_b"))
-    compared = candidates.join(sa, "key_a").join(sb, "key_b")
-    compared = compared.select("key_a", "key_b", _shingles("text_a").alias("sh_a"), _shingles("text_b").alias("sh_b"))
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("number")).distinct()
+    numbered = members.select("_id", "set_key", number)
+    ids = join_dimension(numbered, wanted, "number", "left_semi").groupBy("set_key").agg(F.min("_id").alias("_id"))
+    ids = ids.select(F.col("_id").alias(id_col)).distinct()
+    compared = rows_of(ids) if rows_of else join_dimension(df, ids, id_col, "left_semi")
+    sets = (
+        texts_in(compared)
+        .select("text", _shingles("text").alias("shingles"))
+        .select("text", digest.alias("set_key"))
+        .groupBy("set_key")
+        .agg(F.first("text").alias("text"))
+        .select("set_key", number, "text")
+        .checkpoint()
+    )
+    sa = sets.select(F.col("number").alias("a"), F.col("set_key").alias("key_a"), F.col("text").alias("text_a"))
+    sb = sets.select(F.col("number").alias("b"), F.col("set_key").alias("key_b"), F.col("text").alias("text_b"))
+    pairs = candidates.join(sa, "a").join(sb, "b")
+    pairs = pairs.select("key_a", "key_b", _shingles("text_a").alias("sh_a"), _shingles("text_b").alias("sh_b"))
     inter = F.size(F.array_intersect("sh_a", "sh_b"))
     union = F.size("sh_a") + F.size("sh_b") - inter
-    scored = compared.select("key_a", "key_b", (inter / union).alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
+    scored = pairs.select("key_a", "key_b", (inter / union).alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
     return members, scored
 
 
@@ -155,14 +206,18 @@ def near_duplicate_pairs(
     id_col: str = "review_id",
     text_col: str = "review_text",
     threshold: float = DEFAULT_THRESHOLD,
+    rows_of: RowsOf | None = None,
 ) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of texts whose shingle Jaccard index is at
     least ``threshold``, with the exact index as ``similarity``.
 
+    Texts that are compared are read a second time.  ``rows_of`` gives the rows of ``df``
+    with the ids of a table, where that is cheaper than to filter ``df``.
+
     Texts with equal shingles are all pairs of each other; `near_duplicate_links`
     lists them once.
     """
-    members, scored = _similar_sets(df, id_col, text_col, threshold)
+    members, scored = _similar_sets(df, id_col, text_col, threshold, rows_of)
     ma = members.select(F.col("set_key").alias("key_a"), F.col("_id").alias("id_x"))
     mb = members.select(F.col("set_key").alias("key_b"), F.col("_id").alias("id_y"))
     across = scored.join(ma, "key_a").join(mb, "key_b").select("id_x", "id_y", "similarity")
@@ -180,6 +235,7 @@ def near_duplicate_links(
     id_col: str = "review_id",
     text_col: str = "review_text",
     threshold: float = DEFAULT_THRESHOLD,
+    rows_of: RowsOf | None = None,
 ) -> DataFrame:
     """The pairs of `near_duplicate_pairs`, without those that follow from others.
 
@@ -187,7 +243,7 @@ def near_duplicate_links(
     id, and only that one is paired with other texts.  A phrase that k texts
     share gives at most k rows.
     """
-    members, scored = _similar_sets(df, id_col, text_col, threshold)
+    members, scored = _similar_sets(df, id_col, text_col, threshold, rows_of)
     first = members.groupBy("set_key").agg(F.min("_id").alias("first"))
     copies = members.join(first, "set_key").where(F.col("_id") != F.col("first"))
     within = copies.select(F.col("first").alias("id_x"), F.col("_id").alias("id_y"), F.lit(1.0).alias("similarity"))

@@ -4,6 +4,7 @@ networks, the rating-from-text model and book recommendations."""
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,14 @@ from quire.plans.lake import lake_work_dir
 
 def review_text_near_duplicates(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pairs of clean reviews with nearly identical text, with their similarity."""
-    return similarity.near_duplicate_pairs(inputs.reviews_clean(spark, lake_dir))
+    reviews = partial(inputs.reviews_clean, spark, lake_dir)
+    return similarity.near_duplicate_pairs(reviews(), rows_of=reviews)
 
 
 def review_text_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Copied and lightly edited review texts, each copy linked once."""
-    return similarity.near_duplicate_links(inputs.reviews_clean(spark, lake_dir))
+    reviews = partial(inputs.reviews_clean, spark, lake_dir)
+    return similarity.near_duplicate_links(reviews(), rows_of=reviews)
 
 
 def coauthor_components(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from quire.plans.lake import read_source
 from quire.plans.silver import clean_reviews
 
 
-def reviews_clean(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Silver ``reviews_clean`` of the lake's raw reviews."""
-    return clean_reviews(read_source(spark, lake_dir, "reviews"))
+def reviews_clean(spark: SparkSession, lake_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Silver ``reviews_clean`` of the lake's raw reviews, or of those with the ids in ``only``."""
+    return clean_reviews(read_source(spark, lake_dir, "reviews"), only)
 
 
 def book_authors(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -224,3 +224,20 @@ def test_candidate_search_exchanges_few_rows(spark):
     parts = pa.Table.from_batches(similarity._part_sums(0.9)(iter([batch])))
     assert parts.num_rows < 300 * 100 / 3
     assert len(set(parts["part"].to_pylist())) > 0.99 * parts.num_rows
+
+
+def test_only_compared_texts_are_read_again(spark):
+    """Made-up texts, some edited; one id stands on two different texts."""
+    texts = [*_edited_texts([47, 92, 200, 333]), *((f"x{n}", " ".join(f"x{n}w{i}" for i in range(30))) for n in range(20))]
+    texts += [("47-0", "another text under the same id"), ("y", "another text under the same id")]
+    reviews = spark.createDataFrame(texts, "review_id string, review_text string")
+    asked = []
+
+    def rows_of(ids):
+        asked.extend(row[0] for row in ids.collect())
+        return reviews.join(ids, "review_id", "left_semi")
+
+    found = {tuple(row) for row in near_duplicate_pairs(reviews, rows_of=rows_of).collect()}
+    assert found == {tuple(row) for row in near_duplicate_pairs(reviews).collect()}
+    assert ("47-0", "y", 1.0) in found and len(found) > 5
+    assert set(asked) <= {name for name, _ in _edited_texts([47, 92, 200, 333])} and len(asked) == len(set(asked))
