@@ -9,26 +9,22 @@ probability by an isotonic fit on the examples themselves, each scored without
 its own vote.
 
 The search is exact.  Most terms are rare, and their short lists of examples are
-added up in full.  The `FREQUENT` commonest terms have long lists, which are kept in
-blocks of similar examples with each term's largest weight in the block.  These maxima
-bound what a block can still add, and only blocks that can reach the nearest examples
-found so far are read.
+added up.  The shares of the `FREQUENT` commonest terms stand in a matrix, which is
+multiplied by many texts at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from math import log
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 MAX_EXAMPLES = 12_000  # labelled texts that the model is fitted on
 MAX_CALIBRATION = 2_000  # examples scored to turn votes into probabilities
@@ -37,21 +33,50 @@ MIN_TEXTS = 5  # examples that a telling term must occur in
 MIN_SURPRISE = 5.0  # standard deviations of a telling term above the count expected by chance
 NEIGHBOURS = 50
 EVIDENCE = 5
-MAX_REMEMBERED = 100_000
-FREQUENT = 512  # terms kept in blocks
-BLOCK = 8  # examples
+MAX_REMEMBERED = 64  # texts whose vectors are held for one product
+FREQUENT = 512  # terms kept in a matrix
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST, _LONGEST = 4, 8  # word beginnings
-
-
-def _terms(word: str) -> list[int]:
-    """Even hash of the word itself, and odd ones of its beginnings."""
-    terms = [word, *(word[:n] for n in range(_SHORTEST, min(_LONGEST, len(word)) + 1))]
-    return [(xxh3_64_intdigest(term.encode("utf-8", "replace")) - 2**63) // 2 * 2 + (n > 0) for n, term in enumerate(terms)]
-
-
-def _words(text: str | None) -> Counter[str]:
-    return Counter(_WORD.findall((text or "").lower()))
+_NONE = np.empty(0, np.int64)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, whether it can stand in a word."""
+    found = np.zeros(0x110000, bool)
+    for run in _WORD.finditer("".join(map(chr, range(len(found))))):
+        found[run.start() : run.end()] = True
+    return found
+
+
+def _terms(text: str | None) -> np.ndarray:
+    """Even hashes of the words of a text, then odd ones of their beginnings."""
+    # The blank ends the last word.
+    points = np.frombuffer(f"{(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = _letters()[points]
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    sizes = edges[1::2] - edges[::2]
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    place = np.arange(inside.sum()) - np.repeat(begins, sizes)
+    # A word's hash is the sum of those of its characters and their places.
+    mixed = (points[inside].astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)) + np.uint64(1)) * _MIX
+    for factor in _FACTORS:
+        mixed = (mixed ^ mixed >> np.uint64(31)) * factor
+    sums = np.r_[np.uint64(0), np.cumsum(mixed ^ mixed >> np.uint64(32))]
+    terms = [(sums[ends] - sums[begins]) & ~np.uint64(1)]
+    for size in range(_SHORTEST, _LONGEST + 1):
+        own = begins[sizes >= size]
+        terms.append((sums[own + size] - sums[own]) | np.uint64(1))
+    return np.concatenate(terms).view(np.int64)
+
+
+def _found_in(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of those hashes that stand among sorted terms."""
+    places = np.searchsorted(terms, hashes)
+    return places[terms.take(places, mode="clip") == hashes] if len(terms) else places[:0]
 
 
 def term_counts(examples: DataFrame) -> DataFrame:
@@ -59,20 +84,11 @@ def term_counts(examples: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts: Counter[int] = Counter()
-            toxic: Counter[int] = Counter()
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = {term for word in _words(text) for term in _terms(word)}
-                texts.update(found)
-                if label:
-                    toxic.update(found)
-            yield pa.record_batch(
-                {
-                    "term": pa.array(list(texts), pa.int64()),
-                    "texts": pa.array(list(texts.values()), pa.int64()),
-                    "toxic": pa.array([toxic[term] for term in texts], pa.int64()),
-                }
-            )
+            found = [np.unique(_terms(text)) for text in batch.column(0).to_pylist()]
+            toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False) == 1, [len(terms) for terms in found])
+            terms, place, texts = np.unique(np.concatenate([_NONE, *found]), return_inverse=True, return_counts=True)
+            hits = np.bincount(place[toxic], minlength=len(terms))
+            yield pa.record_batch({"term": terms, "texts": texts, "toxic": hits})
 
     counted = examples.select("text", "toxic").mapInArrow(count, "term long, texts long, toxic long")
     return counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -85,7 +101,7 @@ class ExampleIndex:
     ``terms`` holds the sorted hashes of all terms and ``weights`` what each
     weighs.  The postings of a rare term are the places of the examples that have it
     and its share of their vectors.  ``column`` has the place of a frequent term in
-    ``blocks``, which hold these shares for each example, and in their ``maxima``; else -1.
+    ``frequent``, which holds these shares for each example; else -1.
     """
 
     terms: np.ndarray
@@ -96,39 +112,23 @@ class ExampleIndex:
     places: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     values: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
     column: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    blocks: np.ndarray = field(default_factory=lambda: np.empty((0, BLOCK, 0), np.float32))
-    maxima: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
+    frequent: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
     votes: np.ndarray = field(default_factory=lambda: np.zeros(1))
     chances: np.ndarray = field(default_factory=lambda: np.zeros(1))
     base: float = 0.5
-    _known: dict[str, tuple[int, ...]] = field(default_factory=dict)
-
-    def _learn(self, words: list[str]) -> None:
-        """Look up the term numbers of words not met before."""
-        if not len(self.terms):
-            self._known.update(dict.fromkeys(words, ()))
-            return
-        terms = [_terms(word) for word in words]
-        hashes = np.array([term for own in terms for term in own], np.int64)
-        numbers = np.searchsorted(self.terms, hashes)
-        present = self.terms.take(numbers, mode="clip") == hashes
-        found = iter(np.where(present, numbers, -1).tolist())
-        for word, own in zip(words, terms):
-            self._known[word] = tuple(n for n in (next(found) for _ in own) if n >= 0)
+
+    def __post_init__(self) -> None:
+        self._beginnings = np.flatnonzero(self.terms % 2)
+        self._telling = self.terms[self._beginnings]
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of a text, of length 1 unless it has no term."""
-        words = _words(text)
-        if len(self._known) + len(words) > MAX_REMEMBERED:
-            self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            self._learn(new)
-        counts: Counter[int] = Counter()
-        for word, n in words.items():
-            for term in self._known[word]:
-                counts[term] += n
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + log(counts[t]) for t in terms.tolist()]) * self.weights[terms]
+        hashes = _terms(text)
+        # Few beginnings are terms, so they are looked up apart from the many words.
+        words = hashes % 2 == 0
+        found = [_found_in(self.terms, hashes[words]), self._beginnings[_found_in(self._telling, hashes[~words])]]
+        terms, counts = np.unique(np.concatenate(found), return_counts=True)
+        weights = (1 + np.log(counts)) * self.weights[terms]
         return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
     def fill(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
@@ -141,24 +141,12 @@ class ExampleIndex:
         common = np.argsort(-lengths, kind="stable")[:FREQUENT]
         self.column = np.full(len(self.terms), -1)
         self.column[common] = np.arange(len(common))
-        dense = np.zeros((len(ids), len(common)), np.float32)
+        self.ids, self.labels = ids, labels
+        self.frequent = np.zeros((len(ids), len(common)), np.float32)
         inside = self.column[terms] >= 0
-        dense[places[inside], self.column[terms[inside]]] = values[inside]
-        # Similar examples stand together when ordered along their main direction of difference.
-        direction, apart = np.ones(len(common)), dense - dense.mean(0) if len(ids) else dense
-        for _ in range(20):
-            direction = apart.T @ (apart @ direction)
-            direction /= max(np.linalg.norm(direction), 1e-12)
-        order = np.argsort(apart @ direction, kind="stable")
-        rank = np.empty(len(ids), np.int64)
-        rank[order] = np.arange(len(ids))
-        self.ids, self.labels = ids[order], labels[order]
-        padded = np.zeros((-(-len(ids) // BLOCK) * BLOCK, len(common)), np.float32)
-        padded[: len(ids)] = dense[order]
-        self.blocks = padded.reshape(len(padded) // BLOCK, BLOCK, len(common))
-        self.maxima = self.blocks.max(1)
+        self.frequent[places[inside], self.column[terms[inside]]] = values[inside]
         by_term = np.argsort(terms[~inside], kind="stable")
-        self.places = rank[places[~inside]][by_term].astype(np.int32)
+        self.places = places[~inside][by_term].astype(np.int32)
         self.values = values[~inside][by_term]
         self.begins = np.r_[0, np.cumsum(np.where(self.column >= 0, 0, lengths))]
         ends = np.cumsum(sizes)
@@ -166,41 +154,40 @@ class ExampleIndex:
         tried = tried[:: max(1, -(-len(tried) // MAX_CALIBRATION))]
         if len(tried):
             own = [slice(ends[place] - sizes[place], ends[place]) for place in tried]
-            votes = [self.vote(*self.nearest(terms[part], values[part], ids[place])) for place, part in zip(tried, own)]
+            found = self.all_nearest([(terms[part], values[part]) for part in own], ids[tried])
+            votes = [self.vote(*nearest) for nearest in found]
             self.votes, self.chances = _isotonic(np.array(votes), labels[tried])
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the nearest examples, best first, ties by id."""
-        columns = self.column[terms]
-        rare, common = columns < 0, columns >= 0
+        return next(self.all_nearest([(terms, weights)]))
+
+    def all_nearest(
+        self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], but: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`nearest` of each vector; ``but`` has the id of an example to leave out for each."""
+        for first in range(0, len(vectors), MAX_REMEMBERED):
+            part = vectors[first : first + MAX_REMEMBERED]
+            asked = np.zeros((len(part), self.frequent.shape[1]), np.float32)
+            for row, (terms, weights) in zip(asked, part):
+                columns = self.column[terms]
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            for n, similar in enumerate(asked @ self.frequent.T):
+                found = similar + self._from_rare(*part[n])
+                if but is not None:
+                    found[self.ids == but[first + n]] = 0
+                least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS] if len(found) > NEIGHBOURS else 0
+                places = np.flatnonzero((found >= least) & (found > 0))
+                places = places[np.lexsort((self.ids[places], -found[places]))][:NEIGHBOURS]
+                yield places, found[places]
+
+    def _from_rare(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the rare terms of a vector add to its similarity to each example."""
+        rare = self.column[terms] < 0
         begins = self.begins[terms[rare]]
         sizes = self.begins[terms[rare] + 1] - begins
         at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        shares = np.repeat(weights[rare], sizes) * self.values[at]
-        scores = np.bincount(self.places[at], shares, len(self.blocks) * BLOCK).reshape(-1, BLOCK)
-        if but is not None:
-            left_out = np.zeros(scores.size, bool)
-            left_out[: len(self.ids)] = self.ids == but
-            left_out = left_out.reshape(scores.shape)
-        asked = np.zeros(self.maxima.shape[1], np.float32)
-        asked[columns[common]] = weights[common]
-        most = scores.max(1, initial=0) + self.maxima @ asked + 1e-5
-        order = np.argsort(-most)
-        found, known, least = np.zeros(scores.shape), 0, 0.0
-        step = -(-2 * NEIGHBOURS // BLOCK)
-        while known < len(order) and most[order[known]] >= least:
-            own = order[known : known + step]
-            own = own[most[own] >= least]
-            found[own] = scores[own] + self.blocks[own] @ asked
-            if but is not None:
-                found[own] = np.where(left_out[own], 0, found[own])
-            known, step = known + step, 4 * step
-            if found.size > NEIGHBOURS:
-                least = np.partition(found, -NEIGHBOURS, None)[-NEIGHBOURS]
-        found = found.reshape(-1)[: len(self.ids)]
-        places = np.flatnonzero((found >= least) & (found > 0))
-        places = places[np.lexsort((self.ids[places], -found[places]))][:NEIGHBOURS]
-        return places, found[places]
+        return np.bincount(self.places[at], np.repeat(weights[rare], sizes) * self.values[at], len(self.ids))
 
     def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples among the nearest; weights rise steeply towards equal texts."""
@@ -209,15 +196,21 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Probability of the toxic label, and the examples that speak most for it."""
-        terms, weights = self.vector(text)
-        if not len(terms) or not len(self.ids):
-            return self.base, []
-        places, scores = self.nearest(terms, weights)
-        evidence = [
-            {"example": int(self.ids[p]), "similarity": float(s), "toxic": int(self.labels[p])}
-            for p, s in zip(places[:EVIDENCE], scores)
-        ]
-        return float(np.interp(self.vote(places, scores), self.votes, self.chances)), evidence
+        return next(self.scores([text]))
+
+    def scores(self, texts: Sequence[str | None]) -> Iterator[tuple[float, list[dict]]]:
+        """`score` of each text."""
+        for first in range(0, len(texts), MAX_REMEMBERED):
+            vectors = [self.vector(text) for text in texts[first : first + MAX_REMEMBERED]]
+            for (terms, _), (places, scores) in zip(vectors, self.all_nearest(vectors)):
+                if not len(terms) or not len(self.ids):
+                    yield self.base, []
+                    continue
+                evidence = [
+                    {"example": int(self.ids[p]), "similarity": float(s), "toxic": int(self.labels[p])}
+                    for p, s in zip(places[:EVIDENCE], scores)
+                ]
+                yield float(np.interp(self.vote(places, scores), self.votes, self.chances)), evidence
 
 
 def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -292,12 +285,13 @@ def toxicity(text: Column | str, index: ExampleIndex) -> Column:
     nearest labelled examples.  Texts without any word of the examples, empty
     and NULL ones among them, get the base rate of such texts and no evidence.
     """
+    shared = SparkSession.active().sparkContext.broadcast(index)
 
     @F.arrow_udf("struct<score: double, evidence: array<struct<example: long, similarity: double, toxic: int>>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct({"example": pa.int64(), "similarity": pa.float64(), "toxic": pa.int32()}))
         for texts in batches:
-            found = [index.score(value.as_py()) for value in texts]
+            found = list(shared.value.scores(texts.to_pylist()))
             yield pa.StructArray.from_arrays(
                 [pa.array([score for score, _ in found], pa.float64()), pa.array([e for _, e in found], kind)],
                 ["score", "evidence"],

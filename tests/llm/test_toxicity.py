@@ -72,6 +72,17 @@ def test_search_is_exact(spark, monkeypatch):
         assert np.allclose(found, np.sort(dense[:, terms] @ weights)[::-1][:5])
 
 
+def test_texts_scored_together_get_their_own_scores(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_REMEMBERED", 7)
+    model = _fitted(spark)
+    texts = [None, *(text for _, text, _ in _labelled(30, 2)), "", "unheard of"]
+    together = list(model.scores(texts))
+    assert len(together) == len(texts)
+    for text, (score, evidence) in zip(texts, together):
+        alone, examples = model.score(text)
+        assert abs(score - alone) < 1e-5 and len(evidence) == len(examples)
+
+
 def test_similarity_is_the_cosine_of_tf_idf(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TELLING", 1.0)
     monkeypatch.setattr(toxicity, "MIN_SURPRISE", 1e9)  # words only
