@@ -173,13 +173,16 @@ class ExampleIndex:
                 columns = self.column[terms]
                 row[columns[columns >= 0]] = weights[columns >= 0]
             for n, similar in enumerate(asked @ self.frequent.T):
-                found = similar + self._from_rare(*part[n])
+                rare = self._from_rare(*part[n])
+                found = similar + rare
                 if but is not None:
                     found[self.ids == but[first + n]] = 0
                 least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS] if len(found) > NEIGHBOURS else 0
-                places = np.flatnonzero((found >= least) & (found > 0))
-                places = places[np.lexsort((self.ids[places], -found[places]))][:NEIGHBOURS]
-                yield places, found[places]
+                places = np.flatnonzero((found >= least - 1e-5) & (found > 0))
+                # In double precision, a text's result does not depend on the texts beside it.
+                exact = rare[places] + self.frequent[places] @ asked[n].astype(float)
+                order = np.lexsort((self.ids[places], -exact))[:NEIGHBOURS]
+                yield places[order], exact[order]
 
     def _from_rare(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the rare terms of a vector add to its similarity to each example."""

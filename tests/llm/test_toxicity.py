@@ -80,7 +80,8 @@ def test_texts_scored_together_get_their_own_scores(spark, monkeypatch):
     assert len(together) == len(texts)
     for text, (score, evidence) in zip(texts, together):
         alone, examples = model.score(text)
-        assert abs(score - alone) < 1e-5 and len(evidence) == len(examples)
+        assert abs(score - alone) < 1e-12
+        assert [e["example"] for e in evidence] == [e["example"] for e in examples]
 
 
 def test_similarity_is_the_cosine_of_tf_idf(spark, monkeypatch):
